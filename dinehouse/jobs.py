@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dinehouse.plans import dimensions as DM
+from dinehouse.plans import reach as RC
+from dinehouse.plans import state as ST
+from dinehouse.sources import feed as FD
+from dinehouse.sources.inputs import read_feed
 from dinehouse.plans import facts as FX
 from dinehouse.plans import reports as RP
 from dinehouse.plans.model import Model
@@ -19,6 +23,10 @@ from dinehouse.plans.raw_layer import landed_inputs
 
 BOOTSTRAP_DAY = "2025-03-30"
 LAST_DAY = "2025-04-13"
+# Capture started at 2025-03-30 21:00 local time (UTC+8).
+CAPTURE_START_TS = 1743339600
+# The last second of 2025-04-13 local time.
+LAST_DAY_END_TS = 1744559999
 
 
 def model(spark: SparkSession, folder: str, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY) -> Model:
@@ -171,3 +179,42 @@ franchise_shop_order_amount_top10 = _report("franchise_shop_order_amount_top10")
 spu_comment_stats = _report("spu_comment_stats")
 combo_comment_stats = _report("combo_comment_stats")
 shop_comment_stats = _report("shop_comment_stats")
+
+
+# ---------------------------------------------------------- change records
+
+
+def change_feed_rejects(spark, folder) -> DataFrame:
+    """Records whose body cannot be routed or parsed, with the reason."""
+    return FD.rejects(read_feed(spark, folder))
+
+
+def _raw(table: str):
+    def job(spark, folder, start=BOOTSTRAP_DAY, end=LAST_DAY) -> DataFrame:
+        return landed_inputs(spark, folder).log.raw_table(table, start, end)
+
+    job.__doc__ = f"Typed raw table of {table} changes for event days [start, end]."
+    return job
+
+
+read_order_changes = _raw("order_info")
+read_line_changes = _raw("order_detail")
+read_status_changes = _raw("order_status_log")
+read_payment_changes = _raw("payment")
+read_customer_changes = _raw("customer")
+
+
+def order_state_as_of(spark, folder, cut_ts=LAST_DAY_END_TS) -> DataFrame:
+    """The order header table as it stood at ``cut_ts`` (epoch seconds)."""
+    return ST.state_as_of(landed_inputs(spark, folder).log, "order_info", cut_ts)
+
+
+def bootstrap_change_events(spark, folder, cut_ts=CAPTURE_START_TS) -> DataFrame:
+    """A bootstrap-insert event for every row alive at ``cut_ts`` in the five tables."""
+    return ST.bootstrap_events(landed_inputs(spark, folder).log, cut_ts)
+
+
+def shop_reach_approx(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """Approximate 30-day distinct customers per shop, from daily sketches."""
+    m = model(spark, folder, day, bootstrap_day)
+    return RC.shop_reach(RC.daily_customer_sketches(m.orders), day)

@@ -680,3 +680,32 @@ def all_queries() -> dict[str, str]:
         for name, value in globals().items()
         if name.endswith("_SQL") and isinstance(value, str)
     }
+
+ORDER_STATE_AS_OF_SQL = f"""WITH {LANDED},
+orders_all AS (
+  SELECT typ, ts, xid, {_s('id')} AS id, {_s('create_time')} AS create_time,
+         {_s('update_time')} AS update_time, {_money('actual_amount')} AS actual_amount,
+         {_s('comment')} AS comment, {_money('original_amount')} AS original_amount,
+         CAST({_s('rating')} AS TINYINT) AS rating, {_money('reduce_amount')} AS reduce_amount,
+         {_s('status')} AS status, {_s('customer_id')} AS customer_id,
+         {_s('promotion_id')} AS promotion_id, {_s('shop_id')} AS shop_id
+  FROM ev
+  WHERE tbl = 'order_info' AND typ IN ('bootstrap-insert', 'insert', 'update', 'delete')
+    AND ts <= 1744559999 AND {_s('id')} IS NOT NULL
+)
+SELECT id, create_time, update_time, actual_amount, comment, original_amount, rating,
+       reduce_amount, status, customer_id, promotion_id, shop_id, ts AS last_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC, xid DESC) AS rn FROM orders_all)
+WHERE rn = 1 AND typ <> 'delete'"""
+
+CHANGE_FEED_REJECTS_SQL = f"""
+SELECT topic_partition, topic_offset, received_at, body, reason FROM (
+  SELECT DISTINCT topic_partition, topic_offset, received_at, body,
+    CASE
+      WHEN v IS NULL OR json_type(v) <> 'OBJECT' THEN 'not_json'
+      WHEN coalesce(json_type(v, '$.table'), '') <> 'VARCHAR'
+        OR json_extract_string(v, '$.table') NOT IN {TABLES} THEN 'no_table'
+      WHEN coalesce(json_type(v, '$.ts'), '') NOT IN ('BIGINT', 'UBIGINT') THEN 'no_ts'
+    END AS reason
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS v FROM change_feed)
+) WHERE reason IS NOT NULL"""
