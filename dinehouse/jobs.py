@@ -218,3 +218,41 @@ def shop_reach_approx(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY)
     """Approximate 30-day distinct customers per shop, from daily sketches."""
     m = model(spark, folder, day, bootstrap_day)
     return RC.shop_reach(RC.daily_customer_sketches(m.orders), day)
+
+
+# -------------------------------------------------------- stored warehouse
+
+
+def open_warehouse(spark, folder, root=None, bootstrap_day=BOOTSTRAP_DAY):
+    """A stored warehouse under ``root`` (a fresh folder in the work root by default)."""
+    from dinehouse.plans.warehouse import Warehouse
+    from dinehouse.session import fresh_dir
+
+    root = root or fresh_dir(spark, "warehouse")
+    return Warehouse(spark, root, landed_inputs(spark, folder), bootstrap_day)
+
+
+def warehouse_bootstrap(spark, folder, root=None, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """First-day run into a new warehouse; returns the manifest of tables written."""
+    return open_warehouse(spark, folder, root, bootstrap_day).bootstrap()
+
+
+def warehouse_catch_up(
+    spark, folder, start="2025-03-31", day=LAST_DAY, root=None, bootstrap_day=BOOTSTRAP_DAY
+) -> DataFrame:
+    """Bootstrap a warehouse if needed, then run every unfinished day from ``start`` to ``day``."""
+    wh = open_warehouse(spark, folder, root, bootstrap_day)
+    if wh.b not in wh.finished_days():
+        wh.bootstrap()
+    return wh.catch_up(start, day)
+
+
+def warehouse_daily_run(spark, folder, day=LAST_DAY, root=None, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """Daily run of ``day`` on a warehouse whose earlier days are done (done here if missing)."""
+    from dinehouse.common import shift
+
+    wh = open_warehouse(spark, folder, root, bootstrap_day)
+    if wh.b not in wh.finished_days():
+        wh.bootstrap()
+    wh.backfill_through(shift(day, -1))
+    return wh.run_day(day)

@@ -1,35 +1,57 @@
 """The warehouse as of one business day, built lazily layer by layer.
 
-``Model(inputs, B, D)`` exposes every fact, summary and report as a
-DataFrame property.  Nothing runs until a result is written or collected;
-properties are memoised, so a report that needs three summaries plans each
-of them once and Spark can reuse shared scans and shuffles.
+``Model(inputs, B, D)`` exposes every fact, summary and report input as a
+DataFrame.  Nothing runs until a result is written or collected; layers are
+memoised, so a report that needs three summaries plans each of them once.
+Subclasses (see :mod:`dinehouse.plans.warehouse`) read some layers from
+storage instead of deriving them, and the reports do not notice.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from dinehouse.common import as_date
 from dinehouse.plans import facts as FX
 from dinehouse.plans import summaries as SM
 from dinehouse.session import work_root
 from dinehouse.sources.inputs import Inputs
 
-
-def as_date(d) -> _dt.date:
-    return d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d))
+# Each daily summary and the fact it aggregates.
+DAILY_SUMMARIES = {
+    "shop_order_1d": (SM.shop_order_1d, "orders"),
+    "shop_pay_suc_1d": (SM.shop_pay_suc_1d, "paid"),
+    "shop_refund_pay_suc_1d": (SM.shop_refund_pay_suc_1d, "refunded"),
+    "promotion_order_1d": (SM.promotion_order_1d, "orders"),
+    "sku_order_1d": (SM.sku_order_1d, "orders"),
+    "combo_order_1d": (SM.combo_order_1d, "orders"),
+    "spu_comment_1d": (SM.spu_comment_1d, "reviews"),
+    "combo_comment_1d": (SM.combo_comment_1d, "reviews"),
+    "shop_comment_1d": (SM.shop_comment_1d, "reviews"),
+}
+# Each trailing summary, the daily summary it sums and the fact it recounts from.
+TRAILING_SUMMARIES = {
+    "shop_order_nd": (SM.shop_order_nd, "shop_order_1d", "orders"),
+    "shop_pay_suc_nd": (SM.shop_pay_suc_nd, "shop_pay_suc_1d", None),
+    "shop_refund_pay_suc_nd": (SM.shop_refund_pay_suc_nd, "shop_refund_pay_suc_1d", None),
+    "promotion_order_nd": (SM.promotion_order_nd, "promotion_order_1d", "orders"),
+    "sku_order_nd": (SM.sku_order_nd, "sku_order_1d", "orders"),
+    "combo_order_nd": (SM.combo_order_nd, "combo_order_1d", "orders"),
+    "spu_comment_nd": (SM.spu_comment_nd, "spu_comment_1d", None),
+    "combo_comment_nd": (SM.combo_comment_nd, "combo_comment_1d", None),
+    "shop_comment_nd": (SM.shop_comment_nd, "shop_comment_1d", None),
+}
 
 
 class Model:
-    """Facts, summaries and reports of the warehouse as of business day ``day``.
+    """Facts, summaries and report inputs of the warehouse as of business day ``day``.
 
     With ``materialize`` (the default) each fact is checkpointed to the
-    session's shared checkpoint folder the first time it is needed, which
-    cuts its lineage and lets every summary and report that reads it scan
-    the stored rows instead of re-deriving them from the change log.
+    session's shared checkpoint folder the first time it is needed.  That
+    cuts its lineage and lets every summary and report reading it scan the
+    stored rows instead of re-deriving them from the change log.
     """
 
     def __init__(self, inputs: Inputs, bootstrap_day, day, materialize: bool = True):
@@ -41,6 +63,7 @@ class Model:
         self.d = as_date(day)
         if self.d < self.b:
             raise ValueError("the business day precedes the bootstrap day")
+        self._layers: dict[str, DataFrame] = {}
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
@@ -76,76 +99,29 @@ class Model:
             return FX.on_day(FX.order_detail_init(self.log, self.b), self.d)
         return FX.order_detail_daily(self.log, self.d, self.d)
 
-    # daily summaries, every day through D
-    @cached_property
-    def shop_order_1d(self) -> DataFrame:
-        return SM.shop_order_1d(self.orders, self.snaps, self.b, self.d)
-
-    @cached_property
-    def shop_pay_suc_1d(self) -> DataFrame:
-        return SM.shop_pay_suc_1d(self.paid, self.snaps, self.b, self.d)
-
-    @cached_property
-    def shop_refund_pay_suc_1d(self) -> DataFrame:
-        return SM.shop_refund_pay_suc_1d(self.refunded, self.snaps, self.b, self.d)
-
-    @cached_property
-    def promotion_order_1d(self) -> DataFrame:
-        return SM.promotion_order_1d(self.orders, self.snaps, self.b, self.d)
-
-    @cached_property
-    def sku_order_1d(self) -> DataFrame:
-        return SM.sku_order_1d(self.orders, self.snaps, self.b, self.d)
-
-    @cached_property
-    def combo_order_1d(self) -> DataFrame:
-        return SM.combo_order_1d(self.orders, self.snaps, self.b, self.d)
-
-    @cached_property
-    def spu_comment_1d(self) -> DataFrame:
-        return SM.spu_comment_1d(self.reviews, self.snaps, self.b, self.d)
-
-    @cached_property
-    def combo_comment_1d(self) -> DataFrame:
-        return SM.combo_comment_1d(self.reviews, self.snaps, self.b, self.d)
-
-    @cached_property
-    def shop_comment_1d(self) -> DataFrame:
-        return SM.shop_comment_1d(self.reviews, self.snaps, self.b, self.d)
-
-    # trailing summaries as of D
-    @cached_property
-    def shop_order_nd(self) -> DataFrame:
-        return SM.shop_order_nd(self.shop_order_1d, self.orders, self.d)
-
-    @cached_property
-    def shop_pay_suc_nd(self) -> DataFrame:
-        return SM.shop_pay_suc_nd(self.shop_pay_suc_1d, self.d)
-
-    @cached_property
-    def shop_refund_pay_suc_nd(self) -> DataFrame:
-        return SM.shop_refund_pay_suc_nd(self.shop_refund_pay_suc_1d, self.d)
-
-    @cached_property
-    def promotion_order_nd(self) -> DataFrame:
-        return SM.promotion_order_nd(self.promotion_order_1d, self.orders, self.d)
-
-    @cached_property
-    def sku_order_nd(self) -> DataFrame:
-        return SM.sku_order_nd(self.sku_order_1d, self.orders, self.d)
-
-    @cached_property
-    def combo_order_nd(self) -> DataFrame:
-        return SM.combo_order_nd(self.combo_order_1d, self.orders, self.d)
-
-    @cached_property
-    def spu_comment_nd(self) -> DataFrame:
-        return SM.spu_comment_nd(self.spu_comment_1d, self.d)
-
-    @cached_property
-    def combo_comment_nd(self) -> DataFrame:
-        return SM.combo_comment_nd(self.combo_comment_1d, self.d)
-
-    @cached_property
-    def shop_comment_nd(self) -> DataFrame:
-        return SM.shop_comment_nd(self.shop_comment_1d, self.d)
+    # summaries
+    def layer(self, name: str) -> DataFrame:
+        """A daily or trailing summary by name, built once."""
+        if name not in self._layers:
+            if name in DAILY_SUMMARIES:
+                self._layers[name] = self.build_daily(name)
+            elif name in TRAILING_SUMMARIES:
+                self._layers[name] = self.build_trailing(name)
+            else:
+                raise KeyError(name)
+        return self._layers[name]
+
+    def build_daily(self, name: str) -> DataFrame:
+        build, fact = DAILY_SUMMARIES[name]
+        return build(getattr(self, fact), self.snaps, self.b, self.d)
+
+    def build_trailing(self, name: str) -> DataFrame:
+        build, daily, lines = TRAILING_SUMMARIES[name]
+        if lines is None:
+            return build(self.layer(daily), self.d)
+        return build(self.layer(daily), getattr(self, lines), self.d)
+
+    def __getattr__(self, name: str):
+        if name in DAILY_SUMMARIES or name in TRAILING_SUMMARIES:
+            return self.layer(name)
+        raise AttributeError(name)
