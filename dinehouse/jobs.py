@@ -256,3 +256,71 @@ def warehouse_daily_run(spark, folder, day=LAST_DAY, root=None, bootstrap_day=BO
         wh.bootstrap()
     wh.backfill_through(shift(day, -1))
     return wh.run_day(day)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _drain(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(str(q.exception()))
+
+
+def land_change_feed(spark, folder, out=None) -> DataFrame:
+    """Land the feed as a stream (drained once) and return the landed records."""
+    from dinehouse.session import fresh_dir
+    from dinehouse.streaming import landing
+    from dinehouse.streaming.source import file_change_stream
+
+    out = out or fresh_dir(spark, "landing")
+    stream = file_change_stream(spark, folder, "change_feed.parquet")
+    _drain(
+        landing.start_landing(
+            stream,
+            f"{out}/landed",
+            f"{out}/rejects",
+            f"{out}/checkpoint",
+            trigger={"availableNow": True},
+        )
+    )
+    return landing.read_landed(spark, f"{out}/landed")
+
+
+def stream_hourly_sales(spark, folder, out=None) -> DataFrame:
+    """Per-hour line sales kept current from the stream (drained once)."""
+    from dinehouse.session import fresh_dir
+    from dinehouse.streaming import live
+    from dinehouse.streaming.source import file_change_stream
+
+    out = out or fresh_dir(spark, "hourly-sales")
+    stream = file_change_stream(spark, folder, "change_feed.parquet")
+    _drain([live.start_hourly_sales(stream, out, f"{out}/checkpoint", {"availableNow": True})])
+    return live.read_hourly_sales(spark, out)
+
+
+def stream_order_state(spark, folder, out=None) -> DataFrame:
+    """Current status of every order kept by key from the stream (drained once)."""
+    from dinehouse.session import fresh_dir
+    from dinehouse.streaming import live
+    from dinehouse.streaming.source import file_change_stream
+
+    out = out or fresh_dir(spark, "order-state")
+    stream = file_change_stream(spark, folder, "change_feed.parquet")
+    _drain([live.start_order_state(stream, out, f"{out}/checkpoint", {"availableNow": True})])
+    return live.read_order_state(spark, out)
+
+
+def stream_paid_lines(
+    spark, folder, start="2025-03-31", end=LAST_DAY, out=None
+) -> DataFrame:
+    """The paid-line fact kept current from the stream, for event days [start, end]."""
+    from dinehouse.session import fresh_dir
+    from dinehouse.streaming import live
+    from dinehouse.streaming.source import file_change_stream
+
+    out = out or fresh_dir(spark, "paid-lines")
+    stream = file_change_stream(spark, folder, "change_feed.parquet")
+    _drain([live.start_paid_lines(stream, out, f"{out}/checkpoint", {"availableNow": True})])
+    return live.read_paid_lines(spark, out, start, end)

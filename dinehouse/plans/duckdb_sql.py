@@ -709,3 +709,29 @@ SELECT topic_partition, topic_offset, received_at, body, reason FROM (
     END AS reason
   FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS v FROM change_feed)
 ) WHERE reason IS NOT NULL"""
+
+LAND_CHANGE_FEED_SQL = f"WITH {LANDED} SELECT tbl AS source_table, dt, body FROM ev"
+
+STREAM_HOURLY_SALES_SQL = f"""WITH {LANDED}
+SELECT strftime(CAST(create_time AS TIMESTAMP), '%Y-%m-%d %H') AS hour,
+       CAST(sum(amount) AS DECIMAL(16,2)) AS line_amount,
+       count(DISTINCT order_info_id) AS order_count, count(*) AS line_count
+FROM lines WHERE typ IN ('insert', 'bootstrap-insert')
+GROUP BY 1"""
+
+STREAM_ORDER_STATE_SQL = f"""WITH {LANDED},
+orders_all AS (
+  SELECT typ, ts, xid, {_s('id')} AS id, {_s('status')} AS status, {_s('shop_id')} AS shop_id,
+         {_money('actual_amount')} AS actual_amount
+  FROM ev
+  WHERE tbl = 'order_info' AND typ IN ('bootstrap-insert', 'insert', 'update', 'delete')
+    AND {_s('id')} IS NOT NULL
+)
+SELECT id, status, shop_id, actual_amount, ts AS last_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC, xid DESC) AS rn FROM orders_all)
+WHERE rn = 1 AND typ <> 'delete'"""
+
+STREAM_PAID_LINES_SQL = (
+    f"WITH {LANDED} "
+    f"{_status_daily('pay_suc', '2', 1, 'h.dt BETWEEN DATE ' + chr(39) + '2025-03-31' + chr(39) + f' AND {D}')}"
+)
