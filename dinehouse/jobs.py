@@ -324,3 +324,67 @@ def stream_paid_lines(
     stream = file_change_stream(spark, folder, "change_feed.parquet")
     _drain([live.start_paid_lines(stream, out, f"{out}/checkpoint", {"availableNow": True})])
     return live.read_paid_lines(spark, out, start, end)
+
+
+# ---------------------------------------------------------- stores, exports
+
+
+def report_day_replace(spark, folder, start="2025-03-31", day=LAST_DAY, out=None,
+                       bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """Store the per-shop trade report for each day in [start, day] by day replacement."""
+    from dinehouse.common import as_date, shift
+    from dinehouse.plans.model import at_day
+    from dinehouse.session import fresh_dir
+    from dinehouse.sinks.report_store import read_report, replace_report_day
+
+    out = out or fresh_dir(spark, "report-day-replace")
+    base = model(spark, folder, day, bootstrap_day)
+    d = as_date(start)
+    rows = None
+    while d <= as_date(day):
+        rows = RP.shop_trade_stats(at_day(base, d))
+        replace_report_day(rows, out, d)
+        d = shift(d, 1)
+    return read_report(spark, out, rows.schema.toDDL(), rows.columns)
+
+
+def report_history_union(spark, folder, start="2025-03-31", day=LAST_DAY, out=None,
+                         bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """Keep the shop-type trade report as a duplicate-free union of every day published."""
+    from dinehouse.common import as_date, shift
+    from dinehouse.plans.model import at_day
+    from dinehouse.session import fresh_dir
+    from dinehouse.sinks.report_store import read_report, union_report_history
+
+    out = out or fresh_dir(spark, "report-history")
+    base = model(spark, folder, day, bootstrap_day)
+    d = as_date(start)
+    rows = None
+    staging = fresh_dir(spark, "report-history-staging")
+    while d <= as_date(day):
+        rows = RP.shop_type_trade_stats(at_day(base, d))
+        union_report_history(rows, out, staging)
+        d = shift(d, 1)
+    return read_report(spark, out, rows.schema.toDDL(), rows.columns)
+
+
+def report_text_export(spark, folder, day=LAST_DAY, out=None,
+                       bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """Write the combo trade report of ``day`` as TSV for serving and read it back."""
+    from dinehouse.session import fresh_dir
+    from dinehouse.sinks.text_export import read_report_text, text_schema, write_report_text
+
+    out = out or fresh_dir(spark, "report-text")
+    report = RP.combo_trade_stats(model(spark, folder, day, bootstrap_day))
+    write_report_text(report, out)
+    return read_report_text(spark, out, text_schema(report))
+
+
+def land_snapshot_day(spark, folder, day=LAST_DAY, out=None) -> DataFrame:
+    """Land one day of every snapshot table as gzip TSV and summarise what was landed."""
+    from dinehouse.session import fresh_dir
+    from dinehouse.sinks.snapshot_landing import land_snapshot_day as land
+    from dinehouse.sources.inputs import read_snapshots
+
+    out = out or fresh_dir(spark, "snapshots")
+    return land(read_snapshots(spark, folder), day, out, spark)

@@ -735,3 +735,38 @@ STREAM_PAID_LINES_SQL = (
     f"WITH {LANDED} "
     f"{_status_daily('pay_suc', '2', 1, 'h.dt BETWEEN DATE ' + chr(39) + '2025-03-31' + chr(39) + f' AND {D}')}"
 )
+
+REPORT_TEXT_EXPORT_SQL = COMBO_TRADE_STATS_SQL.replace(
+    "SELECT DISTINCT {D} AS dt, recent_days, {COMBO_COLS}".format(D=D, COMBO_COLS=COMBO_COLS),
+    "SELECT DISTINCT {D} AS dt, recent_days, product_group_id, product_group_name, "
+    "product_group_original_price, product_group_price, "
+    "array_to_string(product_group_sku_ids, chr(2)) AS product_group_sku_ids".format(D=D),
+)
+
+_SNAP_COLUMNS = {
+    "shop_snap": ["id", "create_time", "update_time", "name", "phone_number", "type", "region_id"],
+    "region_snap": ["id", "create_time", "update_time", "level", "name", "superior_region", "zip_code"],
+    "promotion_snap": ["id", "create_time", "update_time", "company_share", "name", "reduce_amount",
+                       "threshold_amount"],
+    "category_snap": ["id", "create_time", "update_time", "description", "name"],
+    "dish_snap": ["id", "create_time", "update_time", "description", "name", "product_category_id"],
+    "dish_attr_snap": ["id", "create_time", "update_time", "attr_name", "product_spu_id"],
+    "dish_attr_value_snap": ["id", "create_time", "update_time", "attr_value", "product_spu_id",
+                             "product_spu_attr_id"],
+    "sku_snap": ["id", "create_time", "update_time", "name", "price", "product_category_id",
+                 "product_spu_id"],
+    "combo_snap": ["id", "create_time", "update_time", "name", "original_price", "price"],
+    "combo_sku_snap": ["product_group_id", "product_sku_id"],
+}
+
+
+def _blank(c: str) -> str:
+    return f"CAST({c} IS NULL OR CAST({c} AS VARCHAR) = '' AS INTEGER)"
+
+
+LAND_SNAPSHOT_DAY_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {D} AS dt, count(*) AS row_count, "
+    f"CAST(coalesce(sum({' + '.join(_blank(c) for c in cols)}), 0) AS BIGINT) AS null_count "
+    f"FROM {t} WHERE dt = {D}"
+    for t, cols in _SNAP_COLUMNS.items()
+)

@@ -125,3 +125,49 @@ class Model:
         if name in DAILY_SUMMARIES or name in TRAILING_SUMMARIES:
             return self.layer(name)
         raise AttributeError(name)
+
+
+class DayView(Model):
+    """The warehouse as of an earlier day ``day``, sharing a later model's layers.
+
+    Facts and daily summaries stored after day ``D`` contain those of every
+    earlier day: a day's rows never change later.  So the view of ``day <= D``
+    reads the base model's layers up to ``day`` and only recomputes what is
+    relative to its own day (trailing windows, reports).
+    """
+
+    def __init__(self, base: Model, day):
+        super().__init__(base.inputs, base.b, day, materialize=False)
+        if self.d > base.d:
+            raise ValueError("a day view cannot look past its base model")
+        self.base = base
+
+    def _upto(self, df: DataFrame) -> DataFrame:
+        return df.where(f"dt <= DATE'{self.d}'")
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self._upto(self.base.orders)
+
+    @cached_property
+    def paid(self) -> DataFrame:
+        return self._upto(self.base.paid)
+
+    @cached_property
+    def refund_requests(self) -> DataFrame:
+        return self._upto(self.base.refund_requests)
+
+    @cached_property
+    def refunded(self) -> DataFrame:
+        return self._upto(self.base.refunded)
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return self._upto(self.base.reviews)
+
+    def build_daily(self, name: str) -> DataFrame:
+        return self._upto(self.base.layer(name))
+
+
+def at_day(base: Model, day) -> Model:
+    return base if as_date(day) == base.d else DayView(base, day)

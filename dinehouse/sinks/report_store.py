@@ -65,8 +65,9 @@ def union_report_history(new_rows: DataFrame, path: str, staging_root: str) -> N
     overwrite_touched(stage(merged, staging_root), path)
 
 
-def read_report(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+def read_report(spark: SparkSession, path: str, ddl: str, columns: list[str]) -> DataFrame:
+    """The stored report, columns in report order."""
     current = _existing(spark, path, ddl)
     if current is None:
-        return spark.createDataFrame([], ddl)
-    return current
+        return spark.createDataFrame([], ddl).select(*columns)
+    return current.select(*columns)

@@ -1,9 +1,10 @@
 """Reports as UTF-8 tab-separated text for a serving database's bulk loader.
 
-Fields are separated by tab, null is written as ``\\N`` and array columns
-are flattened by joining their elements with U+0002 (an empty array is an
-empty field).  Reading applies the report's types again, leaving the
-flattened arrays as text.
+One line per row, fields separated by tab, null written as ``\\N``.  Array
+columns are flattened by joining their elements with U+0002 (an empty array
+is an empty field, distinct from null).  Reading splits the lines again and
+re-applies the report's types, leaving flattened arrays as text.  Both
+directions are plain column expressions, so they run inside the scan.
 """
 
 from __future__ import annotations
@@ -15,52 +16,42 @@ ITEM_SEPARATOR = "\u0002"
 NULL_TEXT = "\\N"
 
 
-def flatten_arrays(df: DataFrame) -> DataFrame:
-    exprs = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, T.ArrayType):
-            exprs.append(f"array_join(`{f.name}`, '{ITEM_SEPARATOR}') AS `{f.name}`")
-        else:
-            exprs.append(f"`{f.name}`")
-    return df.selectExpr(*exprs)
+def _text(field: T.StructField) -> str:
+    name = f"`{field.name}`"
+    if isinstance(field.dataType, T.ArrayType):
+        value = f"array_join({name}, '{ITEM_SEPARATOR}')"
+    else:
+        value = f"CAST({name} AS STRING)"
+    return f"coalesce({value}, '\\\\N')"
 
 
-def write_report_text(df: DataFrame, path: str) -> None:
+def write_report_text(df: DataFrame, path: str, compression: str | None = None) -> None:
     """Write ``df`` as tab-separated text files in folder ``path`` (replaced)."""
-    (
-        flatten_arrays(df)
-        .write.mode("overwrite")
-        .option("sep", "\t")
-        .option("nullValue", NULL_TEXT)
-        .option("emptyValue", "")
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("encoding", "UTF-8")
-        .option("header", "false")
-        .csv(path)
-    )
+    line = "concat_ws('\\t', " + ", ".join(_text(f) for f in df.schema.fields) + ") AS value"
+    writer = df.selectExpr(line).write.mode("overwrite")
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.text(path)
 
 
 def text_schema(df: DataFrame) -> T.StructType:
     """The schema of the exported text: arrays become strings."""
     return T.StructType(
         [
-            T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.ArrayType) else f.dataType)
+            T.StructField(
+                f.name, T.StringType() if isinstance(f.dataType, T.ArrayType) else f.dataType
+            )
             for f in df.schema.fields
         ]
     )
 
 
 def read_report_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (
-        spark.read.schema(schema)
-        .option("sep", "\t")
-        .option("nullValue", NULL_TEXT)
-        .option("emptyValue", "")
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("encoding", "UTF-8")
-        .option("header", "false")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    """Read exported text back with ``schema`` (as given by :func:`text_schema`)."""
+    lines = spark.read.text(path).selectExpr("split(value, '\\t', -1) AS f")
+    cols = []
+    for i, field in enumerate(schema.fields):
+        raw = f"f[{i}]"
+        value = f"CASE WHEN {raw} = '\\\\N' THEN NULL ELSE {raw} END"
+        cols.append(f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`")
+    return lines.selectExpr(*cols)
