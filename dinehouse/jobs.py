@@ -29,8 +29,22 @@ CAPTURE_START_TS = 1743339600
 LAST_DAY_END_TS = 1744559999
 
 
+_FACT_LAYERS: dict[tuple, Model] = {}
+
+
 def model(spark: SparkSession, folder: str, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY) -> Model:
-    return Model(landed_inputs(spark, folder), bootstrap_day, day)
+    """The warehouse model of ``folder`` as of ``day``.
+
+    Its facts are materialised once per process (like the raw layer they
+    are derived from) and shared by every job asking for the same days; the
+    summaries and reports on top are planned afresh for each call.
+    """
+    inputs = landed_inputs(spark, folder)
+    key = (id(inputs), str(bootstrap_day), str(day))
+    base = _FACT_LAYERS.get(key)
+    if base is None:
+        base = _FACT_LAYERS[key] = Model(inputs, bootstrap_day, day)
+    return Model.sharing_facts(base)
 
 
 # ------------------------------------------------------------- dimensions
@@ -113,10 +127,13 @@ comment_fact_daily = _status_daily(FX.COMMENT)
 
 def _layer(name: str):
     def job(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
-        return getattr(model(spark, folder, day, bootstrap_day), name)
+        return model(spark, folder, day, bootstrap_day).build(name)
 
     job.__name__ = name
-    job.__doc__ = f"The {name} summary as stored after the daily run of ``day``."
+    job.__doc__ = (
+        f"The {name} summary after the daily run of ``day``, computed from the "
+        "stored layers beneath it."
+    )
     return job
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from dinehouse.common import as_date
 from dinehouse.plans import facts as FX
 from dinehouse.plans import summaries as SM
-from dinehouse.session import work_root
+from dinehouse.session import fresh_dir
 from dinehouse.sources.inputs import Inputs
 
 # Each daily summary and the fact it aggregates.
@@ -48,10 +48,11 @@ TRAILING_SUMMARIES = {
 class Model:
     """Facts, summaries and report inputs of the warehouse as of business day ``day``.
 
-    With ``materialize`` (the default) each fact is checkpointed to the
-    session's shared checkpoint folder the first time it is needed.  That
-    cuts its lineage and lets every summary and report reading it scan the
-    stored rows instead of re-deriving them from the change log.
+    With ``materialize`` (the default) each fact is written once, as Parquet
+    partitioned by ``dt``, under the session's shared work folder the first
+    time it is needed.  That cuts its lineage and lets every summary and
+    report reading it scan only the days it needs instead of re-deriving them
+    from the change log.
     """
 
     def __init__(self, inputs: Inputs, bootstrap_day, day, materialize: bool = True):
@@ -65,32 +66,53 @@ class Model:
             raise ValueError("the business day precedes the bootstrap day")
         self._layers: dict[str, DataFrame] = {}
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if not self.materialize:
             return df
-        work_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        spark = df.sparkSession
+        path = fresh_dir(spark, name)
+        df.write.mode("overwrite").partitionBy("dt").parquet(path)
+        return spark.read.schema(df.schema).option("basePath", path).parquet(path)
+
+    @classmethod
+    def sharing_facts(cls, base: "Model") -> "Model":
+        """A fresh model of the same days reusing ``base``'s materialised facts."""
+        view = cls(base.inputs, base.b, base.d, base.materialize)
+        view._facts_from = base
+        return view
+
+    _facts_from: "Model | None" = None
 
     # facts as stored after the daily run of D
     @cached_property
     def orders(self) -> DataFrame:
-        return self._keep(FX.order_lines(self.log, self.b, self.d))
+        if self._facts_from is not None:
+            return self._facts_from.orders
+        return self._keep(FX.order_lines(self.log, self.b, self.d), "fact-orders")
 
     @cached_property
     def paid(self) -> DataFrame:
-        return self._keep(FX.status_lines(self.log, FX.PAY_SUC, self.b, self.d))
+        if self._facts_from is not None:
+            return self._facts_from.paid
+        return self._keep(FX.status_lines(self.log, FX.PAY_SUC, self.b, self.d), "fact-paid")
 
     @cached_property
     def refund_requests(self) -> DataFrame:
-        return self._keep(FX.status_lines(self.log, FX.REFUND, self.b, self.d))
+        if self._facts_from is not None:
+            return self._facts_from.refund_requests
+        return self._keep(FX.status_lines(self.log, FX.REFUND, self.b, self.d), "fact-refund_requests")
 
     @cached_property
     def refunded(self) -> DataFrame:
-        return self._keep(FX.status_lines(self.log, FX.REFUND_PAY, self.b, self.d))
+        if self._facts_from is not None:
+            return self._facts_from.refunded
+        return self._keep(FX.status_lines(self.log, FX.REFUND_PAY, self.b, self.d), "fact-refunded")
 
     @cached_property
     def reviews(self) -> DataFrame:
-        return self._keep(FX.status_lines(self.log, FX.COMMENT, self.b, self.d))
+        if self._facts_from is not None:
+            return self._facts_from.reviews
+        return self._keep(FX.status_lines(self.log, FX.COMMENT, self.b, self.d), "fact-reviews")
 
     @cached_property
     def orders_of_day(self) -> DataFrame:
@@ -101,16 +123,25 @@ class Model:
 
     # summaries
     def layer(self, name: str) -> DataFrame:
-        """A daily or trailing summary by name, built once."""
+        """A daily or trailing summary as the layers above it read it.
+
+        Built once; with ``materialize`` it is written like the facts, so
+        every report reading it scans stored rows.
+        """
+        if self._facts_from is not None:
+            return self._facts_from.layer(name)
         if name not in self._layers:
-            if name in DAILY_SUMMARIES:
-                self._layers[name] = self.build_daily(name)
-            elif name in TRAILING_SUMMARIES:
-                self._layers[name] = self.build_trailing(name)
-            else:
+            if name not in DAILY_SUMMARIES and name not in TRAILING_SUMMARIES:
                 raise KeyError(name)
+            self._layers[name] = self._keep(self.build(name), f"summary-{name}")
         return self._layers[name]
 
+    def build(self, name: str) -> DataFrame:
+        """Compute a summary afresh from the layers beneath it."""
+        if name in DAILY_SUMMARIES:
+            return self.build_daily(name)
+        return self.build_trailing(name)
+
     def build_daily(self, name: str) -> DataFrame:
         build, fact = DAILY_SUMMARIES[name]
         return build(getattr(self, fact), self.snaps, self.b, self.d)
@@ -165,8 +196,12 @@ class DayView(Model):
     def reviews(self) -> DataFrame:
         return self._upto(self.base.reviews)
 
-    def build_daily(self, name: str) -> DataFrame:
-        return self._upto(self.base.layer(name))
+    def layer(self, name: str) -> DataFrame:
+        if name in DAILY_SUMMARIES:
+            return self._upto(self.base.layer(name))
+        if name not in self._layers:
+            self._layers[name] = self.build(name)
+        return self._layers[name]
 
 
 def at_day(base: Model, day) -> Model:

@@ -388,14 +388,10 @@ class StoredModel(Model):
     def orders_of_day(self) -> DataFrame:
         return self.orders.where(f"dt = {day_literal(self.d)}")
 
-    def _stored(self, name: str) -> DataFrame:
-        return self.wh.read("dws", name).where(f"dt <= {day_literal(self.d)}")
-
-    def build_daily(self, name: str) -> DataFrame:
-        return self._stored(name)
-
-    def build_trailing(self, name: str) -> DataFrame:
-        return self._stored(name)
+    def layer(self, name: str) -> DataFrame:
+        if name not in self._layers:
+            self._layers[name] = self.wh.read("dws", name).where(f"dt <= {day_literal(self.d)}")
+        return self._layers[name]
 
 
 class FreshDailyModel(StoredModel):
@@ -409,10 +405,16 @@ class FreshDailyModel(StoredModel):
         cond = f"dt <= {day_literal(self.d)}" if self.backfill else f"dt = {day_literal(self.d)}"
         return self.wh.read("dwd", name).where(cond)
 
-    build_daily = Model.build_daily
+    def layer(self, name: str) -> DataFrame:
+        if name in DAILY:
+            return self.build(name)
+        return super().layer(name)
 
 
 class FreshTrailingModel(StoredModel):
     """Stored facts and daily summaries; trailing summaries computed for ``D``."""
 
-    build_trailing = Model.build_trailing
+    def layer(self, name: str) -> DataFrame:
+        if name in TRAILING:
+            return self.build(name)
+        return super().layer(name)
