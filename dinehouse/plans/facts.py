@@ -81,8 +81,12 @@ def _lines(log: ChangeLog, types, start, end) -> DataFrame:
     return log.records("order_detail", types=types, start=start, end=end, fields=LINE_FIELDS)
 
 
-def _headers(log: ChangeLog, types, start, end, where: str | None = None) -> DataFrame:
-    df = log.records("order_info", types=types, start=start, end=end, fields=HEADER_FIELDS)
+def _headers(
+    log: ChangeLog, types, start, end, where: str | None = None, with_old: bool = False
+) -> DataFrame:
+    df = log.records(
+        "order_info", types=types, start=start, end=end, fields=HEADER_FIELDS, with_old=with_old
+    )
     return df.where(where) if where else df
 
 
@@ -179,17 +183,25 @@ def status_fact_init(log: ChangeLog, event: StatusEvent, bootstrap_day) -> DataF
     )
 
 
-def status_fact_daily(log: ChangeLog, event: StatusEvent, start, end=None) -> DataFrame:
+def status_fact_daily(
+    log: ChangeLog, event: StatusEvent, start, end=None, require_transition: bool = False
+) -> DataFrame:
     """Lines of orders whose header turned to ``event``'s status on each day of [start, end].
 
-    Any update carrying the status counts, even one that re-asserts it.  The
-    update joins lines inserted (or copied at bootstrap) whose event day and
-    creation day both lie within the lookback; older orders are dropped.
-    Nothing after ``end`` is read.
+    Any update carrying the status counts, even one that re-asserts it,
+    unless ``require_transition`` asks for updates whose previous values
+    include the status (it really changed).  The update joins lines inserted
+    (or copied at bootstrap) whose event day and creation day both lie within
+    the lookback; older orders are dropped.  Nothing after ``end`` is read.
     """
     end = start if end is None else end
     k = event.lookback_days
-    headers = _headers(log, [S.UPDATE], start, end, f"status = '{event.status}'")
+    cond = f"status = '{event.status}'"
+    if require_transition:
+        cond += " AND map_contains_key(coalesce(old, map()), 'status')"
+    headers = _headers(log, [S.UPDATE], start, end, cond, with_old=require_transition)
+    if require_transition:
+        headers = headers.drop("old")
     lines = _lines(log, [S.INSERT, S.BOOTSTRAP_INSERT], shift(start, -k), end)
     created = local_date("l.create_time")
     select = _select_list(

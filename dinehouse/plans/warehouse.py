@@ -34,7 +34,15 @@ from dinehouse.plans import summaries as SM
 from dinehouse.plans.model import Model
 from dinehouse.plans.raw_layer import RAW_LAYER_DDL
 from dinehouse.sinks.report_store import replace_report_day
-from dinehouse.sinks.tables import overwrite_partition, overwrite_touched, stage
+from dinehouse.schemas import CHANGE_TABLES
+from dinehouse.sinks.tables import (
+    counted,
+    overwrite_partition,
+    overwrite_touched,
+    register_table,
+    rows_of,
+    stage,
+)
 from dinehouse.sources.feed import ChangeLog, parse, spread
 from dinehouse.sources.inputs import Inputs
 from dinehouse.sources.snapshots import Snapshots
@@ -139,6 +147,39 @@ class Warehouse:
             f"dt BETWEEN {day_literal(day)} AND {day_literal(end)}"
         ).count()
 
+    def load_landed_day(self, landed_root: str, day) -> int:
+        """Make the landing stream's folders of ``day`` the raw partitions of that day.
+
+        Tables without a folder for the day are skipped.  Returns the number
+        of records loaded.
+        """
+        total = 0
+        for table in CHANGE_TABLES:
+            folder = os.path.join(landed_root, f"source_table={table}", f"dt={day}")
+            if not os.path.isdir(folder):
+                continue
+            bodies = self.spark.read.text(folder).selectExpr("value AS body")
+            parsed = ChangeLog.from_bodies(bodies).parsed.where(f"dt = {day_literal(day)}")
+            rows, obs = counted(parsed.drop("source_table", "dt"))
+            rows.write.mode("overwrite").parquet(
+                os.path.join(self.path("ods", "changes"), f"source_table={table}", f"dt={day}")
+            )
+            total += rows_of(obs)
+        return total
+
+    def register_tables(self, database: str = "default") -> list[str]:
+        """Register every stored table in the session catalog as ``<layer>_<name>``."""
+        names = []
+        for layer in ("ods", "dim", "dwd", "dws", "ads"):
+            layer_path = os.path.join(self.root, layer)
+            if not os.path.isdir(layer_path):
+                continue
+            for table in sorted(os.listdir(layer_path)):
+                name = f"{database}.{layer}_{table}"
+                register_table(self.spark, name, os.path.join(layer_path, table))
+                names.append(name)
+        return names
+
     # ------------------------------------------------------------ dims
 
     def _snapshot_dims(self, day, counts: dict) -> None:

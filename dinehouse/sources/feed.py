@@ -122,6 +122,23 @@ class ChangeLog:
         landed = parse(spread(feed)).where("routable").drop("body", "routable", "received_at")
         return cls(landed.dropDuplicates(RECORD_KEY))
 
+    @classmethod
+    def from_bodies(cls, bodies: DataFrame) -> "ChangeLog":
+        """A log from already landed bodies (one row per record, ``body`` column).
+
+        Landing has removed replays, so nothing is de-duplicated here; record
+        keys are absent and left null.
+        """
+        landed = parse(
+            bodies.selectExpr(
+                "CAST(NULL AS INT) AS topic_partition",
+                "CAST(NULL AS BIGINT) AS topic_offset",
+                "CAST(NULL AS TIMESTAMP) AS received_at",
+                "body",
+            )
+        )
+        return cls(landed.where("routable").drop("body", "routable", "received_at"))
+
     @classmethod
     def from_parsed(cls, parsed: DataFrame) -> "ChangeLog":
         """Wrap an already landed, de-duplicated, parsed table."""
@@ -148,11 +165,13 @@ class ChangeLog:
         start=None,
         end=None,
         fields: Iterable[str] | None = None,
+        with_old: bool = False,
     ) -> DataFrame:
         """Flat typed rows of one table: envelope columns then row-image fields.
 
         ``start``/``end`` bound the event day ``dt`` (inclusive).  Markers are
-        included unless ``types`` leaves them out.
+        included unless ``types`` leaves them out.  ``with_old`` adds the map
+        of previous values.
         """
         names = list(fields) if fields is not None else [n for n, _ in S.CHANGE_FIELDS[table]]
         return self._select(table, types, start, end).selectExpr(
@@ -162,6 +181,7 @@ class ChangeLog:
             "dt",
             "topic_partition",
             "topic_offset",
+            *(["old"] if with_old else []),
             *[f"data.`{n}` AS `{n}`" for n in names],
         )
 

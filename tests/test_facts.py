@@ -82,3 +82,15 @@ def test_initial_status_fact_uses_gate_and_log_time(spark):
     assert [(r.order_info_id, r.dt, r.split_actual_amount) for r in got] == [
         ("1", dt.date(2024, 2, 1), Decimal("7.00"))
     ]
+
+
+def test_require_transition_counts_a_status_once(spark):
+    f = Feed()
+    t = f"{D} 07:00:00"
+    f.add("order_detail", "insert", t, line(1, 1, "8.00", t))
+    f.add("order_info", "update", f"{D} 08:00:00",
+          header(1, "8.00", "0.00", "8.00", 2, f"{D} 08:00:00"), old={"status": 1})
+    f.add("order_info", "update", f"{D} 09:00:00",
+          header(1, "8.00", "0.00", "8.00", 2, f"{D} 09:00:00"), old={"update_time": "x"})
+    got = FX.status_fact_daily(f.log(spark), FX.PAY_SUC, D, require_transition=True).collect()
+    assert [r.pay_suc_time for r in got] == [dt.datetime(2024, 2, 8, 8, 0)]

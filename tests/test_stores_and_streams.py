@@ -108,3 +108,19 @@ def test_order_state_does_not_depend_on_arrival_order(spark, small_folder, scrat
                                    {"availableNow": True}).awaitTermination()
         results.append(rows_of(live.read_order_state(spark, root).collect()))
     assert results[0] == results[1]
+
+
+def test_landed_bodies_read_back_as_the_same_change_log(spark, small_folder, scratch):
+    from dinehouse.sources.feed import ChangeLog
+
+    feed = read_feed(spark, small_folder)
+    out = os.path.join(scratch, "landed")
+    queries = landing.start_landing(file_change_stream(spark, small_folder, "change_feed.parquet"),
+                                    out, os.path.join(scratch, "rej"), os.path.join(scratch, "cp"),
+                                    trigger={"availableNow": True})
+    for q in queries:
+        q.awaitTermination()
+    again = ChangeLog.from_bodies(landing.read_landed(spark, out)).raw_table(
+        "order_detail", "2025-03-30", "2025-04-13")
+    direct = ChangeLog.from_feed(feed).raw_table("order_detail", "2025-03-30", "2025-04-13")
+    assert rows_of(again.collect()) == rows_of(direct.collect())
