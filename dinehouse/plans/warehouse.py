@@ -43,7 +43,7 @@ from dinehouse.sinks.tables import (
     rows_of,
     stage,
 )
-from dinehouse.sources.feed import ChangeLog, parse, spread
+from dinehouse.sources.feed import ChangeLog, by_record, parse
 from dinehouse.sources.inputs import Inputs
 from dinehouse.sources.snapshots import Snapshots
 
@@ -131,12 +131,10 @@ class Warehouse:
     def land_changes(self, day, end=None) -> int:
         """Parse the feed's records of event days [day, end] into the raw layer."""
         end = day if end is None else end
-        landed = parse(spread(self.inputs.feed)).where(
+        landed = parse(by_record(self.inputs.feed)).where(
             f"routable AND dt BETWEEN {day_literal(day)} AND {day_literal(end)}"
         )
-        landed = landed.drop("body", "routable", "received_at").dropDuplicates(
-            ["topic_partition", "topic_offset"]
-        )
+        landed = landed.drop("body", "routable", "received_at")
         (
             landed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -25,16 +25,17 @@ RECORD_KEY = ["topic_partition", "topic_offset"]
 _TABLES_SQL = ", ".join(f"'{t}'" for t in S.CHANGE_TABLES)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Re-spread a scan that came back with fewer partitions than cores.
+def by_record(feed: DataFrame) -> DataFrame:
+    """Feed records hash-partitioned by record key, replays removed.
 
-    A large feed arrives as many files and is already parallel, so this is a
-    no-op there; a single small file would otherwise be parsed by one task.
+    One shuffle serves both purposes: copies of a record meet in one task,
+    and the bodies are spread over at least as many tasks as there are
+    cores before the costly parse, however few files the feed came in.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    spark = feed.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    parts = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return feed.repartition(parts, *RECORD_KEY).dropDuplicates(RECORD_KEY)
 
 
 def parse(feed: DataFrame) -> DataFrame:
@@ -90,15 +91,14 @@ def rejects(feed: DataFrame) -> DataFrame:
 
     Only the few unroutable bodies pay for the second, classifying parse.
     """
-    candidates = parse(spread(feed)).where("NOT routable")
-    out = candidates.selectExpr(
+    candidates = parse(by_record(feed)).where("NOT routable")
+    return candidates.selectExpr(
         "topic_partition",
         "topic_offset",
         "received_at",
         "body",
         f"{reject_reason('body')} AS reason",
     ).where("reason IS NOT NULL")
-    return out.dropDuplicates(RECORD_KEY)
 
 
 def _in(values: Iterable[str]) -> str:
@@ -119,8 +119,8 @@ class ChangeLog:
 
     @classmethod
     def from_feed(cls, feed: DataFrame) -> "ChangeLog":
-        landed = parse(spread(feed)).where("routable").drop("body", "routable", "received_at")
-        return cls(landed.dropDuplicates(RECORD_KEY))
+        landed = parse(by_record(feed)).where("routable")
+        return cls(landed.drop("body", "routable", "received_at"))
 
     @classmethod
     def from_bodies(cls, bodies: DataFrame) -> "ChangeLog":
@@ -199,5 +199,4 @@ class ChangeLog:
 
 def landed_bodies(feed: DataFrame) -> DataFrame:
     """The landing output as a batch: ``source_table, dt, body`` per distinct record."""
-    landed = parse(spread(feed)).where("routable")
-    return landed.dropDuplicates(RECORD_KEY).select("source_table", "dt", "body")
+    return parse(by_record(feed)).where("routable").select("source_table", "dt", "body")
