@@ -25,8 +25,3 @@ def sql(text: str, **frames: DataFrame) -> DataFrame:
         raise ValueError("sql() needs at least one DataFrame")
     spark = next(iter(frames.values())).sparkSession
     return spark.sql(text, **frames)
-
-
-def cols(*names: str, prefix: str = "") -> str:
-    """A comma-separated select list, optionally qualified."""
-    return ", ".join(f"{prefix}{n}" for n in names)

@@ -158,16 +158,3 @@ PROMO = [
     "promotion_reduce_amount",
     "promotion_threshold_amount",
 ]
-
-# Columns shared by the five order-line facts, after the event time and day.
-FACT_AMOUNTS = ["split_original_amount", "split_reduce_amount", "split_actual_amount"]
-FACT_TAIL = [
-    "sku_num",
-    "customer_id",
-    "order_info_id",
-    "product_group_id",
-    "product_sku_id",
-    "shop_id",
-    "promotion_id",
-    "dt",
-]

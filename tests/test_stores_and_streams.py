@@ -3,7 +3,6 @@ import os
 import shutil
 from decimal import Decimal
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from dinehouse.sinks import report_store as RS
