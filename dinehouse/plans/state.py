@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from dinehouse import schemas as S
 from dinehouse.common import sql
 from dinehouse.operators.latest import latest_per_key
+from dinehouse.sinks.keyed import read_latest, upsert_latest
 from dinehouse.sources.feed import ChangeLog
 
 ROW_TYPES = (S.BOOTSTRAP_INSERT, S.INSERT, S.UPDATE, S.DELETE)
@@ -40,15 +41,31 @@ def state_as_of(log: ChangeLog, table: str, cut_ts: int | None = None) -> DataFr
     return latest.selectExpr(*[f"`{f}`" for f in fields], "ts AS last_ts")
 
 
-def merge_state(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """One merge step for a stored state table that keeps tombstones.
+def day_changes(log: ChangeLog, table: str, day) -> DataFrame:
+    """The row-changing records of one event day, as merged into a state table."""
+    fields = [n for n, _ in S.CHANGE_FIELDS[table]]
+    return (
+        log.records(table, types=ROW_TYPES, start=day, end=day, fields=fields)
+        .where("id IS NOT NULL")
+        .select("type", "ts", "xid", *fields)
+    )
+
+
+def merge_day(log: ChangeLog, table: str, day, path: str, staging_root: str) -> None:
+    """Merge one event day's changes into the stored state table at ``path``.
 
-    ``current`` and ``changes`` both hold ``type, ts, xid`` and the row
-    fields; the result is the latest record per id.  Re-running a step with
-    the same changes gives the same table.
+    The table keeps the latest record per id (tombstones included), so
+    re-running a day, or merging days out of order, leaves the same table.
     """
-    both = current.unionByName(changes)
-    return latest_per_key(both, ["id"], ["ts", "xid"])
+    upsert_latest(day_changes(log, table, day), path, staging_root)
+
+
+def read_state(spark, path: str, table: str) -> DataFrame:
+    """Rows alive in a stored state table: the data image and ``last_ts``."""
+    fields = [n for n, _ in S.CHANGE_FIELDS[table]]
+    return read_latest(spark, path).where(f"type <> '{S.DELETE}'").selectExpr(
+        *[f"`{f}`" for f in fields], "ts AS last_ts"
+    )
 
 
 def bootstrap_events(log: ChangeLog, cut_ts: int) -> DataFrame:

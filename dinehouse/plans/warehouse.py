@@ -30,6 +30,7 @@ from dinehouse.functions import day_literal
 from dinehouse.plans import dimensions as DM
 from dinehouse.plans import facts as FX
 from dinehouse.plans import reports as RP
+from dinehouse.plans import state as ST
 from dinehouse.plans.model import Model
 from dinehouse.plans.raw_layer import RAW_LAYER_DDL
 from dinehouse.sinks.report_store import replace_report_day
@@ -177,6 +178,14 @@ class Warehouse:
                 names.append(name)
         return names
 
+    def merge_order_state(self, day) -> None:
+        """Merge the day's order header changes into the stored order state."""
+        ST.merge_day(self.changes, "order_info", day, self.path("state", "order_info"),
+                     self.staging)
+
+    def order_state(self) -> DataFrame:
+        return ST.read_state(self.spark, self.path("state", "order_info"), "order_info")
+
     # ------------------------------------------------------------ dims
 
     def _snapshot_dims(self, day, counts: dict) -> None:
@@ -319,6 +328,7 @@ class Warehouse:
         b = self.b
         counts: dict[str, int] = {}
         counts["changes"] = self.land_changes(b)
+        self.merge_order_state(b)
         self._snapshot_dims(b, counts)
         self._customer_init()
         counts["dim_customer_zip_init"] = self.read("dim", "dim_customer_zip").count()
@@ -335,6 +345,7 @@ class Warehouse:
             raise ValueError("daily runs start the day after the bootstrap day")
         counts: dict[str, int] = {}
         self.land_changes(d)
+        self.merge_order_state(d)
         self._snapshot_dims(d, counts)
         counts["dim_customer_zip_daily"] = self._customer_step(d)
         self._facts_daily(d, counts)

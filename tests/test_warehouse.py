@@ -56,3 +56,9 @@ def test_tables_register_in_the_catalog(spark, warehouse):
     assert "default.ads_shop_trade_stats" in names
     assert spark.table("default.ads_shop_trade_stats").where(f"dt = DATE'{DAY}'").count() > 0
     assert os.path.isdir(os.path.join(wh.root, "runs"))
+
+
+def test_stored_order_state_matches_the_cut_time_view(spark, small_folder, warehouse):
+    wh, _ = warehouse
+    want = jobs.order_state_as_of(spark, small_folder, cut_ts=1743436799)  # end of 2025-03-31
+    assert rows_of(wh.order_state().collect()) == rows_of(want.collect())
