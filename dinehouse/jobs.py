@@ -11,15 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dinehouse.common import as_date, shift
 from dinehouse.plans import dimensions as DM
-from dinehouse.plans import reach as RC
-from dinehouse.plans import state as ST
-from dinehouse.sources import feed as FD
-from dinehouse.sources.inputs import read_feed
 from dinehouse.plans import facts as FX
+from dinehouse.plans import reach as RC
 from dinehouse.plans import reports as RP
-from dinehouse.plans.model import Model
+from dinehouse.plans import state as ST
+from dinehouse.plans.model import Model, at_day
 from dinehouse.plans.raw_layer import landed_inputs
+from dinehouse.plans.warehouse import Warehouse
+from dinehouse.session import fresh_dir
+from dinehouse.sinks.report_store import read_report, replace_report_day, union_report_history
+from dinehouse.sinks.snapshot_landing import land_snapshot_day as land_snapshots
+from dinehouse.sinks.text_export import read_report_text, text_schema, write_report_text
+from dinehouse.sources import feed as FD
+from dinehouse.sources.inputs import read_feed, read_snapshots
+from dinehouse.streaming import landing, live
+from dinehouse.streaming.source import file_change_stream
 
 BOOTSTRAP_DAY = "2025-03-30"
 LAST_DAY = "2025-04-13"
@@ -242,8 +250,6 @@ def shop_reach_approx(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY)
 
 def open_warehouse(spark, folder, root=None, bootstrap_day=BOOTSTRAP_DAY):
     """A stored warehouse under ``root`` (a fresh folder in the work root by default)."""
-    from dinehouse.plans.warehouse import Warehouse
-    from dinehouse.session import fresh_dir
 
     root = root or fresh_dir(spark, "warehouse")
     return Warehouse(spark, root, landed_inputs(spark, folder), bootstrap_day)
@@ -266,7 +272,6 @@ def warehouse_catch_up(
 
 def warehouse_daily_run(spark, folder, day=LAST_DAY, root=None, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
     """Daily run of ``day`` on a warehouse whose earlier days are done (done here if missing)."""
-    from dinehouse.common import shift
 
     wh = open_warehouse(spark, folder, root, bootstrap_day)
     if wh.b not in wh.finished_days():
@@ -287,9 +292,6 @@ def _drain(queries) -> None:
 
 def land_change_feed(spark, folder, out=None) -> DataFrame:
     """Land the feed as a stream (drained once) and return the landed records."""
-    from dinehouse.session import fresh_dir
-    from dinehouse.streaming import landing
-    from dinehouse.streaming.source import file_change_stream
 
     out = out or fresh_dir(spark, "landing")
     stream = file_change_stream(spark, folder, "change_feed.parquet")
@@ -307,9 +309,6 @@ def land_change_feed(spark, folder, out=None) -> DataFrame:
 
 def stream_hourly_sales(spark, folder, out=None) -> DataFrame:
     """Per-hour line sales kept current from the stream (drained once)."""
-    from dinehouse.session import fresh_dir
-    from dinehouse.streaming import live
-    from dinehouse.streaming.source import file_change_stream
 
     out = out or fresh_dir(spark, "hourly-sales")
     stream = file_change_stream(spark, folder, "change_feed.parquet")
@@ -319,9 +318,6 @@ def stream_hourly_sales(spark, folder, out=None) -> DataFrame:
 
 def stream_order_state(spark, folder, out=None) -> DataFrame:
     """Current status of every order kept by key from the stream (drained once)."""
-    from dinehouse.session import fresh_dir
-    from dinehouse.streaming import live
-    from dinehouse.streaming.source import file_change_stream
 
     out = out or fresh_dir(spark, "order-state")
     stream = file_change_stream(spark, folder, "change_feed.parquet")
@@ -333,9 +329,6 @@ def stream_paid_lines(
     spark, folder, start="2025-03-31", end=LAST_DAY, out=None
 ) -> DataFrame:
     """The paid-line fact kept current from the stream, for event days [start, end]."""
-    from dinehouse.session import fresh_dir
-    from dinehouse.streaming import live
-    from dinehouse.streaming.source import file_change_stream
 
     out = out or fresh_dir(spark, "paid-lines")
     stream = file_change_stream(spark, folder, "change_feed.parquet")
@@ -349,10 +342,6 @@ def stream_paid_lines(
 def report_day_replace(spark, folder, start="2025-03-31", day=LAST_DAY, out=None,
                        bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
     """Store the per-shop trade report for each day in [start, day] by day replacement."""
-    from dinehouse.common import as_date, shift
-    from dinehouse.plans.model import at_day
-    from dinehouse.session import fresh_dir
-    from dinehouse.sinks.report_store import read_report, replace_report_day
 
     out = out or fresh_dir(spark, "report-day-replace")
     base = model(spark, folder, day, bootstrap_day)
@@ -368,10 +357,6 @@ def report_day_replace(spark, folder, start="2025-03-31", day=LAST_DAY, out=None
 def report_history_union(spark, folder, start="2025-03-31", day=LAST_DAY, out=None,
                          bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
     """Keep the shop-type trade report as a duplicate-free union of every day published."""
-    from dinehouse.common import as_date, shift
-    from dinehouse.plans.model import at_day
-    from dinehouse.session import fresh_dir
-    from dinehouse.sinks.report_store import read_report, union_report_history
 
     out = out or fresh_dir(spark, "report-history")
     base = model(spark, folder, day, bootstrap_day)
@@ -388,8 +373,6 @@ def report_history_union(spark, folder, start="2025-03-31", day=LAST_DAY, out=No
 def report_text_export(spark, folder, day=LAST_DAY, out=None,
                        bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
     """Write the combo trade report of ``day`` as TSV for serving and read it back."""
-    from dinehouse.session import fresh_dir
-    from dinehouse.sinks.text_export import read_report_text, text_schema, write_report_text
 
     out = out or fresh_dir(spark, "report-text")
     report = RP.combo_trade_stats(model(spark, folder, day, bootstrap_day))
@@ -399,9 +382,6 @@ def report_text_export(spark, folder, day=LAST_DAY, out=None,
 
 def land_snapshot_day(spark, folder, day=LAST_DAY, out=None) -> DataFrame:
     """Land one day of every snapshot table as gzip TSV and summarise what was landed."""
-    from dinehouse.session import fresh_dir
-    from dinehouse.sinks.snapshot_landing import land_snapshot_day as land
-    from dinehouse.sources.inputs import read_snapshots
 
     out = out or fresh_dir(spark, "snapshots")
-    return land(read_snapshots(spark, folder), day, out, spark)
+    return land_snapshots(read_snapshots(spark, folder), day, out, spark)

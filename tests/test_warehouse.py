@@ -62,3 +62,21 @@ def test_stored_order_state_matches_the_cut_time_view(spark, small_folder, wareh
     wh, _ = warehouse
     want = jobs.order_state_as_of(spark, small_folder, cut_ts=1743436799)  # end of 2025-03-31
     assert rows_of(wh.order_state().collect()) == rows_of(want.collect())
+
+
+def test_catch_up_resumes_from_the_first_unfinished_day(warehouse, monkeypatch):
+    wh, _ = warehouse
+    ran = []
+    original = type(wh).run_day
+
+    def spy(self, day):
+        ran.append(str(day))
+        return original(self, day)
+
+    monkeypatch.setattr(type(wh), "run_day", spy)
+    manifest = wh.catch_up(DAY, "2025-04-01")
+    assert ran == ["2025-04-01"]
+    days = sorted({str(r.dt) for r in manifest.collect()})
+    assert days == [DAY, "2025-04-01"]
+    again = wh.catch_up(DAY, "2025-04-01")
+    assert ran == ["2025-04-01"] and again.count() == manifest.count()
