@@ -151,15 +151,26 @@ def _grouped_trade(m: Model, group_cols: Sequence[str], users: DataFrame, user_k
 
 
 def _lines_placed_by_shops_of_day(m: Model) -> DataFrame:
-    """Order lines of the widest window with the type and region of their shop on ``D``."""
+    """Customers of each shop with their last order day in the widest window,
+    placed by the type and region their shop has on ``D``.
+
+    Reducing lines to one row per (shop, customer) before the join keeps a
+    busy shop from sending every line through it; the last day is all the
+    windows need, since a customer counts for a group in window n when any
+    of the group's shops saw them inside it.
+    """
     return sql(
         f"""
-        SELECT f.dt, f.customer_id, s.type AS shop_type, s.region_id AS city_id,
+        SELECT c.dt, c.customer_id, s.type AS shop_type, s.region_id AS city_id,
                r.superior_region AS province_id
-        FROM {{orders}} f
-        LEFT JOIN {{shops}} s ON s.id = f.shop_id
+        FROM (
+          SELECT shop_id, customer_id, max(dt) AS dt
+          FROM {{orders}}
+          WHERE {in_window(m.d, max(WINDOWS))} AND customer_id IS NOT NULL
+          GROUP BY shop_id, customer_id
+        ) c
+        LEFT JOIN {{shops}} s ON s.id = c.shop_id
         LEFT JOIN {{regions}} r ON r.id = s.region_id
-        WHERE {in_window(m.d, max(WINDOWS), "f.dt")}
         """,
         orders=m.orders,
         shops=m.snaps.on("shop_snap", m.d),
