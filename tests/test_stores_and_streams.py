@@ -123,3 +123,22 @@ def test_landed_bodies_read_back_as_the_same_change_log(spark, small_folder, scr
         "order_detail", "2025-03-30", "2025-04-13")
     direct = ChangeLog.from_feed(feed).raw_table("order_detail", "2025-03-30", "2025-04-13")
     assert rows_of(again.collect()) == rows_of(direct.collect())
+
+
+def test_hourly_sales_are_the_same_in_one_batch_or_many(spark, small_folder, scratch):
+    staged = os.path.join(scratch, "staged")
+    os.makedirs(staged)
+    parts = _split_feed(small_folder, staged, 3)
+    src = os.path.join(scratch, "incoming")
+    os.makedirs(src)
+    root = os.path.join(scratch, "hourly")
+    for i, part in enumerate(parts + [parts[0]]):
+        shutil.copy(part, os.path.join(src, f"change_feed_{i}.parquet"))
+        live.start_hourly_sales(file_change_stream(spark, src), root, os.path.join(root, "cp"),
+                                {"availableNow": True}).awaitTermination()
+    whole = os.path.join(scratch, "hourly-whole")
+    live.start_hourly_sales(file_change_stream(spark, small_folder, "change_feed.parquet"), whole,
+                            os.path.join(whole, "cp"), {"availableNow": True}).awaitTermination()
+    assert rows_of(live.read_hourly_sales(spark, root).collect()) == rows_of(
+        live.read_hourly_sales(spark, whole).collect()
+    )
