@@ -71,7 +71,8 @@ class Model:
             return df
         spark = df.sparkSession
         path = fresh_dir(spark, name)
-        df.write.mode("overwrite").partitionBy("dt").parquet(path)
+        # Rebalancing by day merges small days into few files and splits big ones.
+        df.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(path)
         return spark.read.schema(df.schema).option("basePath", path).parquet(path)
 
     @classmethod
