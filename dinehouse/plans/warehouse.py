@@ -39,6 +39,7 @@ from dinehouse.sinks.tables import (
     counted,
     overwrite_partition,
     overwrite_touched,
+    read_if_present,
     register_table,
     rows_of,
     stage,
@@ -154,9 +155,10 @@ class Warehouse:
         total = 0
         for table in CHANGE_TABLES:
             folder = os.path.join(landed_root, f"source_table={table}", f"dt={day}")
-            if not os.path.isdir(folder):
+            landed = read_if_present(self.spark, folder, "value string", fmt="text")
+            if landed is None:
                 continue
-            bodies = self.spark.read.text(folder).selectExpr("value AS body")
+            bodies = landed.selectExpr("value AS body")
             parsed = ChangeLog.from_bodies(bodies).parsed.where(f"dt = {day_literal(day)}")
             rows, obs = counted(parsed.drop("source_table", "dt"))
             rows.write.mode("overwrite").parquet(
@@ -167,15 +169,21 @@ class Warehouse:
 
     def register_tables(self, database: str = "default") -> list[str]:
         """Register every stored table in the session catalog as ``<layer>_<name>``."""
+        tables = (
+            [("ods", "changes"), ("dim", "dim_customer_zip")]
+            + [("dim", n) for n in SNAPSHOT_DIMS]
+            + [("dwd", n) for n in FACTS]
+            + [("dws", n) for n in DAILY + TRAILING]
+            + [("ads", n) for n in RP.REPORTS]
+        )
         names = []
-        for layer in ("ods", "dim", "dwd", "dws", "ads"):
-            layer_path = os.path.join(self.root, layer)
-            if not os.path.isdir(layer_path):
+        for layer, table in tables:
+            path = self.path(layer, table)
+            if read_if_present(self.spark, path) is None:
                 continue
-            for table in sorted(os.listdir(layer_path)):
-                name = f"{database}.{layer}_{table}"
-                register_table(self.spark, name, os.path.join(layer_path, table))
-                names.append(name)
+            name = f"{database}.{layer}_{table}"
+            register_table(self.spark, name, path)
+            names.append(name)
         return names
 
     def merge_order_state(self, day) -> None:
@@ -369,14 +377,11 @@ class Warehouse:
         return df if day is None else df.where(f"dt = {day_literal(day)}")
 
     def finished_days(self) -> set:
-        p = self.path("runs", "")
-        if not os.path.isdir(p):
+        """Days whose run wrote its manifest (written last, committed atomically)."""
+        runs = read_if_present(self.spark, self.path("runs", ""))
+        if runs is None:
             return set()
-        return {
-            as_date(name.split("=", 1)[1])
-            for name in os.listdir(p)
-            if name.startswith("dt=") and os.path.exists(os.path.join(p, name, "_SUCCESS"))
-        }
+        return {as_date(r.dt) for r in runs.select("dt").distinct().collect()}
 
     def catch_up(self, start, end) -> DataFrame:
         """Run every day from the first unfinished one in [start, end] through ``end``.

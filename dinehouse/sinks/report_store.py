@@ -16,19 +16,15 @@ they replace.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from dinehouse.common import sql
 from dinehouse.functions import day_literal
-from dinehouse.sinks.tables import overwrite_partition, overwrite_touched, stage
+from dinehouse.sinks.tables import overwrite_partition, overwrite_touched, read_if_present, stage
 
 
 def _existing(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
-    if not os.path.isdir(path):
-        return None
-    return spark.read.schema(ddl).option("basePath", path).parquet(path)
+    return read_if_present(spark, path, ddl)
 
 
 def replace_report_day(new_rows: DataFrame, path: str, day, staging_root: str | None = None) -> int:

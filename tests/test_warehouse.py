@@ -80,3 +80,22 @@ def test_catch_up_resumes_from_the_first_unfinished_day(warehouse, monkeypatch):
     assert days == [DAY, "2025-04-01"]
     again = wh.catch_up(DAY, "2025-04-01")
     assert ran == ["2025-04-01"] and again.count() == manifest.count()
+
+
+def test_landed_folders_load_into_the_raw_layer(spark, small_folder, warehouse, scratch):
+    from dinehouse.streaming import landing
+    from dinehouse.streaming.source import file_change_stream
+
+    wh, _ = warehouse
+    out = os.path.join(scratch, "landed")
+    for q in landing.start_landing(file_change_stream(spark, small_folder, "change_feed.parquet"),
+                                   out, os.path.join(scratch, "rej"), os.path.join(scratch, "cp"),
+                                   trigger={"availableNow": True}):
+        q.awaitTermination()
+    before = rows_of(wh.changes.parsed.where(f"dt = DATE'{DAY}'")
+                     .drop("topic_partition", "topic_offset").collect())
+    loaded = wh.load_landed_day(out, DAY)
+    after = rows_of(wh.changes.parsed.where(f"dt = DATE'{DAY}'")
+                    .drop("topic_partition", "topic_offset").collect())
+    assert loaded == len(before) and after == before
+    assert wh.load_landed_day(out, "2030-01-01") == 0
