@@ -19,11 +19,15 @@ LG_K = 14
 
 
 def daily_customer_sketches(orders: DataFrame, lg_k: int = LG_K) -> DataFrame:
-    """Per (dt, shop_id): a mergeable sketch of the day's distinct customers."""
+    """Per (dt, shop_id): a mergeable sketch of the day's distinct customers.
+
+    Null customers are not counted, but a shop with lines still gets a
+    sketch (estimating 0).
+    """
     return sql(
         f"""
         SELECT dt, shop_id, hll_sketch_agg(customer_id, {lg_k}) AS customers
-        FROM {{orders}} WHERE customer_id IS NOT NULL
+        FROM {{orders}}
         GROUP BY dt, shop_id
         """,
         orders=orders,

@@ -26,16 +26,18 @@ _TABLES_SQL = ", ".join(f"'{t}'" for t in S.CHANGE_TABLES)
 
 
 def by_record(feed: DataFrame) -> DataFrame:
-    """Feed records hash-partitioned by record key, replays removed.
+    """Feed records with replays removed, ready to parse in parallel.
 
-    One shuffle serves both purposes: copies of a record meet in one task,
-    and the bodies are spread over at least as many tasks as there are
-    cores before the costly parse, however few files the feed came in.
+    De-duplication hashes records by key, which also spreads the bodies over
+    the shuffle's tasks before the costly parse.  The shuffle is sized by the
+    session (``spark.sql.shuffle.partitions`` and adaptive execution), as a
+    large feed needs; only a feed read as fewer partitions than cores (one
+    small file) is first spread over the cores explicitly.
     """
-    spark = feed.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    parts = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return feed.repartition(parts, *RECORD_KEY).dropDuplicates(RECORD_KEY)
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < cores:
+        feed = feed.repartition(cores, *RECORD_KEY)
+    return feed.dropDuplicates(RECORD_KEY)
 
 
 def parse(feed: DataFrame) -> DataFrame:
