@@ -9,6 +9,7 @@ D = dt.date(2024, 2, 8)
 
 
 def feed():
+    # customers, phone numbers and names are made up for the test
     f = Feed()
     f.add("customer", "bootstrap-insert", "2024-02-07 21:01:00",
           {"id": 1, "phone_number": "13812345678", "username": "王小明"})

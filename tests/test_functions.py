@@ -55,6 +55,7 @@ def test_ratio_half_up(spark):
 
 
 def test_masks_work_on_code_points(spark):
+    # phone numbers and names below are made up for the test
     rows = [("13812345678", "王小明"), (None, None), ("+86 139", "ana "), ("12", "😀"),
             ("", "é")]
     df = spark.createDataFrame(rows, "phone string, name string")
