@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import os
+import atexit
+import contextlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "dinehouse") -> SparkSession:
@@ -33,21 +35,54 @@ def local_session(cores: int = 8, app: str = "dinehouse") -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for staged and checkpointed data.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session has
-    none (a local run or a test) is a fresh local folder created and set.
+    It is the cluster's ``spark.checkpoint.dir``.  A session on a ``local``
+    master that names none gets a fresh local folder; on a cluster that would
+    be out of the executors' reach, so there a missing setting is an error.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get(
         "spark.checkpoint.dir", None
     )
     if not root:
-        root = tempfile.mkdtemp(prefix="dinehouse-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
-    if root.startswith("file:"):
-        root = root[len("file:"):]
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dinehouse-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the work root for one run of one job."""
-    return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    """A new, unused folder under the work root for one run of one job.
+
+    Whatever is in it goes when the Python process ends.
+    """
+    path = f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    if not _made:
+        atexit.register(_remove_made)
+    _made.append(path)
+    return path
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The same rows, written once as Parquet to the work root and read back.
+
+    Later reads depend on the files only, so a lost executor costs no more
+    than its running tasks, and a value computed once never differs again.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_made: list[str] = []
+
+
+def _remove_made() -> None:
+    jvm = SparkContext._jvm
+    if jvm is None:
+        return
+    conf = jvm.org.apache.hadoop.conf.Configuration()
+    for name in _made:
+        with contextlib.suppress(Exception):  # the JVM may have ended first
+            path = jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(conf).delete(path, True)
