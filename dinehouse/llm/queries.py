@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinehouse.llm.mixing import mixing_plan
+from dinehouse.llm.near_duplicates import near_duplicates
 from dinehouse.llm.packing import pack, token_pieces
 from dinehouse.llm.token_counts import token_counts
 from dinehouse.session import fresh_dir
@@ -48,3 +49,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         fresh_dir(spark, "token-counts"),
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, and which one of it stays."""
+    return near_duplicates(table(spark, folder, "documents")).select(
+        "doc_id", "n_shingles", "component_id", "kept"
+    )
