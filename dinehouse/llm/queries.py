@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinehouse.llm.languages import label_languages, learn_languages
+from dinehouse.llm.line_dedup import drop_recurring_lines
 from dinehouse.llm.mixing import mixing_plan
 from dinehouse.llm.near_duplicates import near_duplicates
 from dinehouse.llm.packing import pack, token_pieces
+from dinehouse.llm.quality import clean_lines
 from dinehouse.llm.token_counts import token_counts
 from dinehouse.session import fresh_dir
 
@@ -56,3 +59,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(table(spark, folder, "documents")).select(
         "doc_id", "n_shingles", "component_id", "kept"
     )
+
+
+def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one has already."""
+    cleaned = drop_recurring_lines(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "dropped_lines")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    quarter = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(4))
+    model = learn_languages(docs.where(quarter != 2))
+    return label_languages(docs, model).select(
+        "doc_id", (quarter == 2).alias("held_out"), "lang_pred", "score", "spans"
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether it survives the cleaning of its lines."""
+    return clean_lines(table(spark, folder, "documents")).drop("text")
