@@ -8,8 +8,9 @@ pairs in one bucket.  Links are then confirmed on the full sets.
 A bucket can hold a large share of all documents, so its pairs are never listed.
 Shingles that no other candidate has bound how alike a document can be to any
 other; whoever can't reach the threshold leaves the bucket.  The rest are
-compared with the bucket's most typical documents, and linked ones count as one,
-until each bucket holds one group or its documents have all been compared.
+compared with the bucket's most typical document.  Those that it doesn't reach
+are compared with whom they share one of their rarest shingles, as any two
+similar sets must.
 """
 
 from __future__ import annotations
@@ -166,6 +167,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One document of each group, the one with the smallest ``doc_id``.
+
+    Rows that repeat a ``doc_id`` with the same text count as one document;
+    texts without words are like no other and stay.
+    """
+    rows = stored(
+        near_duplicates(docs).where("group is not null").select("doc_id", "text_key", "group"), "groups"
+    )
+    first = rows.groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    others = rows.join(first, "group").where(~F.struct("doc_id", "text_key").eqNullSafe(F.col("first")))
+    others = others.select(F.col("doc_id").alias("d"), F.col("text_key").alias("k"))
+    row = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k"))
+    return row.join(others, same, "left_anti").dropDuplicates(["doc_id", "text_key"]).select("row.*")
+
+
 def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, n, shingles`` of the given nodes, computed again from their texts."""
 
@@ -212,32 +230,68 @@ def confirmed_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     )
     at = at.join(least, ["bucket", "n"])
     at = at.where(similar(F.col("common"), F.col("n"), F.greatest("least", "common")))
-    left = stored(at.select("bucket", "node", "n", "common", F.col("node").alias("root")), "left")
-    links, typical = None, 1
-    while True:
-        order = Window.partitionBy("bucket").orderBy(F.desc(F.col("common") / F.col("n")), "node")
-        ranked = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= typical)
-        centre = ranked.select("bucket", F.col("node").alias("b"), F.col("n").alias("nb"),
-                               F.col("common").alias("cb"), F.col("root").alias("rb"))
-        both = F.least("common", "cb")
-        pairs = left.join(centre, "bucket").where(
-            (F.col("root") != F.col("rb")) & similar(both, F.col("n"), F.col("nb"))
-        ).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-        new = pairs.join(sets.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("shingles").alias("sa")), "a")
-        new = new.join(sets.select(F.col("node").alias("b"), F.col("n").alias("nb"), F.col("shingles").alias("sb")), "b")
-        shared = F.size(F.array_intersect("sa", "sb"))
-        new = stored(new.where(similar(shared, F.col("na"), F.col("nb"))).select("a", "b"), "links")
-        links = new if links is None else links.unionByName(new)
-        roots = components(links)
-        compared = ranked.select("bucket", "node")
-        left = left.drop("root").join(compared, ["bucket", "node"], "left_anti").join(roots, "node", "left")
-        left = left.withColumn("root", F.coalesce("root", "node"))
-        mixed = left.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
-        left = stored(left.join(mixed.select("bucket"), "bucket"), "left").select(
-            "bucket", "node", "n", "common", "root")
-        if left.isEmpty():
-            return links
-        typical *= 4
+    left = stored(at.select("bucket", "node", "n", "common", "least"), "left")
+
+    typical = left.groupBy("bucket").agg(
+        F.max_by(F.struct("node", "n", "common"), F.struct(F.col("common") / F.col("n"), "node")).alias("t")
+    ).select("bucket", F.col("t.node").alias("b"), F.col("t.n").alias("nb"), F.col("t.common").alias("cb"))
+    pairs = left.join(typical, "bucket").where(
+        (F.col("node") != F.col("b")) & similar(F.least("common", "cb"), F.col("n"), F.col("nb"))
+    )
+    links = confirmed(pairs.select(F.col("node").alias("a"), "b"), sets)
+
+    roots = components(links)
+    rooted = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    middle = typical.join(roots, F.col("b") == F.col("node"), "left").select(
+        "bucket", F.coalesce("root", "b").alias("middle")
+    )
+    apart = stored(
+        rooted.join(middle, "bucket").withColumn("apart", F.col("root") != F.col("middle")), "apart"
+    )
+    mixed = apart.groupBy("bucket").agg(F.max("apart").alias("mixed")).where("mixed").select("bucket")
+    open_nodes = apart.join(mixed, "bucket").groupBy("node").agg(
+        F.min("least").alias("least"), F.max("apart").alias("apart"), F.min("root").alias("root")
+    )
+    return links.unionByName(confirmed(rare_pairs(stored(open_nodes, "open"), sets), sets))
+
+
+def rare_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every pair ``a, b`` that could be similar though no link joins it yet.
+
+    With the shingles in order of how few sets hold them, two similar sets
+    share one of their first few: so many as one set may lack, and one more.
+    Only pairs with a node that is ``apart`` from its bucket's middle count.
+    """
+    each = nodes.join(sets, "node").select("node", "n", "least", "apart", "root",
+                                           F.explode("shingles").alias("s"))
+    each = each.join(each.groupBy("s").agg(F.count("*").alias("holders")), "s")
+    shared = F.ceil(PERCENT * (F.col("n") + F.col("least")) / (100 + PERCENT) - 1e-6)
+    order = Window.partitionBy("node").orderBy("holders", "s")
+    first = stored(
+        each.where("holders > 1").select(
+            "node", "n", "apart", "root", "s", "holders", shared.alias("shared"),
+        ).join(
+            each.groupBy("node").agg(F.sum(F.when(F.col("holders") == 1, 1).otherwise(0)).alias("own")), "node"
+        ).withColumn("rank", F.row_number().over(order) + F.col("own"))
+        .where(F.col("rank") <= F.col("n") - F.col("shared") + 1)
+        .select("node", "n", "apart", "root", "s"), "rare",
+    )
+    other = first.select("s", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"))
+    return first.where("apart").join(other, "s").where(
+        (F.col("root") != F.col("rb")) & similar(F.least("n", "nb"), F.col("n"), F.col("nb"))
+    ).select(F.col("node").alias("a"), "b")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b`` whose whole sets are similar, each once."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(
+            sets.select(F.col("node").alias(side), F.col("n").alias(f"n{side}"),
+                        F.col("shingles").alias(f"s{side}")), side,
+        )
+    shared = F.size(F.array_intersect("sa", "sb"))
+    return stored(pairs.where(similar(shared, F.col("na"), F.col("nb"))).select("a", "b"), "links")
 
 
 def similar(shared: Column, one: Column, other: Column) -> Column:
