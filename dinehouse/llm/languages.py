@@ -29,7 +29,7 @@ SCRIPTS = [
 ]
 GROUPS = 1 << 16
 SWITCH = 12.0
-CHUNK = 4_000
+CHUNK = 2_000
 #: About so many labelled documents are learned from, evenly over all of them.
 SAMPLE_ROWS = 4_000
 
@@ -111,7 +111,7 @@ def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lang
 def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
     """One row of scores a word; all 0 where no language uses its script."""
     groups, scripts, starts = letter_groups(words)
-    letters = model.scores[groups].sum(0) / 3
+    letters = (model.scores[groups[0]] + model.scores[groups[1]] + model.scores[groups[2]]) / 3
     scores = np.add.reduceat(letters, starts)
     allowed = np.logical_and.reduceat(model.scripts[scripts], starts)
     scores = np.where(allowed, scores, scores.min(1, keepdims=True) - 50)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from dinehouse.llm.languages import label_languages, learn_languages
 from dinehouse.llm.line_dedup import drop_recurring_lines
+from dinehouse.llm.licenses import license_notices
 from dinehouse.llm.mixing import mixing_plan
 from dinehouse.llm.near_duplicates import near_duplicates
 from dinehouse.llm.packing import pack, token_pieces
 from dinehouse.llm.quality import clean_lines
 from dinehouse.llm.token_counts import token_counts
+from dinehouse.llm.top_k import exact_top_k
 from dinehouse.session import fresh_dir
 
 
@@ -80,3 +82,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether it survives the cleaning of its lines."""
     return clean_lines(table(spark, folder, "documents")).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    vectors = table(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    return exact_top_k(vectors.where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"),
+        (F.col("vec_id") % 50 == 0).alias("query"),
+    ))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all documents: which one, where, and how its wording differs."""
+    return license_notices(table(spark, folder, "documents"))
