@@ -84,7 +84,7 @@ def notices(text: str) -> list[tuple[str, int, int, float, list[str]]]:
     for cue in re.finditer(CUE, text):
         if cue.start() < done:
             continue
-        start = max(done, *(text.rfind(s, 0, cue.start()) + len(s) for s in ("\n", ". ")))
+        start = max(done, text.rfind("\n", 0, cue.start()) + 1, text.rfind(". ", 0, cue.start()) + 1)
         match = best_template(text, start)
         if match:
             found.append(match)
