@@ -86,7 +86,7 @@ def bootstrap_events(log: ChangeLog, cut_ts: int) -> DataFrame:
             f"'{S.BOOTSTRAP_INSERT}' AS type",
             f"CAST({int(cut_ts)} AS BIGINT) AS ts",
             f"to_json(named_struct('table', '{table}', 'type', '{S.BOOTSTRAP_INSERT}', "
-            f"'ts', CAST({int(cut_ts)} AS BIGINT), 'data', named_struct({data}))) AS body",
+            f"'ts', CAST({int(cut_ts)} AS BIGINT), 'data', named_struct({data})), map('ignoreNullFields', 'false')) AS body",
         )
         out = events if out is None else out.unionByName(events)
     return out

@@ -302,8 +302,8 @@ def _trailing(
     """Trailing sums of ``daily`` by ``keys``; optionally a recounted distinct column.
 
     ``recount`` is ``(lines, key, value_col, alias)``: distinct ``value_col``
-    per ``key`` over each window, attached on equal ``key`` and window (a
-    null key never matches, so it gets null).
+    per ``key`` over each window, attached on equal ``key`` and window: 0 where
+    no line has a value, null for a null key.
     """
     sums_df = trailing_sums(daily, day, keys, sums)
     types = dict(daily.dtypes)
@@ -312,7 +312,7 @@ def _trailing(
         if c in sums and types[c].startswith("decimal"):
             select.append(f"CAST(s.`{c}` AS {MONEY}) AS `{c}`")
         elif recount is not None and c == recount[3]:
-            select.append(f"c.`{c}`")
+            select.append(f"CASE WHEN s.`{recount[1]}` IS NOT NULL THEN coalesce(c.`{c}`, 0) END AS `{c}`")
         else:
             select.append(f"s.`{c}`")
     if recount is None:

@@ -33,8 +33,8 @@ def land_snapshot(snaps: Snapshots, table: str, day, root: str) -> int:
     (
         rows.write.mode("overwrite")
         .options(**_TSV)
-        .option("nullValue", "")
-        .option("compression", "gzip")
+        .options(nullValue="", emptyValue="", compression="gzip")
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(day_folder(root, table, day))
     )
     return rows_of(obs)

@@ -29,14 +29,8 @@ def by_record(feed: DataFrame) -> DataFrame:
     """Feed records with replays removed, ready to parse in parallel.
 
     De-duplication hashes records by key, which also spreads the bodies over
-    the shuffle's tasks before the costly parse.  The shuffle is sized by the
-    session (``spark.sql.shuffle.partitions`` and adaptive execution), as a
-    large feed needs; only a feed read as fewer partitions than cores (one
-    small file) is first spread over the cores explicitly.
+    the shuffle's tasks before the costly parse.
     """
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() < cores:
-        feed = feed.repartition(cores, *RECORD_KEY)
     return feed.dropDuplicates(RECORD_KEY)
 
 
