@@ -264,16 +264,15 @@ def rare_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """
     each = nodes.join(sets, "node").select("node", "n", "least", "apart", "root",
                                            F.explode("shingles").alias("s"))
-    each = each.join(each.groupBy("s").agg(F.count("*").alias("holders")), "s")
-    shared = F.ceil(PERCENT * (F.col("n") + F.col("least")) / (100 + PERCENT) - 1e-6)
-    order = Window.partitionBy("node").orderBy("holders", "s")
+    # Shingles that no other set has come first of all; they need no join, only their number.
+    held = each.groupBy("s").agg(F.count("*").alias("holders")).where("holders > 1")
+    lacking = F.floor(F.col("n") - PERCENT * (F.col("n") + F.col("least")) / (100 + PERCENT) + 1e-6)
+    node = Window.partitionBy("node")
+    own = F.col("n") - F.count("*").over(node)
     first = stored(
-        each.where("holders > 1").select(
-            "node", "n", "apart", "root", "s", "holders", shared.alias("shared"),
-        ).join(
-            each.groupBy("node").agg(F.sum(F.when(F.col("holders") == 1, 1).otherwise(0)).alias("own")), "node"
-        ).withColumn("rank", F.row_number().over(order) + F.col("own"))
-        .where(F.col("rank") <= F.col("n") - F.col("shared") + 1)
+        each.join(held, "s")
+        .withColumn("rank", own + F.row_number().over(node.orderBy("holders", "s")))
+        .where(F.col("rank") <= lacking + 1)
         .select("node", "n", "apart", "root", "s"), "rare",
     )
     other = first.select("s", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"))
