@@ -15,8 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from dinehouse.plans.raw_layer import landed_inputs
-from dinehouse.plans.warehouse import Warehouse
+from dinehouse.jobs import open_warehouse
 from dinehouse.streaming import landing
 from dinehouse.streaming.source import file_change_stream
 
@@ -29,6 +28,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--input", required=True, help="folder of the input Parquet tables")
         s.add_argument("--root", required=True, help="root folder of the stored warehouse")
         s.add_argument("--bootstrap-day", default="2025-03-30")
+        s.add_argument("--landed", help="folder that the land command fills; the feed is then not parsed")
         if name == "run-day":
             s.add_argument("--date", required=True)
         if name == "catch-up":
@@ -57,7 +57,7 @@ def main(argv=None) -> int:
         for q in queries:
             q.awaitTermination()
         return 0
-    wh = Warehouse(spark, args.root, landed_inputs(spark, args.input), args.bootstrap_day)
+    wh = open_warehouse(spark, args.input, args.root, args.bootstrap_day, args.landed)
     if args.command == "bootstrap":
         manifest = wh.bootstrap()
     elif args.command == "run-day":

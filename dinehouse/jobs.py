@@ -25,7 +25,7 @@ from dinehouse.sinks.report_store import read_report, replace_report_day, union_
 from dinehouse.sinks.snapshot_landing import land_snapshot_day as land_snapshots
 from dinehouse.sinks.text_export import read_report_text, text_schema, write_report_text
 from dinehouse.sources import feed as FD
-from dinehouse.sources.inputs import read_feed, read_snapshots
+from dinehouse.sources.inputs import open_inputs, read_feed, read_snapshots
 from dinehouse.streaming import landing, live
 from dinehouse.streaming.source import file_change_stream
 
@@ -248,11 +248,15 @@ def shop_reach_approx(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY)
 # -------------------------------------------------------- stored warehouse
 
 
-def open_warehouse(spark, folder, root=None, bootstrap_day=BOOTSTRAP_DAY):
-    """A stored warehouse under ``root`` (a fresh folder in the work root by default)."""
+def open_warehouse(spark, folder, root=None, bootstrap_day=BOOTSTRAP_DAY, landed=None):
+    """A stored warehouse under ``root`` (a fresh folder in the work root by default).
 
+    With ``landed``, the folder that the landing stream writes, each run reads
+    its own days' records from there and the feed itself is never parsed.
+    """
     root = root or fresh_dir(spark, "warehouse")
-    return Warehouse(spark, root, landed_inputs(spark, folder), bootstrap_day)
+    inputs = open_inputs(spark, folder) if landed else landed_inputs(spark, folder)
+    return Warehouse(spark, root, inputs, bootstrap_day, landed=landed)
 
 
 def warehouse_bootstrap(spark, folder, root=None, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
@@ -271,12 +275,12 @@ def warehouse_catch_up(
 
 
 def warehouse_daily_run(spark, folder, day=LAST_DAY, root=None, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
-    """Daily run of ``day`` on a warehouse whose earlier days are done (done here if missing)."""
-
+    """Daily run of ``day``, after those of any earlier day that has none yet."""
     wh = open_warehouse(spark, folder, root, bootstrap_day)
     if wh.b not in wh.finished_days():
         wh.bootstrap()
-    wh.backfill_through(shift(day, -1))
+    if shift(day, -1) > wh.b:
+        wh.catch_up(shift(wh.b, 1), shift(day, -1))
     return wh.run_day(day)
 
 

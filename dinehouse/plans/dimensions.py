@@ -192,7 +192,6 @@ def promotion_labels(snaps: Snapshots, start, end) -> DataFrame:
 
 # ---------------------------------------------------------------- customers
 
-_VERSION_COLS = ["id", "phone_number", "username", "start_date", "end_date", "dt"]
 _MASKED = [
     "id",
     f"{mask_head('phone_number')} AS phone_number",
@@ -239,6 +238,10 @@ def customer_versions(log: ChangeLog, bootstrap_day, day) -> DataFrame:
         changes = _customer_changes(log, None, shift(b, 1), day)
         daily = latest_per_key(changes, ["id", "dt"], ["ts", "xid"])
         versions = versions.unionByName(daily.selectExpr(*_MASKED, "dt AS start_date"))
+    return _with_end_dates(versions)
+
+
+def _with_end_dates(versions: DataFrame) -> DataFrame:
     return sql(
         f"""
         SELECT id, phone_number, username, start_date, end_date, end_date AS dt
@@ -260,43 +263,19 @@ def customer_as_of(versions: DataFrame, as_of) -> DataFrame:
     )
 
 
-def advance_customer_versions(
-    current: DataFrame, log: ChangeLog, day
-) -> tuple[DataFrame, DataFrame]:
-    """One daily step of the customer history, for stored tables.
+def advance_customer_versions(current: DataFrame, log: ChangeLog, start, end=None) -> DataFrame:
+    """The stored customer history's step over the days [start, end] (one day by default).
 
-    ``current`` holds the versions valid on ``day - 1`` (open ones, plus any
-    that an earlier run of ``day`` closed, which are reopened).  Returns
-    ``(closed, opened)``: versions that now end on ``day - 1`` and the open
-    versions after the step.  Running a day twice gives the same result.
+    ``current`` holds the stored versions that end on ``start - 1`` or later.
+    Those that began before ``start`` are taken up as they stood then, one a
+    customer, even where an earlier or broken-off run has stored a version both
+    as open and as ended.  Returns the versions that end on ``start - 1`` or
+    later as of ``end``, so running days again gives the same result.
     """
-    prev = shift(day, -1)
-    base = current.where(f"start_date <= {day_literal(prev)}").select(
+    before = current.where(f"start_date < {day_literal(start)}")
+    base = latest_per_key(before, ["id"], ["start_date", "dt"]).select(
         "id", "phone_number", "username", "start_date"
     )
-    changes = _customer_changes(log, None, day, day)
-    today = latest_per_key(changes, ["id"], ["ts", "xid"]).selectExpr(
-        *_MASKED, f"{day_literal(day)} AS start_date"
-    )
-    closed = sql(
-        f"""
-        SELECT b.id, b.phone_number, b.username, b.start_date,
-               {day_literal(prev)} AS end_date, {day_literal(prev)} AS dt
-        FROM {{base}} b LEFT SEMI JOIN {{today}} t ON b.id = t.id
-        """,
-        base=base,
-        today=today,
-    )
-    opened = sql(
-        f"""
-        SELECT *, {day_literal(S.OPEN_END)} AS end_date, {day_literal(S.OPEN_END)} AS dt
-        FROM (
-          SELECT b.* FROM {{base}} b LEFT ANTI JOIN {{today}} t ON b.id = t.id
-          UNION ALL
-          SELECT * FROM {{today}}
-        )
-        """,
-        base=base,
-        today=today,
-    )
-    return closed.select(*_VERSION_COLS), opened.select(*_VERSION_COLS)
+    changes = _customer_changes(log, None, start, end or start)
+    daily = latest_per_key(changes, ["id", "dt"], ["ts", "xid"])
+    return _with_end_dates(base.unionByName(daily.selectExpr(*_MASKED, "dt AS start_date")))

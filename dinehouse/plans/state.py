@@ -41,23 +41,16 @@ def state_as_of(log: ChangeLog, table: str, cut_ts: int | None = None) -> DataFr
     return latest.selectExpr(*[f"`{f}`" for f in fields], "ts AS last_ts")
 
 
-def day_changes(log: ChangeLog, table: str, day) -> DataFrame:
-    """The row-changing records of one event day, as merged into a state table."""
-    fields = [n for n, _ in S.CHANGE_FIELDS[table]]
-    return (
-        log.records(table, types=ROW_TYPES, start=day, end=day, fields=fields)
-        .where("id IS NOT NULL")
-        .select("type", "ts", "xid", *fields)
-    )
-
-
-def merge_day(log: ChangeLog, table: str, day, path: str, staging_root: str) -> None:
-    """Merge one event day's changes into the stored state table at ``path``.
+def merge_days(log: ChangeLog, table: str, start, end, path: str, staging_root: str) -> None:
+    """Merge the changes of event days [start, end] into the stored state table at ``path``.
 
     The table keeps the latest record per id (tombstones included), so
     re-running a day, or merging days out of order, leaves the same table.
     """
-    upsert_latest(day_changes(log, table, day), path, staging_root)
+    fields = [n for n, _ in S.CHANGE_FIELDS[table]]
+    changes = log.records(table, types=ROW_TYPES, start=start, end=end, fields=fields)
+    changes = changes.where("id IS NOT NULL").select("type", "ts", "xid", *fields)
+    upsert_latest(changes, path, staging_root)
 
 
 def read_state(spark, path: str, table: str) -> DataFrame:

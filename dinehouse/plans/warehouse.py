@@ -11,7 +11,8 @@ Layout under ``root`` (every table partitioned by ``dt``)::
 
 A daily run of ``D`` lands the day's change records, then rebuilds the
 dimensions, facts, summaries and reports of ``D`` in layer order, reading
-only the partitions it needs from the layer below.  Every partition it owns
+only the partitions it needs from the layer below.  Several days run together:
+each table is then written once for all of them.  Every partition it owns
 is replaced, even when empty, so a rerun or a restart after a failure gives
 the same tables.  Days other than ``D`` are untouched, except the customer
 history's ``D-1`` partition, which holds the versions that ``D`` closes.
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,10 +34,10 @@ from dinehouse.plans import reports as RP
 from dinehouse.plans import state as ST
 from dinehouse.plans.model import Model
 from dinehouse.plans.raw_layer import RAW_LAYER_DDL
-from dinehouse.sinks.report_store import replace_report_day
 from dinehouse.schemas import CHANGE_TABLES
 from dinehouse.sinks.tables import (
     counted,
+    overwrite_days,
     overwrite_partition,
     overwrite_touched,
     read_if_present,
@@ -44,11 +45,13 @@ from dinehouse.sinks.tables import (
     rows_of,
     stage,
 )
-from dinehouse.sources.feed import ChangeLog, by_record, parse
+from dinehouse.sources.feed import ChangeLog
 from dinehouse.sources.inputs import Inputs
 from dinehouse.sources.snapshots import Snapshots
 
 OPEN = "9999-12-31"
+#: Days that a catch-up runs together: their plans stay small, and a stop loses no more.
+DAYS_TOGETHER = 7
 
 FACTS = {
     "order_detail_fact": None,
@@ -91,21 +94,29 @@ def _in_parallel(tasks: dict, workers: int) -> dict:
         return {name: f.result() for name, f in futures.items()}
 
 
+def _union(frames) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
 class Warehouse:
     """A warehouse stored under ``root``; the inputs are read from ``inputs``.
 
     ``parallel`` is how many tables of one layer are written at the same
-    time (they never depend on each other).
+    time (they never depend on each other).  With ``landed``, the folder that
+    the landing stream writes, runs load their days' records from there instead
+    of from the inputs' change log.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, inputs: Inputs, bootstrap_day, parallel: int = 8
+        self, spark: SparkSession, root: str, inputs: Inputs, bootstrap_day, parallel: int = 8,
+        landed: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.inputs = inputs
         self.b = as_date(bootstrap_day)
         self.parallel = parallel
+        self.landed = landed
 
     # ------------------------------------------------------------ paths
 
@@ -129,22 +140,14 @@ class Warehouse:
 
     # ------------------------------------------------------------ raw
 
-    def land_changes(self, day, end=None) -> int:
-        """Parse the feed's records of event days [day, end] into the raw layer."""
-        end = day if end is None else end
-        landed = parse(by_record(self.inputs.feed)).where(
-            f"routable AND dt BETWEEN {day_literal(day)} AND {day_literal(end)}"
-        )
-        landed = landed.drop("body", "routable", "received_at")
-        (
-            landed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_table", "dt")
-            .parquet(self.path("ods", "changes"))
+    def land_changes(self, days) -> dict:
+        """Store the change records of ``days`` in the raw layer; returns their number by day."""
+        if self.landed:
+            return {day: self.load_landed_day(self.landed, day) for day in days}
+        records = self.inputs.log.parsed.where(
+            f"dt BETWEEN {day_literal(days[0])} AND {day_literal(days[-1])}"
         )
-        return self.changes.parsed.where(
-            f"dt BETWEEN {day_literal(day)} AND {day_literal(end)}"
-        ).count()
+        return overwrite_days(records, self.path("ods", "changes"), days, within=["source_table"])
 
     def load_landed_day(self, landed_root: str, day) -> int:
         """Make the landing stream's folders of ``day`` the raw partitions of that day.
@@ -186,82 +189,55 @@ class Warehouse:
             names.append(name)
         return names
 
-    def merge_order_state(self, day) -> None:
-        """Merge the day's order header changes into the stored order state."""
-        ST.merge_day(self.changes, "order_info", day, self.path("state", "order_info"),
-                     self.staging)
+    def merge_order_state(self, days) -> None:
+        """Merge the order header changes of ``days`` into the stored order state."""
+        ST.merge_days(self.changes, "order_info", days[0], days[-1],
+                      self.path("state", "order_info"), self.staging)
 
     def order_state(self) -> DataFrame:
         return ST.read_state(self.spark, self.path("state", "order_info"), "order_info")
 
     # ------------------------------------------------------------ dims
 
-    def _snapshot_dims(self, day, counts: dict) -> None:
+    def _write_all(self, layer: str, frames: dict, days, counts: dict) -> None:
+        """Write tables side by side; ``frames`` maps a name to what builds its rows."""
+        counts.update(_in_parallel(
+            {
+                name: (lambda n=name, b=build: overwrite_days(b(), self.path(layer, n), days))
+                for name, build in frames.items()
+            },
+            self.parallel,
+        ))
+
+    def _snapshot_dims(self, days, counts: dict) -> None:
         snaps: Snapshots = self.inputs.snapshots
-        tasks = {
-            name: (lambda b=build, n=name: overwrite_partition(b(snaps, day), self.path("dim", n), day))
+        self._write_all("dim", {
+            name: (lambda b=build: _union(b(snaps, day) for day in days))
             for name, build in SNAPSHOT_DIMS.items()
-        }
-        counts.update(_in_parallel(tasks, self.parallel))
+        }, days, counts)
 
-    def _customer_init(self) -> None:
+    def open_customers(self) -> None:
+        """Start the customer history with the bootstrap day's copy."""
         opened = DM.dim_customer_zip_init(self.changes, self.b)
         overwrite_partition(opened, self.path("dim", "dim_customer_zip"), OPEN)
 
-    def _customer_step(self, day) -> int:
-        prev = shift(day, -1)
-        history = self.read("dim", "dim_customer_zip")
-        current = history.where(f"dt = DATE'{OPEN}' OR dt = {day_literal(prev)}")
-        closed, opened = DM.advance_customer_versions(current, self.changes, day)
-        closed = stage(closed, self.staging)
-        opened = stage(opened, self.staging)
-        path = self.path("dim", "dim_customer_zip")
-        overwrite_partition(closed, path, prev)
-        overwrite_partition(opened, path, OPEN)
-        return self.read("dim", "dim_customer_zip").count()
-
-    def backfill_through(self, day) -> None:
-        """Bring facts, customer history and daily summaries from ``B+1`` through ``day``.
-
-        Equivalent, for every table a later daily run reads, to the daily
-        runs of those days, but computed in one pass per table: the raw days
-        in one write, each fact and daily summary over the whole range, the
-        customer history in one window.  Trailing summaries and reports of the
-        intermediate days are not built.
+    def advance_customers(self, days) -> dict:
+        """Advance the customer history over ``days``; returns its versions after each.
+
+        Ended versions are written before the open ones: after a stop in
+        between, the next run still finds every version that it has to end.
         """
-        d = as_date(day)
-        if d <= self.b:
-            return
-        start = shift(self.b, 1)
-        self.land_changes(start, d)
-        log = self.changes
-        tasks = {}
-        for name, event in FACTS.items():
-            fact = (
-                FX.order_detail_daily(log, start, d)
-                if event is None
-                else FX.status_fact_daily(log, event, start, d)
-            )
-            tasks[name] = lambda f=fact, n=name: overwrite_touched(f, self.path("dwd", n))
-        versions = DM.customer_versions(log, self.b, d)
-        tasks["customers"] = lambda: overwrite_touched(
-            stage(versions, self.staging), self.path("dim", "dim_customer_zip")
-        )
-        _in_parallel(tasks, self.parallel)
-        _in_parallel(
-            {
-                n: (
-                    lambda n=n: overwrite_touched(
-                        getattr(FreshDailyModel(self, d, True), n).where(
-                            f"dt >= {day_literal(start)}"
-                        ),
-                        self.path("dws", n),
-                    )
-                )
-                for n in DAILY
-            },
-            self.parallel,
+        prev = shift(days[0], -1)
+        path = self.path("dim", "dim_customer_zip")
+        current = self.read("dim", "dim_customer_zip").where(f"dt >= {day_literal(prev)}")
+        versions = stage(
+            DM.advance_customer_versions(current, self.changes, days[0], days[-1]), self.staging
         )
+        overwrite_days(versions, path, [prev, *days[:-1]])
+        overwrite_partition(versions, path, OPEN)
+        started = ", ".join(f"count_if(start_date <= {day_literal(day)})" for day in days)
+        history = self.read("dim", "dim_customer_zip").selectExpr(f"array({started}) AS n")
+        return dict(zip(days, history.first().n))
 
     # ------------------------------------------------------------ facts
 
@@ -277,100 +253,100 @@ class Warehouse:
             tasks[name] = lambda f=fact, n=name: overwrite_touched(f, self.path("dwd", n))
         _in_parallel(tasks, self.parallel)
 
-    def _facts_daily(self, day, counts: dict) -> None:
-        log = self.changes
-        tasks = {}
-        for name, event in FACTS.items():
-            fact = (
-                FX.order_detail_daily(log, day)
-                if event is None
-                else FX.status_fact_daily(log, event, day)
-            )
-            tasks[name.replace("_fact", "_fact_daily")] = (
-                lambda f=fact, n=name: overwrite_partition(f, self.path("dwd", n), day)
-            )
-        counts.update(_in_parallel(tasks, self.parallel))
+    def _facts_daily(self, days, counts: dict) -> None:
+        log, start, end = self.changes, days[0], days[-1]
+        written: dict = {}
+        self._write_all("dwd", {
+            name: (lambda e=event: FX.order_detail_daily(log, start, end) if e is None
+                   else FX.status_fact_daily(log, e, start, end))
+            for name, event in FACTS.items()
+        }, days, written)
+        counts.update({f"{name}_daily": rows for name, rows in written.items()})
 
     # ------------------------------------------------------------ summaries
 
     def stored_model(self, day) -> "StoredModel":
         return StoredModel(self, day)
 
-    def _daily_summaries(self, day, backfill: bool, counts: dict) -> None:
+    def _history_summaries(self, counts: dict) -> None:
+        """Daily summaries of every day up to the bootstrap day."""
+        m = FreshDailyModel(self, None, self.b)
+
         def write(name):
-            frame = getattr(FreshDailyModel(self, day, backfill), name)
-            path = self.path("dws", name)
-            if backfill:
-                overwrite_touched(frame, path)
-                return self.read("dws", name).where(f"dt = {day_literal(day)}").count()
-            return overwrite_partition(frame, path, day)
+            overwrite_touched(getattr(m, name), self.path("dws", name))
+            return {self.b: self.read("dws", name).where(f"dt = {day_literal(self.b)}").count()}
 
         counts.update(_in_parallel({n: (lambda n=n: write(n)) for n in DAILY}, self.parallel))
 
-    def _trailing_summaries(self, day, counts: dict) -> None:
-        tasks = {
-            n: (
-                lambda n=n: overwrite_partition(
-                    getattr(FreshTrailingModel(self, day), n), self.path("dws", n), day
-                )
-            )
-            for n in TRAILING
-        }
-        counts.update(_in_parallel(tasks, self.parallel))
-
-    def _reports(self, day, counts: dict) -> None:
-        m = self.stored_model(day)
-        # Open every stored input once; the report threads then share them.
-        for name in ("orders", "paid", "refunded", "reviews", "orders_of_day", *DAILY, *TRAILING):
-            getattr(m, name)
-        tasks = {
-            n: (lambda n=n, build=build: replace_report_day(build(m), self.path("ads", n), day))
-            for n, build in RP.REPORTS.items()
-        }
-        counts.update(_in_parallel(tasks, self.parallel))
+    def _daily_summaries(self, days, counts: dict) -> None:
+        m = FreshDailyModel(self, days[0], days[-1])
+        self._write_all("dws", {n: (lambda n=n: getattr(m, n)) for n in DAILY}, days, counts)
+
+    def _trailing_summaries(self, days, counts: dict) -> None:
+        opened: dict = {}
+        models = [FreshTrailingModel(self, day, opened) for day in days]
+        self._write_all("dws", {
+            n: (lambda n=n: _union(getattr(m, n) for m in models)) for n in TRAILING
+        }, days, counts)
+
+    def _reports(self, days, counts: dict) -> None:
+        opened: dict = {}
+        models = [StoredModel(self, day, opened) for day in days]
+        for m in models:  # the report threads then share what is open
+            for name in ("orders", "paid", "refunded", "reviews", "orders_of_day", *DAILY, *TRAILING):
+                getattr(m, name)
+        self._write_all("ads", {
+            n: (lambda b=build: _union(b(m) for m in models)) for n, build in RP.REPORTS.items()
+        }, days, counts)
 
     # ------------------------------------------------------------ runs
 
     def bootstrap(self) -> DataFrame:
         """First run: land ``B``, open the dimensions, load all history, backfill."""
         b = self.b
-        counts: dict[str, int] = {}
-        counts["changes"] = self.land_changes(b)
-        self.merge_order_state(b)
-        self._snapshot_dims(b, counts)
-        self._customer_init()
-        counts["dim_customer_zip_init"] = self.read("dim", "dim_customer_zip").count()
+        counts: dict[str, dict] = {"changes": self.land_changes([b])}
+        self.merge_order_state([b])
+        self._snapshot_dims([b], counts)
+        self.open_customers()
+        counts["dim_customer_zip_init"] = {b: self.read("dim", "dim_customer_zip").count()}
         self._facts_init()
-        self._daily_summaries(b, True, counts)
-        self._trailing_summaries(b, counts)
-        self._reports(b, counts)
-        return self._finish(b, counts)
+        self._history_summaries(counts)
+        self._trailing_summaries([b], counts)
+        self._reports([b], counts)
+        return self._finish([b], counts)
 
     def run_day(self, day) -> DataFrame:
         """Daily run of business day ``day`` (after the bootstrap run)."""
-        d = as_date(day)
-        if d <= self.b:
+        return self.run_days(day, day)
+
+    def run_days(self, start, end) -> DataFrame:
+        """The daily runs of all days in [start, end], each table written once for all."""
+        days = _days(start, end)
+        if days[0] <= self.b:
             raise ValueError("daily runs start the day after the bootstrap day")
-        counts: dict[str, int] = {}
-        self.land_changes(d)
-        self.merge_order_state(d)
-        self._snapshot_dims(d, counts)
-        counts["dim_customer_zip_daily"] = self._customer_step(d)
-        self._facts_daily(d, counts)
-        self._daily_summaries(d, False, counts)
-        self._trailing_summaries(d, counts)
-        self._reports(d, counts)
-        return self._finish(d, counts)
-
-    def _finish(self, day, counts: dict) -> DataFrame:
+        counts: dict[str, dict] = {}
+        self.land_changes(days)
+        self.merge_order_state(days)
+        self._snapshot_dims(days, counts)
+        counts["dim_customer_zip_daily"] = self.advance_customers(days)
+        self._facts_daily(days, counts)
+        self._daily_summaries(days, counts)
+        self._trailing_summaries(days, counts)
+        self._reports(days, counts)
+        return self._finish(days, counts)
+
+    def _finish(self, days, counts: dict) -> DataFrame:
         rows = ", ".join(
-            f"('{name}', {day_literal(day)}, CAST({n} AS BIGINT))" for name, n in counts.items()
+            f"('{name}', {day_literal(day)}, CAST({n} AS BIGINT))"
+            for name, by_day in counts.items() for day, n in by_day.items()
         )
         manifest = self.spark.sql(
             f"SELECT * FROM VALUES {rows} AS t(table_name, dt, row_count)"
         )
-        overwrite_partition(manifest, self.path("runs", ""), day)
-        return self.manifest(day)
+        overwrite_days(manifest, self.path("runs", ""), days)
+        return self.manifest().where(
+            f"dt BETWEEN {day_literal(days[0])} AND {day_literal(days[-1])}"
+        )
 
     def manifest(self, day=None) -> DataFrame:
         df = self.read("runs", "")
@@ -394,29 +370,37 @@ class Warehouse:
         while day <= as_date(end) and day in done:
             day = shift(day, 1)
         while day <= as_date(end):
-            self.run_day(day)
-            day = shift(day, 1)
+            last = min(shift(day, DAYS_TOGETHER - 1), as_date(end))
+            self.run_days(day, last)
+            day = shift(last, 1)
         return self.read("runs", "").where(
             f"dt BETWEEN {day_literal(start)} AND {day_literal(end)}"
         )
 
 
-def _days(start, end):
-    day = as_date(start)
-    while day <= as_date(end):
-        yield day
-        day = shift(day, 1)
+def _days(start, end) -> list:
+    first = as_date(start)
+    return [shift(first, n) for n in range((as_date(end) - first).days + 1)]
 
 
 class StoredModel(Model):
-    """A :class:`Model` of day ``D`` whose facts and summaries are the stored ones."""
+    """A :class:`Model` of day ``D`` whose facts and summaries are the stored ones.
+
+    Models of several days share the tables that they have ``opened``.
+    """
 
-    def __init__(self, wh: Warehouse, day):
+    def __init__(self, wh: Warehouse, day, opened: dict | None = None):
         super().__init__(wh.inputs, wh.b, day, materialize=False)
         self.wh = wh
+        self.opened = {} if opened is None else opened
+
+    def _read(self, layer: str, name: str) -> DataFrame:
+        if name not in self.opened:
+            self.opened[name] = self.wh.read(layer, name)
+        return self.opened[name].where(f"dt <= {day_literal(self.d)}")
 
     def _fact(self, name: str) -> DataFrame:
-        return self.wh.read("dwd", name).where(f"dt <= {day_literal(self.d)}")
+        return self._read("dwd", name)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -444,20 +428,22 @@ class StoredModel(Model):
 
     def layer(self, name: str) -> DataFrame:
         if name not in self._layers:
-            self._layers[name] = self.wh.read("dws", name).where(f"dt <= {day_literal(self.d)}")
+            self._layers[name] = self._read("dws", name)
         return self._layers[name]
 
 
 class FreshDailyModel(StoredModel):
-    """Stored facts; daily summaries computed for ``D`` (or every day, when backfilling)."""
+    """Stored facts; daily summaries computed for the days from ``start`` (None: all) to ``D``."""
 
-    def __init__(self, wh: Warehouse, day, backfill: bool):
+    def __init__(self, wh: Warehouse, start, day):
         super().__init__(wh, day)
-        self.backfill = backfill
+        self.start = start
+        # Labels are read from the first day that is built.
+        self.b = self.b if start is None else start
 
     def _fact(self, name: str) -> DataFrame:
-        cond = f"dt <= {day_literal(self.d)}" if self.backfill else f"dt = {day_literal(self.d)}"
-        return self.wh.read("dwd", name).where(cond)
+        facts = super()._fact(name)
+        return facts if self.start is None else facts.where(f"dt >= {day_literal(self.start)}")
 
     def layer(self, name: str) -> DataFrame:
         if name in DAILY:

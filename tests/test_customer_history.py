@@ -1,11 +1,17 @@
 import datetime as dt
 
+import pytest
+
 from dinehouse.plans import dimensions as DM
+from dinehouse.plans import warehouse
+from dinehouse.plans.warehouse import Warehouse
+from dinehouse.sources.inputs import Inputs
 
-from helpers import Feed
+from helpers import Feed, empty_snapshots, rows_of
 
 B = dt.date(2024, 2, 7)
 D = dt.date(2024, 2, 8)
+DAYS = [D, dt.date(2024, 2, 9), dt.date(2024, 2, 10)]
 
 
 def feed():
@@ -41,17 +47,52 @@ def test_last_change_of_the_day_opens_one_version(spark):
         assert sum(1 for v in versions if v[1] == dt.date(9999, 12, 31)) == 1
 
 
-def test_daily_step_is_rerun_safe_and_matches_replay(spark):
-    log = feed().log(spark)
-    opened = DM.dim_customer_zip_init(log, B)
-    closed1, open1 = DM.advance_customer_versions(opened, log, D)
-    # a rerun of D starts from what the first run stored: open versions and D-1 closures
-    stored = open1.unionByName(closed1)
-    closed2, open2 = DM.advance_customer_versions(stored, log, D)
-    first = sorted(tuple(r) for r in closed1.unionByName(open1).collect())
-    second = sorted(tuple(r) for r in closed2.unionByName(open2).collect())
-    replay = sorted(tuple(r) for r in DM.customer_versions(log, B, D).collect())
-    assert first == second == replay
+def stored_history(spark, root):
+    """A stored warehouse whose customer 1 changes on two days, customer 2 on the third only."""
+    f = feed()
+    f.add("customer", "update", "2024-02-09 08:00:00",
+          {"id": 1, "phone_number": "13600000000", "username": "Ana"})
+    f.add("customer", "update", "2024-02-10 08:00:00",
+          {"id": 2, "phone_number": "13500000000", "username": "Li"})
+    log = f.log(spark)
+    wh = Warehouse(spark, root, Inputs(f.frame(spark), log, empty_snapshots(spark)), B)
+    wh.land_changes([B, *DAYS])
+    wh.open_customers()
+    return wh, rows_of(DM.customer_versions(log, B, DAYS[-1]).collect())
+
+
+def history(wh):
+    return rows_of(wh.read("dim", "dim_customer_zip").select(
+        "id", "phone_number", "username", "start_date", "end_date", "dt").collect())
+
+
+def test_replayed_days_leave_the_same_history(spark, scratch):
+    wh, want = stored_history(spark, scratch)
+    for _ in range(2):
+        for day in DAYS:
+            wh.advance_customers([day])
+        assert history(wh) == want
+    wh.advance_customers(DAYS)
+    assert history(wh) == want
+
+
+@pytest.mark.parametrize("stopped_at", range(len(DAYS)))
+def test_a_stop_between_the_writes_leaves_no_duplicates(spark, scratch, monkeypatch, stopped_at):
+    wh, want = stored_history(spark, scratch)
+    write = warehouse.overwrite_partition
+
+    def stop(df, path, day):
+        raise InterruptedError(day)
+
+    for day in DAYS[:stopped_at]:
+        wh.advance_customers([day])
+    monkeypatch.setattr(warehouse, "overwrite_partition", stop)
+    with pytest.raises(InterruptedError):
+        wh.advance_customers([DAYS[stopped_at]])
+    monkeypatch.setattr(warehouse, "overwrite_partition", write)
+    for day in DAYS[stopped_at:]:
+        wh.advance_customers([day])
+    assert history(wh) == want
 
 
 def test_as_of_lookup(spark):

@@ -67,19 +67,19 @@ def test_stored_order_state_matches_the_cut_time_view(spark, small_folder, wareh
 def test_catch_up_resumes_from_the_first_unfinished_day(warehouse, monkeypatch):
     wh, _ = warehouse
     ran = []
-    original = type(wh).run_day
+    original = type(wh).run_days
 
-    def spy(self, day):
-        ran.append(str(day))
-        return original(self, day)
+    def spy(self, start, end):
+        ran.extend([str(start), str(end)])
+        return original(self, start, end)
 
-    monkeypatch.setattr(type(wh), "run_day", spy)
+    monkeypatch.setattr(type(wh), "run_days", spy)
     manifest = wh.catch_up(DAY, "2025-04-01")
-    assert ran == ["2025-04-01"]
+    assert ran == ["2025-04-01", "2025-04-01"]
     days = sorted({str(r.dt) for r in manifest.collect()})
     assert days == [DAY, "2025-04-01"]
     again = wh.catch_up(DAY, "2025-04-01")
-    assert ran == ["2025-04-01"] and again.count() == manifest.count()
+    assert ran == ["2025-04-01", "2025-04-01"] and again.count() == manifest.count()
 
 
 def test_landed_folders_load_into_the_raw_layer(spark, small_folder, warehouse, scratch):
@@ -99,3 +99,16 @@ def test_landed_folders_load_into_the_raw_layer(spark, small_folder, warehouse,
                     .drop("topic_partition", "topic_offset").collect())
     assert loaded == len(before) and after == before
     assert wh.load_landed_day(out, "2030-01-01") == 0
+
+
+def test_days_run_together_equal_days_run_one_by_one(spark, small_folder, warehouse):
+    wh, _ = warehouse
+    wh.catch_up(DAY, "2025-04-01")
+    together = jobs.open_warehouse(spark, small_folder)
+    together.bootstrap()
+    counts = rows_of(together.run_days(DAY, "2025-04-01").collect())
+    assert counts == rows_of(wh.manifest().where(f"dt > DATE'{wh.b}'").collect())
+    tables = [("ads", n) for n in RP.REPORTS] + [("dws", n) for n in DAILY + TRAILING]
+    for layer, name in [*tables, ("dim", "dim_customer_zip"), ("dwd", "pay_suc_fact")]:
+        assert rows_of(together.read(layer, name).collect()) == rows_of(wh.read(layer, name).collect()), name
+    assert rows_of(together.order_state().collect()) == rows_of(wh.order_state().collect())
