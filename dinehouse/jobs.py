@@ -275,12 +275,16 @@ def warehouse_catch_up(
 
 
 def warehouse_daily_run(spark, folder, day=LAST_DAY, root=None, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
-    """Daily run of ``day``, after those of any earlier day that has none yet."""
+    """Daily run of ``day``.
+
+    Earlier days that have not run yet get the tables that later days read,
+    without reports; a later catch-up adds those.
+    """
     wh = open_warehouse(spark, folder, root, bootstrap_day)
     if wh.b not in wh.finished_days():
         wh.bootstrap()
     if shift(day, -1) > wh.b:
-        wh.catch_up(shift(wh.b, 1), shift(day, -1))
+        wh.catch_up(shift(wh.b, 1), shift(day, -1), reports=False)
     return wh.run_day(day)
 
 

@@ -319,8 +319,12 @@ class Warehouse:
         """Daily run of business day ``day`` (after the bootstrap run)."""
         return self.run_days(day, day)
 
-    def run_days(self, start, end) -> DataFrame:
-        """The daily runs of all days in [start, end], each table written once for all."""
+    def run_days(self, start, end, reports: bool = True) -> DataFrame:
+        """The daily runs of all days in [start, end], each table written once for all.
+
+        Without ``reports`` the trailing summaries and reports are left out;
+        no later day reads them.
+        """
         days = _days(start, end)
         if days[0] <= self.b:
             raise ValueError("daily runs start the day after the bootstrap day")
@@ -331,8 +335,9 @@ class Warehouse:
         counts["dim_customer_zip_daily"] = self.advance_customers(days)
         self._facts_daily(days, counts)
         self._daily_summaries(days, counts)
-        self._trailing_summaries(days, counts)
-        self._reports(days, counts)
+        if reports:
+            self._trailing_summaries(days, counts)
+            self._reports(days, counts)
         return self._finish(days, counts)
 
     def _finish(self, days, counts: dict) -> DataFrame:
@@ -352,26 +357,29 @@ class Warehouse:
         df = self.read("runs", "")
         return df if day is None else df.where(f"dt = {day_literal(day)}")
 
-    def finished_days(self) -> set:
-        """Days whose run wrote its manifest (written last, committed atomically)."""
+    def finished_days(self, reports: bool = True) -> set:
+        """Days whose run wrote its manifest, which is written last; with ``reports``, theirs too."""
         runs = read_if_present(self.spark, self.path("runs", ""))
         if runs is None:
             return set()
+        if reports:
+            runs = runs.where(f"table_name = '{next(iter(RP.REPORTS))}'")
         return {as_date(r.dt) for r in runs.select("dt").distinct().collect()}
 
-    def catch_up(self, start, end) -> DataFrame:
+    def catch_up(self, start, end, reports: bool = True) -> DataFrame:
         """Run every day from the first unfinished one in [start, end] through ``end``.
 
         Days finished before a stop are not run again; a stop in the middle
         followed by a new catch-up gives the same tables as one pass.
+        ``reports`` is as in `run_days`.
         """
-        done = self.finished_days()
+        done = self.finished_days(reports)
         day = as_date(start)
         while day <= as_date(end) and day in done:
             day = shift(day, 1)
         while day <= as_date(end):
             last = min(shift(day, DAYS_TOGETHER - 1), as_date(end))
-            self.run_days(day, last)
+            self.run_days(day, last, reports)
             day = shift(last, 1)
         return self.read("runs", "").where(
             f"dt BETWEEN {day_literal(start)} AND {day_literal(end)}"

@@ -69,9 +69,9 @@ def test_catch_up_resumes_from_the_first_unfinished_day(warehouse, monkeypatch):
     ran = []
     original = type(wh).run_days
 
-    def spy(self, start, end):
+    def spy(self, start, end, reports=True):
         ran.extend([str(start), str(end)])
-        return original(self, start, end)
+        return original(self, start, end, reports)
 
     monkeypatch.setattr(type(wh), "run_days", spy)
     manifest = wh.catch_up(DAY, "2025-04-01")
