@@ -28,7 +28,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--input", required=True, help="folder of the input Parquet tables")
         s.add_argument("--root", required=True, help="root folder of the stored warehouse")
         s.add_argument("--bootstrap-day", default="2025-03-30")
-        s.add_argument("--landed", help="folder that the land command fills; the feed is then not parsed")
+        s.add_argument("--landed", help="OUT/landed of the land command; the feed is then not parsed")
         if name == "run-day":
             s.add_argument("--date", required=True)
         if name == "catch-up":
