@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from dinehouse.common import as_date, shift
 from dinehouse.plans import dimensions as DM
 from dinehouse.plans import facts as FX
+from dinehouse.plans import payments as PY
 from dinehouse.plans import reach as RC
 from dinehouse.plans import reports as RP
 from dinehouse.plans import state as ST
+from dinehouse.plans import summaries as SM
 from dinehouse.plans.model import Model, at_day
 from dinehouse.plans.raw_layer import landed_inputs
 from dinehouse.plans.warehouse import Warehouse
@@ -206,6 +208,20 @@ combo_comment_stats = _report("combo_comment_stats")
 shop_comment_stats = _report("shop_comment_stats")
 
 
+def refund_request_stats(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """Per shop and day: orders whose refund was requested and the amount asked back."""
+    m = model(spark, folder, day, bootstrap_day)
+    return SM.refund_request_stats(m.refund_requests, m.snaps, m.b, m.d)
+
+
+def payment_reconciliation(spark, folder, cut_ts=LAST_DAY_END_TS) -> DataFrame:
+    """Amounts due on orders against amounts paid, both as they stood at ``cut_ts``."""
+    log = landed_inputs(spark, folder).log
+    return PY.payment_reconciliation(
+        ST.state_as_of(log, "order_info", cut_ts), ST.state_as_of(log, "payment", cut_ts)
+    )
+
+
 # ---------------------------------------------------------- change records
 
 

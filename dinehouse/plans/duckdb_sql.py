@@ -698,6 +698,52 @@ SELECT id, create_time, update_time, actual_amount, comment, original_amount, ra
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC, xid DESC) AS rn FROM orders_all)
 WHERE rn = 1 AND typ <> 'delete'"""
 
+REFUND_REQUEST_STATS_SQL = f"""WITH {LANDED}, {LABELS},
+refund_fact AS (
+  {_status_init('refund', _REFUND_GATE, '5')}
+  UNION ALL
+  {_status_daily('refund', '5', 1, f"h.dt BETWEEN {B} + 1 AND {D}")}
+)
+SELECT a.dt, a.shop_id, l.shop_name, l.shop_type, l.city_id, l.city_name, l.province_id,
+       l.province_name, a.refund_request_count, a.refund_request_amount
+FROM (
+  SELECT dt, shop_id, count(DISTINCT order_info_id) AS refund_request_count,
+         CAST(sum(split_actual_amount) AS DECIMAL(16,2)) AS refund_request_amount
+  FROM refund_fact WHERE dt <= {D} GROUP BY dt, shop_id
+) a LEFT JOIN shop_lab l ON {_lab('l', 'shop_id')}"""
+
+PAYMENT_RECONCILIATION_SQL = f"""WITH {LANDED},
+alive AS (
+  SELECT tbl, {_s('id')} AS id, CAST({_s('create_time')} AS DATE) AS dt, {_s('shop_id')} AS shop_id,
+         {_s('status')} AS status, {_s('order_info_id')} AS order_info_id,
+         coalesce({_money('actual_amount')}, {_money('amount')}, 0) AS amount
+  FROM (
+    SELECT * FROM ev
+    WHERE tbl IN ('order_info', 'payment') AND ts <= 1744559999 AND {_s('id')} IS NOT NULL
+      AND typ IN ('bootstrap-insert', 'insert', 'update', 'delete')
+    QUALIFY row_number() OVER (PARTITION BY tbl, {_s('id')} ORDER BY ts DESC, xid DESC) = 1
+  ) WHERE typ <> 'delete'
+),
+-- Each order and counting payment is an entry under its order, or alone without one.
+entries AS (
+  SELECT 'o' || id AS ref, dt, shop_id, amount AS due, 0 AS paid, false AS stray
+  FROM alive WHERE tbl = 'order_info' AND status IN ('2', '4', '5', '6')
+  UNION ALL
+  SELECT CASE WHEN o.id IS NULL THEN 'p' || p.id ELSE 'o' || o.id END,
+         CASE WHEN o.id IS NULL THEN p.dt ELSE o.dt END,
+         CASE WHEN o.id IS NULL THEN p.shop_id ELSE o.shop_id END, 0, p.amount, o.id IS NULL
+  FROM alive p LEFT JOIN alive o ON o.tbl = 'order_info' AND o.id = p.order_info_id
+  WHERE p.tbl = 'payment' AND p.status IN ('2', '3')
+)
+SELECT dt, shop_id, CAST(sum(due) AS DECIMAL(16,2)) AS order_amount,
+       CAST(sum(paid) AS DECIMAL(16,2)) AS payment_amount,
+       CAST(sum(paid) - sum(due) AS DECIMAL(16,2)) AS difference,
+       CAST(count(*) FILTER (WHERE stray OR due <> paid) AS BIGINT) AS mismatch_count
+FROM (
+  SELECT ref, dt, shop_id, sum(due) AS due, sum(paid) AS paid, bool_or(stray) AS stray
+  FROM entries GROUP BY ref, dt, shop_id
+) GROUP BY dt, shop_id"""
+
 CHANGE_FEED_REJECTS_SQL = f"""
 SELECT topic_partition, topic_offset, received_at, body, reason FROM (
   SELECT DISTINCT topic_partition, topic_offset, received_at, body,

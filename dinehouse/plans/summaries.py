@@ -149,6 +149,29 @@ def shop_refund_pay_suc_1d(refunded: DataFrame, snaps: Snapshots, bootstrap_day,
     return out.select("dt", *S.SHOP, *S.GEO, "refund_pay_suc_amount")
 
 
+def refund_request_stats(requests: DataFrame, snaps: Snapshots, bootstrap_day, day) -> DataFrame:
+    """Per shop and day: orders whose refund was requested and the amount asked back.
+
+    A request counts whether or not the refund is paid later.
+    """
+    measures = ["refund_request_count", "refund_request_amount"]
+    out = _daily(
+        requests,
+        dims.shop_labels(snaps, bootstrap_day, day),
+        "shop_id",
+        "",
+        [
+            "count(DISTINCT order_info_id) AS refund_request_count",
+            f"CAST(sum(split_actual_amount) AS {MONEY}) AS refund_request_amount",
+        ],
+        [*S.SHOP, *S.GEO],
+        measures,
+        bootstrap_day,
+        day,
+    )
+    return out.select("dt", *S.SHOP, *S.GEO, *measures)
+
+
 def promotion_order_1d(orders: DataFrame, snaps: Snapshots, bootstrap_day, day) -> DataFrame:
     """Per promotion and day: discount granted, orders and customers using it."""
     out = _daily(

@@ -48,6 +48,7 @@ from dinehouse.sinks.tables import (
 from dinehouse.sources.feed import ChangeLog
 from dinehouse.sources.inputs import Inputs
 from dinehouse.sources.snapshots import Snapshots
+from dinehouse.streaming.landing import as_received
 
 OPEN = "9999-12-31"
 #: Days that a catch-up runs together: their plans stay small, and a stop loses no more.
@@ -161,7 +162,7 @@ class Warehouse:
             landed = read_if_present(self.spark, folder, "value string", fmt="text")
             if landed is None:
                 continue
-            bodies = landed.selectExpr("value AS body")
+            bodies = landed.selectExpr(f"{as_received()} AS body")
             parsed = ChangeLog.from_bodies(bodies).parsed.where(f"dt = {day_literal(day)}")
             rows, obs = counted(parsed.drop("source_table", "dt"))
             rows.write.mode("overwrite").parquet(

@@ -13,6 +13,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from dinehouse.session import stored
+
 # Serving keys of each report: the report's grain.
 REPORT_KEYS = {
     "shop_trade_stats": ("dt", "recent_days", "shop_id"),
@@ -44,10 +46,15 @@ REPORT_KEYS = {
 
 
 def replace_statements(table: str, staging: str, keys: Sequence[str]) -> list[str]:
-    """The keyed delete-and-insert that moves staged rows into ``table``."""
-    key_list = ", ".join(keys)
+    """The keyed delete-and-insert that moves staged rows into ``table``.
+
+    Null keys are equal here, so groups without a key are replaced too.
+    """
+    same = " AND ".join(
+        f"(s.{k} = {table}.{k} OR (s.{k} IS NULL AND {table}.{k} IS NULL))" for k in keys
+    )
     return [
-        f"DELETE FROM {table} WHERE ({key_list}) IN (SELECT {key_list} FROM {staging})",
+        f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same})",
         f"INSERT INTO {table} SELECT * FROM {staging}",
     ]
 
@@ -61,7 +68,9 @@ def export_report(
     properties: dict | None = None,
 ) -> int:
     """Replace-by-key write of one report; returns the rows exported (0: skipped)."""
-    if df.isEmpty():
+    df = stored(df, "export")
+    rows = df.count()
+    if not rows:
         return 0
     keys = keys or REPORT_KEYS[table]
     staging = f"{table}_staging"
@@ -74,4 +83,4 @@ def export_report(
         .save()
     )
     execute(replace_statements(table, staging, keys))
-    return df.count()
+    return rows

@@ -5,7 +5,7 @@ body)``.  A record may be delivered twice with the same partition and offset
 (a replay); such copies are landed once.  A body re-sent under a new offset
 is a separate record and is kept.
 
-A body is *routable* when it is a JSON object whose ``table`` is one of the
+A body is *routable* when it is one complete JSON object whose ``table`` is one of the
 five changing tables and whose ``ts`` is an integer.  Routable records are
 landed under ``(source_table, dt)`` where ``dt`` is the UTC+8 day of ``ts``;
 the rest go to quarantine with a reason.
@@ -23,6 +23,7 @@ from dinehouse.functions import day_literal, event_day
 RECORD_KEY = ["topic_partition", "topic_offset"]
 
 _TABLES_SQL = ", ".join(f"'{t}'" for t in S.CHANGE_TABLES)
+_MONEY_SQL = ", ".join(f"'{n}'" for n, t in S.ANY_ROW_FIELDS if t == S.MONEY_SQL)
 
 
 def by_record(feed: DataFrame) -> DataFrame:
@@ -38,8 +39,10 @@ def parse(feed: DataFrame) -> DataFrame:
     """Parse every record body once against the declared envelope.
 
     Returns the record key and arrival time plus ``source_table, type, ts,
-    xid, data, old, dt`` and a ``routable`` flag.  Decimals are read from
-    their JSON text, so money is exact.
+    xid, data, old, dt``, the ``reason`` why a record can't be landed and a
+    ``routable`` flag.  The reason comes from the whole body, so it is the same
+    whichever columns are read.  Decimals are read from their JSON text, so
+    money is exact; in ``old`` it is written with its two decimals.
     """
     parsed = feed.selectExpr(
         "topic_partition",
@@ -47,6 +50,7 @@ def parse(feed: DataFrame) -> DataFrame:
         "received_at",
         "body",
         f"from_json(body, '{S.ENVELOPE_DDL}') AS e",
+        f"{reject_reason('body')} AS reason",
     )
     return parsed.selectExpr(
         "topic_partition",
@@ -58,9 +62,11 @@ def parse(feed: DataFrame) -> DataFrame:
         "e.ts AS ts",
         "e.xid AS xid",
         "e.data AS data",
-        "e.old AS old",
+        f"transform_values(e.old, (k, v) -> CASE WHEN k IN ({_MONEY_SQL}) "
+        f"THEN coalesce(CAST(try_cast(v AS {S.MONEY_SQL}) AS STRING), v) ELSE v END) AS old",
         f"{event_day('e.ts')} AS dt",
-        f"coalesce(e.table IN ({_TABLES_SQL}) AND e.ts IS NOT NULL, false) AS routable",
+        "reason",
+        "reason IS NULL AS routable",
     )
 
 
@@ -69,32 +75,31 @@ def reject_reason(body: str = "body") -> str:
 
     ``not_json`` (not a complete JSON object), then ``no_table`` (missing or
     not a changing table), then ``no_ts`` (missing or not an integer).
+
+    The parser stops after the first value, so the body is read as one item of
+    an array that its own hash ends: text after the object breaks the array.
     """
-    v = f"try_parse_json({body})"
-    return (
+    whole = f"try_parse_json(concat('[', {body}, ',', xxhash64({body}), ']'))"
+    reason = (
         "CASE "
-        f"WHEN NOT coalesce(startswith(schema_of_variant({v}), 'OBJECT'), false) THEN 'not_json' "
-        f"WHEN NOT coalesce(try_variant_get({v}, '$.table', 'string') IN ({_TABLES_SQL}), false) "
+        f"WHEN NOT coalesce(try_variant_get(v, '$[1]', 'bigint') = xxhash64({body}) "
+        "AND startswith(schema_of_variant(variant_get(v, '$[0]', 'variant')), 'OBJECT'), false) "
+        "THEN 'not_json' "
+        f"WHEN NOT coalesce(try_variant_get(v, '$[0].table', 'string') IN ({_TABLES_SQL}), false) "
         "THEN 'no_table' "
-        f"WHEN NOT coalesce(schema_of_variant(variant_get({v}, '$.ts', 'variant')) = 'BIGINT', "
+        "WHEN NOT coalesce(schema_of_variant(variant_get(v, '$[0].ts', 'variant')) = 'BIGINT', "
         "false) THEN 'no_ts' "
         "END"
     )
+    # The lambda names the parsed body, which is then parsed only once.
+    return f"transform(array({whole}), v -> {reason})[0]"
 
 
 def rejects(feed: DataFrame) -> DataFrame:
-    """Quarantine: one row per distinct record whose body cannot be landed.
-
-    Only the few unroutable bodies pay for the second, classifying parse.
-    """
-    candidates = parse(by_record(feed)).where("NOT routable")
-    return candidates.selectExpr(
-        "topic_partition",
-        "topic_offset",
-        "received_at",
-        "body",
-        f"{reject_reason('body')} AS reason",
-    ).where("reason IS NOT NULL")
+    """Quarantine: one row per distinct record whose body cannot be landed."""
+    return parse(by_record(feed)).where("NOT routable").select(
+        *RECORD_KEY, "received_at", "body", "reason"
+    )
 
 
 def _in(values: Iterable[str]) -> str:
@@ -116,7 +121,7 @@ class ChangeLog:
     @classmethod
     def from_feed(cls, feed: DataFrame) -> "ChangeLog":
         landed = parse(by_record(feed)).where("routable")
-        return cls(landed.drop("body", "routable", "received_at"))
+        return cls(landed.drop("body", "reason", "routable", "received_at"))
 
     @classmethod
     def from_bodies(cls, bodies: DataFrame) -> "ChangeLog":
@@ -133,7 +138,7 @@ class ChangeLog:
                 "body",
             )
         )
-        return cls(landed.where("routable").drop("body", "routable", "received_at"))
+        return cls(landed.where("routable").drop("body", "reason", "routable", "received_at"))
 
     @classmethod
     def from_parsed(cls, parsed: DataFrame) -> "ChangeLog":

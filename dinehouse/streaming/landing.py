@@ -8,6 +8,9 @@ a keyed de-duplication whose state lives in the checkpoint, and the file sink
 commits each micro-batch atomically in its log, so stops and restarts neither
 lose nor repeat records.  Unroutable records go to a quarantine table with
 their reason.
+
+A text file holds one record a line.  Line breaks between a body's fields are
+stored as control characters that no JSON text may hold, and read back.
 """
 
 from __future__ import annotations
@@ -17,7 +20,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dinehouse.sources.feed import RECORD_KEY, parse, reject_reason
+from dinehouse.sources.feed import RECORD_KEY, parse
+
+
+def one_line(body: str = "body") -> str:
+    """SQL for a body without line breaks, as stored."""
+    return f"translate({body}, '\\n\\r', '\\u001E\\u001F')"
+
+
+def as_received(line: str = "value") -> str:
+    """SQL for the body that a stored line holds."""
+    return f"translate({line}, '\\u001E\\u001F', '\\n\\r')"
 
 
 def landable(stream: DataFrame, replay_horizon: str | None = None) -> DataFrame:
@@ -40,10 +53,8 @@ def landable(stream: DataFrame, replay_horizon: str | None = None) -> DataFrame:
 
 def quarantined(stream: DataFrame) -> DataFrame:
     """Unroutable records with the reason, replays removed."""
-    bad = parse(stream).where("NOT routable").selectExpr(
-        "topic_partition", "topic_offset", "received_at", "body", f"{reject_reason('body')} AS reason"
-    )
-    return bad.where("reason IS NOT NULL").dropDuplicates(RECORD_KEY)
+    bad = parse(stream).where("NOT routable")
+    return bad.select(*RECORD_KEY, "received_at", "body", "reason").dropDuplicates(RECORD_KEY)
 
 
 def start_landing(
@@ -63,6 +74,7 @@ def start_landing(
     trigger = trigger or {"processingTime": "10 seconds"}
     land = (
         landable(stream, replay_horizon)
+        .selectExpr("source_table", "dt", f"{one_line()} AS body")
         .writeStream.format("text")
         .partitionBy("source_table", "dt")
         .option("compression", "gzip")
@@ -83,7 +95,7 @@ def start_landing(
 def read_landed(spark: SparkSession, out: str) -> DataFrame:
     """The landed records as ``source_table, dt, body`` (committed files only)."""
     df = spark.read.text(out)
-    return df.selectExpr("source_table", "CAST(dt AS DATE) AS dt", "value AS body")
+    return df.selectExpr("source_table", "CAST(dt AS DATE) AS dt", f"{as_received()} AS body")
 
 
 def read_quarantine(spark: SparkSession, rejects_out: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import duckdb
+
 from dinehouse import jobs
 from dinehouse.plans.reports import REPORTS
 from dinehouse.sinks.jdbc import REPORT_KEYS, replace_statements
@@ -11,8 +13,10 @@ def test_every_report_has_serving_keys_among_its_columns(spark, small_folder):
         assert keys[0] == "dt"
 
 
-def test_replace_statements_delete_then_insert_by_key():
-    stmts = replace_statements("shop_trade_stats", "shop_trade_stats_staging",
-                               ("dt", "recent_days", "shop_id"))
-    assert stmts[0].startswith("DELETE FROM shop_trade_stats WHERE (dt, recent_days, shop_id) IN")
-    assert stmts[1] == "INSERT INTO shop_trade_stats SELECT * FROM shop_trade_stats_staging"
+def test_replaced_rows_include_those_with_null_keys():
+    con = duckdb.connect()
+    con.sql("CREATE TABLE report AS FROM (VALUES (1, 'a', 1), (1, NULL, 2), (1, 'b', 3), (2, NULL, 4)) t(dt, city, n)")
+    con.sql("CREATE TABLE staged AS FROM (VALUES (1, 'a', 10), (1, NULL, 20)) t(dt, city, n)")
+    for statement in replace_statements("report", "staged", ("dt", "city")):
+        con.execute(statement)
+    assert con.sql("SELECT n FROM report ORDER BY n").fetchall() == [(3,), (4,), (10,), (20,)]

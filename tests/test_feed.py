@@ -61,3 +61,38 @@ def test_records_are_typed_and_exact(spark):
     assert {r.order_info_id for r in rows} == {"9"}
     raw = log.raw_table("customer", "2024-02-01", "2024-02-09").collect()
     assert raw[0].old == {"username": "y"} and raw[0].data.phone_number is None
+
+
+def test_only_whole_json_objects_are_landed_whatever_is_read(spark):
+    # bodies cut off or altered for the test
+    f = Feed()
+    whole = f.add("order_detail", "insert", "2024-02-08 10:00:00",
+                  line(1, 9, "12.50", "2024-02-08 10:00:00"))[4]
+    for end in range(len(whole)):
+        f.add(None, None, None, None, raw=whole[:end])
+    for body in (whole + " x", whole + whole, whole + "] [", whole + ",1] }", whole.replace('"', "'")):
+        f.add(None, None, None, None, raw=body)
+    f.rows.append((1, 1, dt.datetime(2024, 2, 8), "{}", None))
+    f.add(None, None, None, None, raw=whole.replace(", ", ",\n", 1))
+    feed = f.frame(spark)
+    log = ChangeLog.from_feed(feed)
+    assert log.parsed.count() == len(log.parsed.collect()) == 2
+    assert log.records("order_detail", fields=["id"]).select("id").count() == 2
+    assert rejects(feed).where("reason = 'not_json'").count() == len(f.rows) - 2
+
+
+def test_previous_values_keep_the_text_of_money(spark):
+    f = Feed()
+    f.add("order_detail", "update", "2024-02-08 10:00:00", line(1, 9, "13.00", "2024-02-08 10:00:00"),
+          old={"amount": 12.5, "sku_num": 2, "shop_id": None})
+    old = f.log(spark).raw_table("order_detail", "2024-02-01", "2024-02-09").head().old
+    assert old == {"amount": "12.50", "sku_num": "2", "shop_id": None}
+
+
+def test_stored_lines_give_back_bodies_with_line_breaks(spark):
+    from dinehouse.streaming.landing import as_received, one_line
+
+    body = '{"table":"payment",\r\n"ts":1}'
+    got = spark.createDataFrame([(body,)], "body string").selectExpr(f"{one_line()} AS value")
+    assert "\n" not in got.head().value and "\r" not in got.head().value
+    assert got.selectExpr(as_received()).head()[0] == body
