@@ -108,15 +108,19 @@ def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lang
     return LanguageModel(languages, scores.astype(np.float32), allowed)
 
 
-def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
-    """One row of scores a word; all 0 where no language uses its script."""
+def word_scores(words: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """One row of scores a word, and whether some language uses its script.
+
+    The best language has score 0; so have all where none uses the script.
+    """
     groups, scripts, starts = letter_groups(words)
     letters = (model.scores[groups[0]] + model.scores[groups[1]] + model.scores[groups[2]]) / 3
     scores = np.add.reduceat(letters, starts)
     allowed = np.logical_and.reduceat(model.scripts[scripts], starts)
     scores = np.where(allowed, scores, scores.min(1, keepdims=True) - 50)
-    scores[~allowed.any(1)] = 0
-    return scores - scores.max(1, keepdims=True)
+    known = allowed.any(1)
+    scores[~known] = 0
+    return scores - scores.max(1, keepdims=True), known
 
 
 def best_path(scores: np.ndarray, which: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -195,9 +199,12 @@ def label_texts(texts: pa.Array, lettered: pa.Array, model: LanguageModel) -> tu
     flat = words.flatten().dictionary_encode()
     which, distinct = flat.indices.to_numpy(), flat.dictionary.to_pylist()
     # White space at the ends of a text leaves empty words, which score nothing.
-    scores = word_scores([w.lower() or " " for w in distinct], model) if distinct else np.zeros((0, 1))
+    if distinct:
+        scores, known = word_scores([w.lower() or " " for w in distinct], model)
+    else:
+        scores, known = np.zeros((0, 1)), np.zeros(0, bool)
     letters = np.array([len(w) for w in distinct])
-    known = np.array([bool(w) for w in distinct]) & scores.any(1)
+    known &= np.array([bool(w) for w in distinct], bool)
     scores[~known] = 0
     lengths = np.diff(words.offsets.to_numpy())
     path = best_path(scores, which, lengths)

@@ -10,6 +10,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import known_language
 from dinehouse.llm.chat import conversation_digests
 from dinehouse.llm.languages import label_languages, learn_languages
 from dinehouse.llm.licenses import license_notices
@@ -158,6 +159,12 @@ def test_languages_of_mixed_text(spark, none):
     assert label_languages(none, learn_languages(none)).count() == 0
 
 
+def test_corpus_in_one_language_stays(spark):
+    rows = [(i, prose(i, 30), "aa") for i in range(20)] + [(20, "привет мир", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in known_language(spark, table, "").collect()) == list(range(20))
+
+
 def test_token_counts_are_remembered(docs, none, scratch):
     encoder = load_encoder(BYTE_FILE)
     cache = f"{scratch}/counts"
