@@ -30,8 +30,8 @@ SCRIPTS = [
 GROUPS = 1 << 16
 SWITCH = 12.0
 CHUNK = 2_000
-#: About so many labelled documents are learned from, evenly over all of them.
-SAMPLE_ROWS = 4_000
+#: About so many documents of each language are learned from, evenly over all of them.
+SAMPLE_ROWS = 2_000
 
 
 @dataclass
@@ -71,13 +71,21 @@ def script_of(codes: np.ndarray) -> np.ndarray:
 
 
 def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Learns from ``text`` and ``lang``; rows that lack either are ignored.
+    """Learns from ``text`` and ``lang``; rows that lack either, or letters, are ignored.
 
+    About `sample_rows` rows of each language are read, all if it has fewer and
+    always at least one, so rare languages are learned from a table of any size.
     What comes to the driver is one number for each language and letter group.
     """
-    known = labelled.where("lang is not null").select("lang", "text")
-    part = min(1.0, sample_rows / max(1, known.select("lang").count()))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < part * 1_000_003)
+    hashed = [f.name for f in labelled.schema.fields if "map<" not in f.dataType.simpleString()]
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.shiftrightunsigned(F.xxhash64(*hashed), 1).alias("draw")
+    )
+    limits = known.groupBy("lang").agg(
+        F.greatest(F.min("draw"), (F.lit(2.0**63) * F.least(F.lit(1.0), sample_rows / F.count("*"))).cast("long"))
+        .alias("limit")
+    )
+    sample = known.join(F.broadcast(limits), "lang").where("draw <= limit").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -165,6 +165,15 @@ def test_corpus_in_one_language_stays(spark):
     assert sorted(r.doc_id for r in known_language(spark, table, "").collect()) == list(range(20))
 
 
+def test_every_labelled_language_is_learned(spark):
+    rows = [(i, prose(i, 5), "aa") for i in range(3000)] + [(3000, "привет мир", "ru"), (3001, "12 34", "xx")]
+    # The hash of a null text alone is so small that any sample by it has the row.
+    rows += [(i, None, "aa") for i in range(3002, 3012)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert learn_languages(table.select("text", "lang"), 10).languages == ["aa", "ru"]
+    assert learn_languages(table).languages == ["aa", "ru"]
+
+
 def test_token_counts_are_remembered(docs, none, scratch):
     encoder = load_encoder(BYTE_FILE)
     cache = f"{scratch}/counts"
