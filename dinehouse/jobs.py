@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dinehouse import schemas as S
 from dinehouse.common import as_date, shift
 from dinehouse.plans import dimensions as DM
 from dinehouse.plans import facts as FX
@@ -33,8 +34,8 @@ from dinehouse.streaming.source import file_change_stream
 
 BOOTSTRAP_DAY = "2025-03-30"
 LAST_DAY = "2025-04-13"
-# Capture started at 2025-03-30 21:00 local time (UTC+8).
-CAPTURE_START_TS = 1743339600
+# The last second of 2025-03-30 local time (UTC+8).
+BOOTSTRAP_DAY_END_TS = 1743350399
 # The last second of 2025-04-13 local time.
 LAST_DAY_END_TS = 1744559999
 
@@ -250,9 +251,17 @@ def order_state_as_of(spark, folder, cut_ts=LAST_DAY_END_TS) -> DataFrame:
     return ST.state_as_of(landed_inputs(spark, folder).log, "order_info", cut_ts)
 
 
-def bootstrap_change_events(spark, folder, cut_ts=CAPTURE_START_TS) -> DataFrame:
-    """A bootstrap-insert event for every row alive at ``cut_ts`` in the five tables."""
-    return ST.bootstrap_events(landed_inputs(spark, folder).log, cut_ts)
+def bootstrap_change_events(spark, folder, cut_ts=BOOTSTRAP_DAY_END_TS, out=None) -> DataFrame:
+    """Write the bootstrap stream as of ``cut_ts`` and return its bootstrap-insert events.
+
+    The files under ``out``, in order of their names, hold for each of the five
+    tables a start marker, an event for every row alive, and a complete marker.
+    """
+    out = out or fresh_dir(spark, "bootstrap-stream")
+    stream = ST.bootstrap_stream(landed_inputs(spark, folder).log, cut_ts)
+    stream.write.parquet(out)
+    written = spark.read.schema(stream.schema).parquet(out)
+    return written.where(f"type = '{S.BOOTSTRAP_INSERT}'")
 
 
 def shop_reach_approx(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:

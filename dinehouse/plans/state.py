@@ -110,7 +110,7 @@ def bootstrap_stream(log: ChangeLog, cut_ts: int) -> DataFrame:
           SELECT *, CASE type WHEN '{S.BOOTSTRAP_START}' THEN 0
                               WHEN '{S.BOOTSTRAP_COMPLETE}' THEN 2 ELSE 1 END AS _pos
           FROM (SELECT * FROM {{events}} UNION ALL SELECT * FROM {{markers}})
-        ) ORDER BY source_table, _pos
+        ) ORDER BY source_table, _pos, id
         """,
         events=events,
         markers=markers,

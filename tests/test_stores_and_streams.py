@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 
+from dinehouse import jobs, schemas as S
 from dinehouse.sinks import report_store as RS
 from dinehouse.sinks.text_export import read_report_text, text_schema, write_report_text
 from dinehouse.streaming import landing, live
@@ -142,3 +143,16 @@ def test_hourly_sales_are_the_same_in_one_batch_or_many(spark, small_folder, scr
     assert rows_of(live.read_hourly_sales(spark, root).collect()) == rows_of(
         live.read_hourly_sales(spark, whole).collect()
     )
+
+
+def test_bootstrap_stream_frames_each_tables_rows(spark, small_folder, scratch):
+    out = os.path.join(scratch, "stream")
+    events = jobs.bootstrap_change_events(spark, small_folder, out=out)
+    assert {r.source_table for r in events.select("source_table").distinct().collect()} == set(S.CHANGE_TABLES)
+    assert {r.type for r in events.select("type").distinct().collect()} == {S.BOOTSTRAP_INSERT}
+    parts = sorted(f for f in os.listdir(out) if f.endswith(".parquet"))
+    rows = [r for f in parts for r in spark.read.parquet(os.path.join(out, f)).collect()]
+    assert len(rows) == events.count() + 2 * len(S.CHANGE_TABLES)
+    for table in S.CHANGE_TABLES:
+        types = [r.type for r in rows if r.source_table == table]
+        assert types == [S.BOOTSTRAP_START, *[S.BOOTSTRAP_INSERT] * (len(types) - 2), S.BOOTSTRAP_COMPLETE]
