@@ -16,6 +16,8 @@ from dinehouse.session import stored
 
 #: A document whose main language has less of its letters is a mixture, not a text.
 LEAST_SHARE = 0.5
+#: The column that carries the training order from mixing to packing.
+TIME = "training_time"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,12 +44,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated to their source's share, in training order."""
-    return training_order(docs)
+    return training_order(docs, position=TIME)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of all documents, placed in sequences of 2048."""
-    return packed_documents(docs, tokenizer("word_bpe_49k.json"), 2048)
+    """Token ids of all documents in sequences of 2048, numbered in training order."""
+    return packed_documents(docs, tokenizer("word_bpe_49k.json"), 2048, order=TIME)
 
 
 STAGES = [

@@ -5,16 +5,20 @@ evenly to groups of a bounded size; each group is packed on its own, first by
 best fit, then by a local search that moves and swaps pieces between underfull
 sequences as long as the sum of squared fills rises, which drains the emptiest
 sequences until they vanish.  A group wastes at most about one sequence.
+
+Where the documents have an order, a group is a stretch of it, and sequences are
+numbered along it: packing moves a piece only within its stretch.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,18 +29,21 @@ from dinehouse.session import stored
 
 #: Rows of one outgoing batch, which bounds the memory of a Python worker.
 BATCH = 2_000
+#: An order is kept in at least so many stretches, if each has enough pieces to fill sequences well.
+STRETCHES, STRETCH_ROWS = 50, 200
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
+    docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, order: str | None = None
 ) -> DataFrame:
     """Every document's token ids, cut into pieces of at most `capacity`.
 
     A document is its text's ids followed by `end_id`, so a null or empty text
     is that one id.  Returns ``doc_id, piece, start, length, ids``: `ids` holds
     unsigned 32-bit little-endian numbers.  Repeated rows give repeated pieces;
-    other columns of `docs` are ignored.
+    other columns of `docs` are ignored, but for the one that `order` names.
     """
+    extra = [order] if order else []
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer)
@@ -53,11 +60,12 @@ def token_pieces(
                         start.append(first // 4)
                         length.append(len(own) // 4)
                         ids.append(own)
+                rows = pa.array(row, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
+                    [part["doc_id"].take(rows), pa.array(piece, pa.int32()),
                      pa.array(start, pa.int64()), pa.array(length, pa.int64()),
-                     pa.array(ids, pa.binary())],
-                    ["doc_id", "piece", "start", "length", "ids"],
+                     pa.array(ids, pa.binary()), *[part[c].take(rows) for c in extra]],
+                    ["doc_id", "piece", "start", "length", "ids", *extra],
                 )
 
     schema = T.StructType([
@@ -66,19 +74,27 @@ def token_pieces(
         T.StructField("start", T.LongType()),
         T.StructField("length", T.LongType()),
         T.StructField("ids", T.BinaryType()),
+        *[docs.schema[c] for c in extra],
     ])
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    return docs.select("doc_id", "text", *extra).mapInArrow(cut, schema)
 
 
-def pack(pieces: DataFrame, capacity: int, group_rows: int = 5_000) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int, group_rows: int = 5_000, order: Sequence[str] = ()
+) -> DataFrame:
     """Places each piece in a sequence: adds ``sequence_id`` and ``offset``.
 
     `pieces` needs a column ``length`` of 1 to `capacity`; all its columns stay
     (one named ``sequence_id`` or ``offset`` is replaced).  Rows of one sequence
-    stand together, in order.  An empty table stays empty.
+    stand together, in order.  An empty table stays empty.  With columns to
+    `order` by, ``sequence_id`` follows them from stretch to stretch, and within
+    one by the mean place of a sequence's pieces.
     """
     kept = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    groups = max(1, -(-kept.count() // group_rows))
+    count = kept.count()
+    groups = max(1, -(-count // group_rows))
+    if order:
+        groups = max(groups, min(STRETCHES, count // STRETCH_ROWS))
     schema = T.StructType([
         *kept.schema.fields,
         T.StructField("sequence_id", T.LongType()),
@@ -92,26 +108,43 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = 5_000) -> DataFrame
         table = pa.Table.from_batches(group)
         lengths = table["length"].to_numpy()
         sequence = pack_lengths(lengths, capacity)
-        order = np.argsort(sequence, kind="stable")
-        filled = np.cumsum(lengths[order]) - lengths[order]
-        ranked = sequence[order]
+        if order:
+            sequence = numbered_along(sequence, pc.sort_indices(table, [(c, "ascending") for c in order]).to_numpy())
+        by_sequence = np.argsort(sequence, kind="stable")
+        filled = np.cumsum(lengths[by_sequence]) - lengths[by_sequence]
+        ranked = sequence[by_sequence]
         first = np.searchsorted(ranked, ranked)  # each row's first one of its sequence
         number = (TaskContext.get().partitionId() << 32) + ranked
-        for at in range(0, len(order), BATCH):
+        for at in range(0, len(by_sequence), BATCH):
             part = slice(at, at + BATCH)
-            rows = table.take(pa.array(order[part])).append_column(
+            rows = table.take(pa.array(by_sequence[part])).append_column(
                 "sequence_id", pa.array(number[part], pa.int64())
             ).append_column("offset", pa.array(filled[part] - filled[first[part]], pa.int64()))
             yield from rows.combine_chunks().to_batches()
 
-    return kept.repartition(groups).mapInArrow(place, schema)
+    dealt = kept.repartitionByRange(groups, *order) if order else kept.repartition(groups)
+    return dealt.mapInArrow(place, schema)
 
 
 def packed_documents(
-    docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0
+    docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, order: str | None = None
 ) -> DataFrame:
-    """All documents as placed pieces with their token ids, ready to train on."""
-    return pack(token_pieces(docs, tokenizer, capacity, end_id), capacity)
+    """All documents as placed pieces with their token ids, ready to train on.
+
+    `order` names a column whose order the sequences follow; it is returned too.
+    """
+    pieces = token_pieces(docs, tokenizer, capacity, end_id, order)
+    return pack(pieces, capacity, order=[order, "doc_id", "piece"] if order else [])
+
+
+def numbered_along(sequence: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """New numbers for the sequences, by the mean place of their pieces in `rows`."""
+    place = np.empty(len(rows), np.int64)
+    place[rows] = np.arange(len(rows))
+    mean = np.bincount(sequence, place) / np.bincount(sequence)
+    number = np.empty(len(mean), np.int64)
+    number[np.argsort(mean, kind="stable")] = np.arange(len(mean))
+    return number[sequence]
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> np.ndarray:

@@ -10,7 +10,7 @@ import random
 import numpy as np
 import pytest
 
-from corpus_pipeline import known_language
+from corpus_pipeline import known_language, mixed_by_source, packed
 from dinehouse.llm.chat import conversation_digests
 from dinehouse.llm.languages import label_languages, learn_languages
 from dinehouse.llm.licenses import license_notices
@@ -22,6 +22,7 @@ from dinehouse.llm.quality import clean_lines
 from dinehouse.llm.token_counts import token_counts
 from dinehouse.llm.tokens import load_encoder
 from dinehouse.llm.top_k import exact_top_k
+from dinehouse.session import stored
 
 COLUMNS = "doc_id long, text string, lang string, source string, row string, position string, n int"
 WORD_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -88,6 +89,18 @@ def test_packing_is_whole_and_gapless(docs, none):
     assert packed_documents(none, WORD_FILE, 128).count() == 0
 
 
+def test_packed_sequences_follow_the_training_order(spark):
+    table = spark.createDataFrame([(i, prose(i, 20), f"s{i % 3}") for i in range(1500)], "doc_id long, text string, source string")
+    source = {i: i % 3 for i in range(1500)}
+    rows = packed(spark, stored(mixed_by_source(spark, table, ""), "mixed"), "").collect()
+    rows.sort(key=lambda r: (r.sequence_id, r.offset))
+    third = len(rows) // 3
+    early, late = ([source[r.doc_id] for r in part] for part in (rows[:third], rows[-third:]))
+    assert early.count(0) > 1.5 * late.count(0) and late.count(2) > 1.5 * early.count(2)
+    times = [r.training_time for r in rows]
+    assert max(abs(t - n / len(rows)) for n, t in enumerate(times)) < 0.3
+
+
 def test_local_search_beats_best_fit_where_it_fails():
     lengths = np.random.default_rng(2).integers(600, 800, 600)
     bins = pack_lengths(lengths, 2048)
