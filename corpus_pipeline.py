@@ -16,6 +16,8 @@ from dinehouse.session import stored
 
 #: A document whose main language has less of its letters is a mixture, not a text.
 LEAST_SHARE = 0.5
+#: Documents that share so many percent of their shingles are near duplicates.
+NEAR_PERCENT = 80
 #: The column that carries the training order from mixing to packing.
 TIME = "training_time"
 
@@ -39,7 +41,7 @@ def without_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return distinct_documents(docs)
+    return distinct_documents(docs, NEAR_PERCENT)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

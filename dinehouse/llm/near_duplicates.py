@@ -29,7 +29,8 @@ from dinehouse.session import stored
 
 WORDS = 5
 PERCENT = 85
-#: 12 bands of 3 coordinates miss a pair at the threshold once in 90,000 times.
+#: 12 bands of 3 coordinates miss a pair that shares 85% once in 90,000 times,
+#: and one that shares 80% once in 5,500 times.
 BANDS, ROWS = 12, 3
 RANGE_BITS = 20
 CHUNK = 200
@@ -129,10 +130,10 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
-    Two documents are linked when they share at least `PERCENT` of all their
+    Two documents are linked when they share at least `percent` of all their
     distinct shingles; a text of fewer than five words is one shingle, and one
     without words, or null, is linked with nothing.  Returns for every row of
     `docs` ``doc_id, text_key, n_shingles, component_id, kept, group``:
@@ -153,7 +154,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(members.join(shared, "bucket"), "members")
     likely = nodes.join(members.select("node").distinct(), "node", "left_semi")
     sets = stored(shingle_sets(docs, likely), "sets")
-    links = confirmed_links(members, sets)
+    links = confirmed_links(members, sets, percent)
     roots = components(links)
 
     whole = nodes.join(roots, "node", "left").select(
@@ -167,14 +168,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
+def distinct_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One document of each group, the one with the smallest ``doc_id``.
 
     Rows that repeat a ``doc_id`` with the same text count as one document;
     texts without words are like no other and stay.
     """
     rows = stored(
-        near_duplicates(docs).where("group is not null").select("doc_id", "text_key", "group"), "groups"
+        near_duplicates(docs, percent).where("group is not null").select("doc_id", "text_key", "group"),
+        "groups",
     )
     first = rows.groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     others = rows.join(first, "group").where(~F.struct("doc_id", "text_key").eqNullSafe(F.col("first")))
@@ -209,7 +211,7 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return found.dropDuplicates(["node"])
 
 
-def confirmed_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` that join all nodes which similar sets connect."""
     single = (
         sets.select("node", F.explode("shingles").alias("s")).groupBy("s")
@@ -223,22 +225,22 @@ def confirmed_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     at = members.join(sizes, "node")
     # The smallest partner that could still be similar, from each bucket's distinct sizes.
     near = Window.partitionBy("bucket").orderBy(F.floor(1e6 * F.log("n"))).rangeBetween(
-        int(1e6 * np.log(PERCENT / 100)) - 2, 0
+        int(1e6 * np.log(percent / 100)) - 2, 0
     )
     least = at.groupBy("bucket", "n").agg(F.lit(1).alias("one")).select(
         "bucket", "n", F.min("n").over(near).alias("least")
     )
     at = at.join(least, ["bucket", "n"])
-    at = at.where(similar(F.col("common"), F.col("n"), F.greatest("least", "common")))
+    at = at.where(similar(F.col("common"), F.col("n"), F.greatest("least", "common"), percent))
     left = stored(at.select("bucket", "node", "n", "common", "least"), "left")
 
     typical = left.groupBy("bucket").agg(
         F.max_by(F.struct("node", "n", "common"), F.struct(F.col("common") / F.col("n"), "node")).alias("t")
     ).select("bucket", F.col("t.node").alias("b"), F.col("t.n").alias("nb"), F.col("t.common").alias("cb"))
     pairs = left.join(typical, "bucket").where(
-        (F.col("node") != F.col("b")) & similar(F.least("common", "cb"), F.col("n"), F.col("nb"))
+        (F.col("node") != F.col("b")) & similar(F.least("common", "cb"), F.col("n"), F.col("nb"), percent)
     )
-    links = confirmed(pairs.select(F.col("node").alias("a"), "b"), sets)
+    links = confirmed(pairs.select(F.col("node").alias("a"), "b"), sets, percent)
 
     roots = components(links)
     rooted = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -252,10 +254,11 @@ def confirmed_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     open_nodes = apart.join(mixed, "bucket").groupBy("node").agg(
         F.min("least").alias("least"), F.max("apart").alias("apart"), F.min("root").alias("root")
     )
-    return links.unionByName(confirmed(rare_pairs(stored(open_nodes, "open"), sets), sets))
+    rare = rare_pairs(stored(open_nodes, "open"), sets, percent)
+    return links.unionByName(confirmed(rare, sets, percent))
 
 
-def rare_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+def rare_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Every pair ``a, b`` that could be similar though no link joins it yet.
 
     With the shingles in order of how few sets hold them, two similar sets
@@ -266,7 +269,7 @@ def rare_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
                                            F.explode("shingles").alias("s"))
     # Shingles that no other set has come first of all; they need no join, only their number.
     held = each.groupBy("s").agg(F.count("*").alias("holders")).where("holders > 1")
-    lacking = F.floor(F.col("n") - PERCENT * (F.col("n") + F.col("least")) / (100 + PERCENT) + 1e-6)
+    lacking = F.floor(F.col("n") - percent * (F.col("n") + F.col("least")) / (100 + percent) + 1e-6)
     node = Window.partitionBy("node")
     own = F.col("n") - F.count("*").over(node)
     first = stored(
@@ -277,11 +280,11 @@ def rare_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     )
     other = first.select("s", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"))
     return first.where("apart").join(other, "s").where(
-        (F.col("root") != F.col("rb")) & similar(F.least("n", "nb"), F.col("n"), F.col("nb"))
+        (F.col("root") != F.col("rb")) & similar(F.least("n", "nb"), F.col("n"), F.col("nb"), percent)
     ).select(F.col("node").alias("a"), "b")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose whole sets are similar, each once."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in ("a", "b"):
@@ -290,8 +293,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                         F.col("shingles").alias(f"s{side}")), side,
         )
     shared = F.size(F.array_intersect("sa", "sb"))
-    return stored(pairs.where(similar(shared, F.col("na"), F.col("nb"))).select("a", "b"), "links")
+    return stored(pairs.where(similar(shared, F.col("na"), F.col("nb"), percent)).select("a", "b"), "links")
 
 
-def similar(shared: Column, one: Column, other: Column) -> Column:
-    return 100 * shared >= PERCENT * (one + other - shared)
+def similar(shared: Column, one: Column, other: Column, percent: int) -> Column:
+    return 100 * shared >= percent * (one + other - shared)

@@ -58,7 +58,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, and which one of it stays."""
-    return near_duplicates(table(spark, folder, "documents")).select(
+    return near_duplicates(table(spark, folder, "documents"), percent=85).select(
         "doc_id", "n_shingles", "component_id", "kept"
     )
 

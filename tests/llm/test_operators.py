@@ -10,7 +10,7 @@ import random
 import numpy as np
 import pytest
 
-from corpus_pipeline import known_language, mixed_by_source, packed
+from corpus_pipeline import known_language, mixed_by_source, one_of_each_group, packed
 from dinehouse.llm.chat import conversation_digests
 from dinehouse.llm.languages import label_languages, learn_languages
 from dinehouse.llm.licenses import license_notices
@@ -62,6 +62,14 @@ def test_near_duplicates_group_equal_and_similar_texts(docs, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_near_duplicate_threshold(spark):
+    words = prose(5, 104).split()
+    changed = [*words[:50], "other", *words[51:60], "again", *words[61:]]  # 90 of 110 shingles are shared
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert distinct_documents(table, 85).count() == 2
+    assert distinct_documents(table, 80).count() == one_of_each_group(spark, table, "").count() == 1
+
+
 def test_lines_that_an_earlier_document_has_go(spark, none):
     body = "please call the office at 555 {} before you leave the old house today"
     rows = [(1, body.format(1) + "\nfirst own line of text here"), (2, "second own line of words\n" + body.format(22)),
