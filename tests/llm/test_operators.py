@@ -81,6 +81,19 @@ def test_lines_that_an_earlier_document_has_go(spark, none):
     assert drop_recurring_lines(none).count() == 0
 
 
+def test_passages_inside_lines_and_common_short_lines_go(spark):
+    said = [prose(i, 9) for i in range(6)]
+    changed = [*said[:2], said[2].replace(" ", " new ", 1), *said[3:]]
+    rows = [(1, " ".join(said)), (2, "Own beginning of this other line. " + " ".join(changed) + " Yes.\nOwn end."),
+            (3, " ".join(said[:3]) + " Yes.")]
+    rows += [(i, f"All rights reserved.\nRare {'x' * i}") for i in range(10, 20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.dropped_lines) for r in drop_recurring_lines(table).collect()}
+    assert found[1] == (rows[0][1], 0) and found[3] == ("", 1)
+    assert found[2] == (f"Own beginning of this other line. {changed[2]} Yes.\nOwn end.", 1)
+    assert found[10] == (rows[3][1], 0) and found[11] == ("Rare " + "x" * 11, 1)
+
+
 def test_packing_is_whole_and_gapless(docs, none):
     encoder = load_encoder(WORD_FILE)
     rows = packed_documents(docs, WORD_FILE, 128).collect()
