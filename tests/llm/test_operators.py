@@ -15,7 +15,7 @@ from dinehouse.llm.chat import conversation_digests
 from dinehouse.llm.languages import label_languages, learn_languages
 from dinehouse.llm.licenses import license_notices
 from dinehouse.llm.line_dedup import drop_recurring_lines
-from dinehouse.llm.mixing import mixing_plan, training_order
+from dinehouse.llm.mixing import mixing_plan, source_targets, training_order
 from dinehouse.llm.near_duplicates import distinct_documents, near_duplicates
 from dinehouse.llm.packing import best_fit, pack_lengths, packed_documents
 from dinehouse.llm.quality import clean_lines
@@ -143,6 +143,13 @@ def test_mix_meets_targets_and_limits(spark, docs, none):
     assert training_order(none).count() == 0
 
 
+def test_mix_of_sources_that_tie(spark):
+    for sizes, want in (([100, 200], [100, 200]), ([100] * 6, [50, 100, 150] * 2)):
+        table = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+        found = source_targets(table, (1.0, 2.0, 3.0), 3).orderBy("source").collect()
+        assert [round(r.target, 6) for r in found] == want
+
+
 def test_quality_measures(docs, none):
     found = {(r.doc_id, r.n_words): r for r in clean_lines(docs).collect()}
     assert found[1, 90].kept and found[5, 0].base_failed and not found[10, 3].kept
