@@ -1,16 +1,18 @@
 """Finds license notices by how much a known one helps to compress a text.
 
 A text that repeats a notice compresses to almost nothing with that notice as a
-dictionary, whatever its line breaks.  The templates that save most are then
-compared with the text word by word, which confirms or rejects them.
+dictionary, whatever its line breaks.  The templates that save something are
+then compared with the text word by word, which confirms or rejects them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 import zstandard
@@ -37,16 +39,60 @@ TEMPLATES = [
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the "
                 "GNU General Public License as published by the Free Software Foundation, either version 3 of "
                 "the License, or (at your option) any later version."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("MIT", "Licensed under the MIT License."),
+    ("BSD", "Licensed under the BSD License."),
+    ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+            "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+            "copies."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial "
+             "applications, and to alter it and redistribute it freely, subject to the following restrictions:"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
-CUE = r"(?i)licen[sc]e|permission is hereby granted|redistribution and use|free software"
+for _id, _name, _version in [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+]:
+    TEMPLATES.append((_id, f"Licensed under the GNU {_name} Public License, version {_version}."))
+    for _work in ["program", "library"]:
+        _terms = (f"This {_work} is free software; you can redistribute it and/or modify it under the terms of the "
+                  f"GNU {_name} Public License")
+        TEMPLATES += [
+            (_id, f"{_terms} as published by the Free Software Foundation; either version {_version} of the "
+                  "License, or (at your option) any later version."),
+            (_id, f"{_terms} version {_version} as published by the Free Software Foundation."),
+        ]
+for _id, _name in [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    TEMPLATES += [
+        (f"CC-{_id}-4.0", f"Licensed under CC {_id} 4.0."),
+        (f"CC-{_id}-4.0", f"Licensed under a Creative Commons {_name} 4.0 International License."),
+    ]
+#: Each template has one; words may stand on two lines, with comment marks between them.
+CUE = "(?i)licen[sc]e|" + "|".join(
+    words.replace(" ", "[^0-9A-Za-z]+") for words in (
+        "permission is hereby granted", "permission to use", "permission is granted", "redistribution and use",
+        "free software", "unencumbered software",
+    )
+)
+#: A tag that names its license, or several, by itself.
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)", re.I)
 #: Words that tell one license from another; a notice must have its template's.
-TELLING = re.compile(r"\d|^(apache|mit|gnu|general|lesser|affero|bsd|cc|by|nc|sa|nd)$")
+TELLING = re.compile(r"\d|^(apache|mit|gnu|general|lesser|library|affero|bsd|isc|mozilla|eclipse|boost"
+                     r"|creative|sharealike|noncommercial|noderivatives|cc|by|nc|sa|nd)$")
 WORDS = re.compile(r"[^\W_]+(?:\.\d+)*")
-BEST = 4
+#: So many characters before a cue are searched for the beginning of a notice.
+BEFORE = 400
 LEAST_SHARED = 0.85
 
 
@@ -84,31 +130,40 @@ def notices(text: str) -> list[tuple[str, int, int, float, list[str]]]:
     for cue in re.finditer(CUE, text):
         if cue.start() < done:
             continue
-        start = max(done, text.rfind("\n", 0, cue.start()) + 1, text.rfind(". ", 0, cue.start()) + 1)
-        match = best_template(text, start)
+        tag = SPDX.match(text, max(0, cue.start() - len("SPDX-")))
+        if tag:
+            match = (tag[1], tag.start(), tag.end(), saving(tag[0], *compressors_of(tag[0])), [])
+        else:
+            match = best_template(text, done, cue.start())
         if match:
             found.append(match)
             done = match[2]
     return found
 
 
-def best_template(text: str, start: int) -> tuple[str, int, int, float, list[str]] | None:
-    """The template whose wording the text has from `start`, if any."""
-    ranked = []
-    for name, template, plain, primed in compressors():
-        block = text[start : start + len(template) + len(template) // 8 + 2].encode("utf-8", "replace")
-        before = len(plain.compress(block))
-        ranked.append(((before - len(primed.compress(block))) / before, name, template))
-    ranked.sort(key=lambda r: -r[0])
+def best_template(text: str, done: int, cue: int) -> tuple[str, int, int, float, list[str]] | None:
+    """The template whose wording the text has around the cue at `cue`, if any.
+
+    A template is compared from as many words before the cue as it has before
+    its own, whatever line they stand on, but not from before `done`.
+    """
+    earlier = [w.start() for w in WORDS.finditer(text, max(done, cue - BEFORE), cue)]
+    likely = []
+    for name, wanted, lead, plain, primed in compressors():
+        start = [*earlier, cue][-1 - min(lead, len(earlier))]
+        there = list(islice(WORDS.finditer(text, start), len(wanted) + len(wanted) // 8 + 2))
+        likely.append((saving(text[start : there[-1].end()], plain, primed), name, wanted, there))
     confirmed = []
-    for saved, name, template in ranked[:BEST]:
-        wanted = [w.lower() for w in WORDS.findall(template)]
-        there = list(WORDS.finditer(text, start, start + len(template) + len(template) // 8 + 2))
+    for saved, name, wanted, there in likely:
         given = [w[0].lower() for w in there]
+        if saved <= 0 or (Counter(wanted) & Counter(given)).total() < LEAST_SHARED * len(wanted):
+            continue
         same = [b for b in SequenceMatcher(None, wanted, given, autojunk=False).get_matching_blocks() if b.size]
         if not same:
             continue
         first, last = same[0].b, same[-1].b + same[-1].size
+        if there[first].start() > cue:  # another notice, which has a cue of its own
+            continue
         kept = {i for b in same for i in range(b.a, b.a + b.size)}
         used = {i for b in same for i in range(b.b, b.b + b.size)}
         lacks = [w for i, w in enumerate(wanted) if i not in kept]
@@ -121,11 +176,24 @@ def best_template(text: str, start: int) -> tuple[str, int, int, float, list[str
     return max(confirmed, key=lambda c: c[:2])[2] if confirmed else None
 
 
+def saving(block: str, plain: zstandard.ZstdCompressor, primed: zstandard.ZstdCompressor) -> float:
+    """The share of a block's compressed bytes that a known wording saves."""
+    data = block.encode("utf-8", "replace")
+    before = len(plain.compress(data))
+    return (before - len(primed.compress(data))) / before
+
+
+def compressors_of(wording: str) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]:
+    """A plain compressor and one that knows the wording."""
+    known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(), zstandard.ZstdCompressor(dict_data=known)
+
+
 @lru_cache(maxsize=1)
-def compressors() -> list[tuple[str, str, zstandard.ZstdCompressor, zstandard.ZstdCompressor]]:
-    """Each template with a plain compressor and one that knows the template."""
-    made = []
-    for name, template in TEMPLATES:
-        known = zstandard.ZstdCompressionDict(template.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        made.append((name, template, zstandard.ZstdCompressor(), zstandard.ZstdCompressor(dict_data=known)))
-    return made
+def compressors() -> list[tuple[str, list[str], int, zstandard.ZstdCompressor, zstandard.ZstdCompressor]]:
+    """Each template's license, words, number of words before its cue, and compressors."""
+    return [
+        (name, [w.lower() for w in WORDS.findall(template)],
+         len(WORDS.findall(template[: re.search(CUE, template).start()])), *compressors_of(template))
+        for name, template in TEMPLATES
+    ]

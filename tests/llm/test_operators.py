@@ -13,7 +13,7 @@ import pytest
 from corpus_pipeline import known_language, mixed_by_source, one_of_each_group, packed
 from dinehouse.llm.chat import conversation_digests
 from dinehouse.llm.languages import label_languages, learn_languages
-from dinehouse.llm.licenses import license_notices
+from dinehouse.llm.licenses import license_notices, notices
 from dinehouse.llm.line_dedup import drop_recurring_lines
 from dinehouse.llm.mixing import mixing_plan, source_targets, training_order
 from dinehouse.llm.near_duplicates import distinct_documents, near_duplicates
@@ -174,6 +174,24 @@ def test_license_notices(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "Apache-2.0"), (5, "CC-BY-NC-4.0"), (5, "MIT")]
 
 
+def test_standard_notices_across_line_breaks():
+    gnu = ("# This program is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {}Public"
+           " License\n# as published by the Free Software Foundation; either version {}\n# of the License, or (at your"
+           " option) any later version.\n")
+    cases = {
+        gnu.format("General ", "2"): "GPL-2.0", gnu.format("General ", "3"): "GPL-3.0",
+        gnu.format("Lesser General ", "2.1").replace("program", "library"): "LGPL-2.1",
+        gnu.format("Affero General ", "3"): "AGPL-3.0",
+        "Own text. This work is\nlicensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": "MPL-2.0",
+        "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted,"
+        " provided that the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+        "// SPDX-License-Identifier: GPL-2.0-only OR MIT\nint x;": "GPL-2.0-only OR MIT",
+    }
+    assert {text: [n[0] for n in notices(text)] for text in cases} == {text: [name] for text, name in cases.items()}
+    assert notices("Your driving license and free software, with permission to use the car.") == []
+
+
 def test_exact_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(3)
     rows = [(int(i), [int(x) for x in draw.integers(-99, 99, 8)], i % 10 == 0) for i in range(300)]
