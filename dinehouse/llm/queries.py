@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinehouse.llm.collocations import collocations
 from dinehouse.llm.languages import label_languages, learn_languages
 from dinehouse.llm.line_dedup import drop_recurring_lines
+from dinehouse.llm.lexical_search import ranked_documents
 from dinehouse.llm.licenses import license_notices
 from dinehouse.llm.mixing import mixing_plan
 from dinehouse.llm.near_duplicates import near_duplicates
@@ -16,6 +18,7 @@ from dinehouse.llm.packing import pack, token_pieces
 from dinehouse.llm.quality import clean_lines
 from dinehouse.llm.token_counts import token_counts
 from dinehouse.llm.top_k import exact_top_k
+from dinehouse.llm.vector_index import nearest_neighbours
 from dinehouse.session import fresh_dir
 
 
@@ -97,3 +100,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in all documents: which one, where, and how its wording differs."""
     return license_notices(table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one, found through an index."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors.select(
+        "vec_id", F.col("embedding").cast("array<double>").alias("vector"),
+        (F.col("vec_id") % 20 == 0).alias("query"),
+    ))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(table(spark, folder, "documents"))
