@@ -10,7 +10,8 @@ Shingles that no other candidate has bound how alike a document can be to any
 other; whoever can't reach the threshold leaves the bucket.  The rest are
 compared with the bucket's most typical document.  Those that it doesn't reach
 are compared with whom they share one of their rarest shingles, as any two
-similar sets must.
+similar sets must: with one partner for each shingle first, as long as that joins
+many, then with all that are left.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ BANDS, ROWS = 12, 3
 RANGE_BITS = 20
 CHUNK = 200
 KNOWN_WORDS = 500_000
+#: Nodes are compared with single partners as long as this share of them or less stays apart.
+SHRINKS = 0.8
 
 
 class Shingler:
@@ -242,6 +245,25 @@ def confirmed_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     )
     links = confirmed(pairs.select(F.col("node").alias("a"), "b"), sets, percent)
 
+    nodes = open_nodes(left, typical, links)
+    rare = stored(rare_shingles(nodes, sets, percent), "rare")
+    apart = nodes.where("apart").count()
+    while apart:
+        links = stored(
+            links.unionByName(confirmed(one_partner_each(rare, nodes, apart), sets, percent)), "links"
+        )
+        nodes = open_nodes(left, typical, links)
+        before, apart = apart, nodes.where("apart").count()
+        if apart > SHRINKS * before:
+            break
+    return links.unionByName(confirmed(rare_pairs(rare, nodes, percent), sets, percent))
+
+
+def open_nodes(left: DataFrame, typical: DataFrame, links: DataFrame) -> DataFrame:
+    """Nodes of buckets that links don't join yet: ``node, least, apart, root``.
+
+    A node is ``apart`` when no link leads from it to the typical one of a bucket.
+    """
     roots = components(links)
     rooted = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     middle = typical.join(roots, F.col("b") == F.col("node"), "left").select(
@@ -251,36 +273,54 @@ def confirmed_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
         rooted.join(middle, "bucket").withColumn("apart", F.col("root") != F.col("middle")), "apart"
     )
     mixed = apart.groupBy("bucket").agg(F.max("apart").alias("mixed")).where("mixed").select("bucket")
-    open_nodes = apart.join(mixed, "bucket").groupBy("node").agg(
+    return stored(apart.join(mixed, "bucket").groupBy("node").agg(
         F.min("least").alias("least"), F.max("apart").alias("apart"), F.min("root").alias("root")
-    )
-    rare = rare_pairs(stored(open_nodes, "open"), sets, percent)
-    return links.unionByName(confirmed(rare, sets, percent))
+    ), "open")
 
 
-def rare_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair ``a, b`` that could be similar though no link joins it yet.
+def rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles ``s`` by which a node can be found: ``node, n, s, rank``.
 
     With the shingles in order of how few sets hold them, two similar sets
     share one of their first few: so many as one set may lack, and one more.
-    Only pairs with a node that is ``apart`` from its bucket's middle count.
     """
-    each = nodes.join(sets, "node").select("node", "n", "least", "apart", "root",
-                                           F.explode("shingles").alias("s"))
+    each = nodes.join(sets, "node").select("node", "n", "least", F.explode("shingles").alias("s"))
     # Shingles that no other set has come first of all; they need no join, only their number.
     held = each.groupBy("s").agg(F.count("*").alias("holders")).where("holders > 1")
     lacking = F.floor(F.col("n") - percent * (F.col("n") + F.col("least")) / (100 + percent) + 1e-6)
     node = Window.partitionBy("node")
     own = F.col("n") - F.count("*").over(node)
-    first = stored(
+    return (
         each.join(held, "s")
         .withColumn("rank", own + F.row_number().over(node.orderBy("holders", "s")))
-        .where(F.col("rank") <= lacking + 1)
-        .select("node", "n", "apart", "root", "s"), "rare",
+        .where(F.col("rank") <= lacking + 1).select("node", "n", "s", "rank")
     )
-    other = first.select("s", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"))
-    return first.where("apart").join(other, "s").where(
-        (F.col("root") != F.col("rb")) & similar(F.least("n", "nb"), F.col("n"), F.col("nb"), percent)
+
+
+def one_partner_each(rare: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
+    """For each node apart and each of its rare shingles, one other node that has it.
+
+    In a large group nearly every node has many partners, so a few turns, each
+    with other partners, leave hardly any pairs to list.
+    """
+    at = rare.join(nodes.select("node", "apart", "root"), "node")
+    partner = at.groupBy("s").agg(F.max_by(
+        F.struct("node", "root"), F.struct(~F.col("apart"), F.xxhash64("node", F.lit(turn)))
+    ).alias("p")).select("s", F.col("p.node").alias("b"), F.col("p.root").alias("rb"))
+    return at.where("apart").join(partner, "s").where("root != rb").select(F.col("node").alias("a"), "b")
+
+
+def rare_pairs(rare: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Every pair ``a, b`` that could be similar though no link joins it yet.
+
+    Only pairs with a node that is ``apart`` count.  Where two sets first meet in
+    a shingle, they can share no more than what follows it in both.
+    """
+    at = rare.join(nodes.select("node", "apart", "root"), "node").withColumn("after", F.col("n") - F.col("rank") + 1)
+    other = at.select("s", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"),
+                      F.col("after").alias("later"))
+    return at.where("apart").join(other, "s").where(
+        (F.col("root") != F.col("rb")) & similar(F.least("after", "later"), F.col("n"), F.col("nb"), percent)
     ).select(F.col("node").alias("a"), "b")
 
 

@@ -62,6 +62,29 @@ def test_near_duplicates_group_equal_and_similar_texts(docs, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_equal_brute_force(spark):
+    draw = random.Random(8)
+    texts = [prose(i, 60) for i in range(30)]
+    # A large group: copies of one text with up to nine other words.
+    for i in range(220):
+        words = texts[0].split()
+        for at in draw.sample(range(60), draw.randint(0, 9) // 3):
+            words[at] = f"w{i % 7}"
+        texts.append(" ".join(words[draw.randint(0, 3):]))
+    texts += ["", None, "a b", "A  b", "a b c"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    split = [(t or "").lower().split() for t in texts]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set()) for w in split]
+    smallest = list(range(len(sets)))
+    pairs = [(a, b) for b in range(len(sets)) for a in range(b)
+             if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in pairs:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table).collect()}
+    assert found == {i: (len(s), smallest[i]) for i, s in enumerate(sets)}
+
+
 def test_near_duplicate_threshold(spark):
     words = prose(5, 104).split()
     changed = [*words[:50], "other", *words[51:60], "again", *words[61:]]  # 90 of 110 shingles are shared
@@ -89,11 +112,23 @@ def test_passages_inside_lines_and_common_short_lines_go(spark):
     rows += [(i, f"All rights reserved.\nRare {'x' * i}") for i in range(10, 20)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.text, r.dropped_lines) for r in drop_recurring_lines(table).collect()}
-    assert found[1] == (rows[0][1], 0) and found[3] == ("", 1)
+    assert found[1] == (rows[0][1], 0) and found[3] == ("Yes.", 1)
     assert found[2] == (f"Own beginning of this other line. {changed[2]} Yes.\nOwn end.", 1)
     assert found[10] == (rows[3][1], 0) and found[11] == ("Rare " + "x" * 11, 1)
 
 
+def test_what_does_not_recur_stays(spark):
+    said = prose(1, 9)
+    rows = [(1, f"1 2 3 4 5\n{said}"), (2, f"99 87 76 65 54\n{said} Door code: 77."), (3, "99 87 76 65 54")]
+    table = spark.createDataFrame(
+        [(*r, "a", "b", "c", "d") for r in rows], "doc_id long, text string, gone string, d string, k string, row string"
+    )
+    cleaned = drop_recurring_lines(table)
+    assert cleaned.columns == [*table.columns, "dropped_lines"]
+    found = {r.doc_id: r.text for r in cleaned.collect()}
+    assert found == {1: rows[0][1], 2: "99 87 76 65 54\nDoor code: 77.", 3: ""}
+
+
 def test_packing_is_whole_and_gapless(docs, none):
     encoder = load_encoder(WORD_FILE)
     rows = packed_documents(docs, WORD_FILE, 128).collect()
