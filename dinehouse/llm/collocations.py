@@ -196,33 +196,41 @@ class DoubleArrayTrie:
         self.ends = self.state[ends]
 
     def lay_out(self, children: list[dict[int, int]]) -> None:
-        """Gives each node the first base at which the states of all its words are free."""
+        """Gives each node a base at which the states of all its words are free.
+
+        A node with one word fills the first gap; the others search on from where
+        the last one was placed, so that no search starts over.
+        """
         width = len(self.words) + 1
         check = [-1] * (2 * width)
         check[0] = 0
         self.state = np.zeros(len(children), np.int64)
-        base = defaultdict(int)
-        free = 1
+        base = {}
+        gap = last = 1
         nodes = [0]
         for node in nodes:
             codes = sorted(children[node])
             if not codes:
                 continue
-            while check[free] != -1:
-                free += 1
-                if free + width >= len(check):
-                    check += [-1] * len(check)
-            at = max(0, free - codes[0]) if node else 0
-            while any(check[at + c] != -1 for c in codes):
-                at += 1
-                if at + 2 * width >= len(check):
-                    check += [-1] * len(check)
+            if len(codes) == 1 and node:
+                while check[gap] != -1:
+                    gap += 1
+                at = gap - codes[0]
+            else:
+                at = last if node else 0
+                while any(check[at + c] != -1 for c in codes):
+                    at += 1
+                    if at + 2 * width > len(check):
+                        check += [-1] * len(check)
+                last = max(1, at)
             state = int(self.state[node])
             base[state] = at
             for code in codes:
                 check[at + code] = state
                 self.state[children[node][code]] = at + code
                 nodes.append(children[node][code])
+            if max(gap, at) + 2 * width > len(check):
+                check += [-1] * len(check)
         self.check = np.array(check)
         self.base = np.zeros(len(check), np.int64)
         self.base[list(base)] = list(base.values())
