@@ -29,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--root", required=True, help="root folder of the stored warehouse")
         s.add_argument("--bootstrap-day", default="2025-03-30")
         s.add_argument("--landed", help="OUT/landed of the land command; the feed is then not parsed")
+        s.add_argument("--serving", help="folder to which each run's reports are written as text")
         if name == "run-day":
             s.add_argument("--date", required=True)
         if name == "catch-up":
@@ -57,7 +58,8 @@ def main(argv=None) -> int:
         for q in queries:
             q.awaitTermination()
         return 0
-    wh = open_warehouse(spark, args.input, args.root, args.bootstrap_day, args.landed)
+    wh = open_warehouse(spark, args.input, args.root, args.bootstrap_day, args.landed,
+                        serving=args.serving)
     if args.command == "bootstrap":
         manifest = wh.bootstrap()
     elif args.command == "run-day":

@@ -26,7 +26,13 @@ from dinehouse.plans.warehouse import Warehouse
 from dinehouse.session import fresh_dir
 from dinehouse.sinks.report_store import read_report, replace_report_day, union_report_history
 from dinehouse.sinks.snapshot_landing import land_snapshot_day as land_snapshots
-from dinehouse.sinks.text_export import read_report_text, text_schema, write_report_text
+from dinehouse.sinks.text_export import (
+    read_report_files,
+    read_report_text,
+    report_files,
+    text_schema,
+    write_report_text,
+)
 from dinehouse.sources import feed as FD
 from dinehouse.sources.inputs import open_inputs, read_feed, read_snapshots
 from dinehouse.streaming import landing, live
@@ -273,15 +279,31 @@ def shop_reach_approx(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY)
 # -------------------------------------------------------- stored warehouse
 
 
-def open_warehouse(spark, folder, root=None, bootstrap_day=BOOTSTRAP_DAY, landed=None):
+def open_warehouse(spark, folder, root=None, bootstrap_day=BOOTSTRAP_DAY, landed=None,
+                   landed_snapshots=None, serving=None):
     """A stored warehouse under ``root`` (a fresh folder in the work root by default).
 
     With ``landed``, the folder that the landing stream writes, each run reads
     its own days' records from there and the feed itself is never parsed.
+    ``landed_snapshots`` and ``serving`` are as in :class:`Warehouse`.
     """
     root = root or fresh_dir(spark, "warehouse")
     inputs = open_inputs(spark, folder) if landed else landed_inputs(spark, folder)
-    return Warehouse(spark, root, inputs, bootstrap_day, landed=landed)
+    return Warehouse(spark, root, inputs, bootstrap_day, landed=landed,
+                     landed_snapshots=landed_snapshots, serving=serving)
+
+
+def load_landed_day(spark, folder, day=LAST_DAY, root=None, out=None) -> DataFrame:
+    """Land the feed and the snapshots of ``day``, then load the day into the raw tables.
+
+    Returns ``table_name, dt, row_count`` of the tables for which something was landed.
+    """
+    out = out or fresh_dir(spark, "landing")
+    land_change_feed(spark, folder, out)
+    land_snapshots(read_snapshots(spark, folder), day, f"{out}/snapshots", spark)
+    wh = open_warehouse(spark, folder, root, landed=f"{out}/landed", landed_snapshots=f"{out}/snapshots")
+    rows = [(name, as_date(day), n) for name, n in wh.load_landed_day(day).items()]
+    return spark.createDataFrame(rows, "table_name string, dt date, row_count bigint")
 
 
 def warehouse_bootstrap(spark, folder, root=None, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
@@ -313,6 +335,18 @@ def warehouse_daily_run(spark, folder, day=LAST_DAY, root=None, bootstrap_day=BO
     return wh.run_day(day)
 
 
+def warehouse_run_tables(
+    spark, folder, day=LAST_DAY, root=None, bootstrap_day=BOOTSTRAP_DAY,
+    tables=("dim_shop_full", "order_detail_fact_daily", "shop_order_1d", "shop_trade_stats"),
+) -> DataFrame:
+    """Rebuild only the named tables of ``day``; a warehouse that hasn't run it yet does so first."""
+    root = root or fresh_dir(spark, "warehouse")
+    wh = open_warehouse(spark, folder, root, bootstrap_day)
+    if as_date(day) not in wh.finished_days():
+        warehouse_daily_run(spark, folder, day, root, bootstrap_day)
+    return wh.run_tables(tables, day)
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -413,6 +447,16 @@ def report_text_export(spark, folder, day=LAST_DAY, out=None,
     return read_report_text(spark, out, text_schema(report))
 
 
+def export_report_files(spark, folder, day=LAST_DAY, out=None,
+                        bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """Write all 25 reports of ``day`` as text for serving and read them back."""
+    out = out or fresh_dir(spark, "report-files")
+    m = model(spark, folder, day, bootstrap_day)
+    for name, build in RP.REPORTS.items():
+        write_report_text(build(m), report_files(out, name, day))
+    return read_report_files(spark, out, RP.REPORTS, day)
+
+
 def land_snapshot_day(spark, folder, day=LAST_DAY, out=None) -> DataFrame:
     """Land one day of every snapshot table as gzip TSV and summarise what was landed."""
 

@@ -3,6 +3,7 @@
 Layout under ``root`` (every table partitioned by ``dt``)::
 
     ods/changes/source_table=<t>/dt=<day>   parsed change records, by event day
+    ods/<snapshot>/dt=<day>                  landed snapshots, typed
     dim/<name>/dt=<day>                      snapshot dimensions; customer history by end date
     dwd/<fact>/dt=<day>                      the five order-line facts
     dws/<summary>/dt=<day>                   nine daily and nine trailing summaries
@@ -22,9 +23,11 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dinehouse.common import as_date, shift
 from dinehouse.functions import day_literal
@@ -34,21 +37,21 @@ from dinehouse.plans import reports as RP
 from dinehouse.plans import state as ST
 from dinehouse.plans.model import Model
 from dinehouse.plans.raw_layer import RAW_LAYER_DDL
-from dinehouse.schemas import CHANGE_TABLES
+from dinehouse.schemas import SNAPSHOT_TABLES, snapshot_ddl
+from dinehouse.sinks.snapshot_landing import read_landed_snapshot
 from dinehouse.sinks.tables import (
-    counted,
     overwrite_days,
     overwrite_partition,
     overwrite_touched,
     read_if_present,
     register_table,
-    rows_of,
     stage,
 )
 from dinehouse.sources.feed import ChangeLog
 from dinehouse.sources.inputs import Inputs
 from dinehouse.sources.snapshots import Snapshots
-from dinehouse.streaming.landing import as_received
+from dinehouse.sinks.text_export import report_files, write_report_text
+from dinehouse.streaming.landing import read_landed
 
 OPEN = "9999-12-31"
 #: Days that a catch-up runs together: their plans stay small, and a stop loses no more.
@@ -80,6 +83,11 @@ SNAPSHOT_DIMS = {
     "dim_product_sku_full": DM.dim_product_sku_full,
     "dim_product_group_full": DM.dim_product_group_full,
 }
+CUSTOMERS = "dim_customer_zip_daily"
+#: The tables that are built from a day's change records.
+FROM_CHANGES = [CUSTOMERS, *[f"{name}_daily" for name in FACTS]]
+#: All tables that a daily run writes, by layer.
+TABLES = [*SNAPSHOT_DIMS, *FROM_CHANGES, *DAILY, *TRAILING, *RP.REPORTS]
 
 
 def _in_parallel(tasks: dict, workers: int) -> dict:
@@ -105,12 +113,14 @@ class Warehouse:
     ``parallel`` is how many tables of one layer are written at the same
     time (they never depend on each other).  With ``landed``, the folder that
     the landing stream writes, runs load their days' records from there instead
-    of from the inputs' change log.
+    of from the inputs' change log, and with ``landed_snapshots`` their
+    snapshots too.  With ``serving``, each run ends by writing its reports there
+    as text.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, inputs: Inputs, bootstrap_day, parallel: int = 8,
-        landed: str | None = None,
+        landed: str | None = None, landed_snapshots: str | None = None, serving: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -118,6 +128,8 @@ class Warehouse:
         self.b = as_date(bootstrap_day)
         self.parallel = parallel
         self.landed = landed
+        self.landed_snapshots = landed_snapshots
+        self.serving = serving
 
     # ------------------------------------------------------------ paths
 
@@ -144,32 +156,49 @@ class Warehouse:
     def land_changes(self, days) -> dict:
         """Store the change records of ``days`` in the raw layer; returns their number by day."""
         if self.landed:
-            return {day: self.load_landed_day(self.landed, day) for day in days}
+            return {day: sum(self.load_landed_day(day).values()) for day in days}
         records = self.inputs.log.parsed.where(
             f"dt BETWEEN {day_literal(days[0])} AND {day_literal(days[-1])}"
         )
         return overwrite_days(records, self.path("ods", "changes"), days, within=["source_table"])
 
-    def load_landed_day(self, landed_root: str, day) -> int:
-        """Make the landing stream's folders of ``day`` the raw partitions of that day.
+    def load_landed_day(self, day) -> dict[str, int]:
+        """Load what was landed for ``day`` into the raw tables; returns their row counts.
 
-        Tables without a folder for the day are skipped.  Returns the number
-        of records loaded.
+        Changes come from the committed files of the landing stream, snapshots
+        from their day folders.  A table for which nothing was landed is
+        skipped and keeps its stored partition.
         """
-        total = 0
-        for table in CHANGE_TABLES:
-            folder = os.path.join(landed_root, f"source_table={table}", f"dt={day}")
-            landed = read_if_present(self.spark, folder, "value string", fmt="text")
-            if landed is None:
-                continue
-            bodies = landed.selectExpr(f"{as_received()} AS body")
-            parsed = ChangeLog.from_bodies(bodies).parsed.where(f"dt = {day_literal(day)}")
-            rows, obs = counted(parsed.drop("source_table", "dt"))
-            rows.write.mode("overwrite").parquet(
-                os.path.join(self.path("ods", "changes"), f"source_table={table}", f"dt={day}")
+        bodies = read_landed(self.spark, self.landed).where(f"dt = {day_literal(day)}")
+        counts = {r.source_table: r.n for r in bodies.groupBy("source_table").agg(F.count("*").alias("n")).collect()}
+        overwrite_days(
+            ChangeLog.from_bodies(bodies.select("body")).parsed,
+            self.path("ods", "changes"), [day], within=["source_table"],
+        )
+        if self.landed_snapshots:
+            loaded = _in_parallel(
+                {t: (lambda t=t: self._load_landed_snapshot(t, day)) for t in SNAPSHOT_TABLES}, self.parallel
             )
-            total += rows_of(obs)
-        return total
+            counts.update({t: n for t, n in loaded.items() if n is not None})
+            self.inputs = replace(self.inputs, snapshots=self.raw_snapshots())
+        return counts
+
+    def _load_landed_snapshot(self, table: str, day) -> int | None:
+        rows = read_landed_snapshot(self.spark, table, day, self.landed_snapshots)
+        if rows is None:
+            return None
+        return overwrite_partition(
+            rows.withColumn("dt", F.expr(day_literal(day))), self.path("ods", table), day
+        )
+
+    def raw_snapshots(self) -> Snapshots:
+        """The snapshot tables as loaded from landed folders."""
+        tables = {}
+        for table in SNAPSHOT_TABLES:
+            ddl = snapshot_ddl(table)
+            loaded = read_if_present(self.spark, self.path("ods", table), ddl)
+            tables[table] = self.spark.createDataFrame([], ddl) if loaded is None else loaded
+        return Snapshots(tables)
 
     def register_tables(self, database: str = "default") -> list[str]:
         """Register every stored table in the session catalog as ``<layer>_<name>``."""
@@ -200,22 +229,25 @@ class Warehouse:
 
     # ------------------------------------------------------------ dims
 
-    def _write_all(self, layer: str, frames: dict, days, counts: dict) -> None:
-        """Write tables side by side; ``frames`` maps a name to what builds its rows."""
+    def _write_all(self, layer: str, frames: dict, days, counts: dict, only=None) -> None:
+        """Write tables side by side; ``frames`` maps a name to what builds its rows.
+
+        With ``only``, the tables of other names are left out.
+        """
         counts.update(_in_parallel(
             {
                 name: (lambda n=name, b=build: overwrite_days(b(), self.path(layer, n), days))
-                for name, build in frames.items()
+                for name, build in frames.items() if only is None or name in only
             },
             self.parallel,
         ))
 
-    def _snapshot_dims(self, days, counts: dict) -> None:
+    def _snapshot_dims(self, days, counts: dict, only=None) -> None:
         snaps: Snapshots = self.inputs.snapshots
         self._write_all("dim", {
             name: (lambda b=build: _union(b(snaps, day) for day in days))
             for name, build in SNAPSHOT_DIMS.items()
-        }, days, counts)
+        }, days, counts, only)
 
     def open_customers(self) -> None:
         """Start the customer history with the bootstrap day's copy."""
@@ -254,14 +286,14 @@ class Warehouse:
             tasks[name] = lambda f=fact, n=name: overwrite_touched(f, self.path("dwd", n))
         _in_parallel(tasks, self.parallel)
 
-    def _facts_daily(self, days, counts: dict) -> None:
+    def _facts_daily(self, days, counts: dict, only=None) -> None:
         log, start, end = self.changes, days[0], days[-1]
         written: dict = {}
         self._write_all("dwd", {
             name: (lambda e=event: FX.order_detail_daily(log, start, end) if e is None
                    else FX.status_fact_daily(log, e, start, end))
             for name, event in FACTS.items()
-        }, days, written)
+        }, days, written, only and [name.removesuffix("_daily") for name in only])
         counts.update({f"{name}_daily": rows for name, rows in written.items()})
 
     # ------------------------------------------------------------ summaries
@@ -279,18 +311,18 @@ class Warehouse:
 
         counts.update(_in_parallel({n: (lambda n=n: write(n)) for n in DAILY}, self.parallel))
 
-    def _daily_summaries(self, days, counts: dict) -> None:
+    def _daily_summaries(self, days, counts: dict, only=None) -> None:
         m = FreshDailyModel(self, days[0], days[-1])
-        self._write_all("dws", {n: (lambda n=n: getattr(m, n)) for n in DAILY}, days, counts)
+        self._write_all("dws", {n: (lambda n=n: getattr(m, n)) for n in DAILY}, days, counts, only)
 
-    def _trailing_summaries(self, days, counts: dict) -> None:
+    def _trailing_summaries(self, days, counts: dict, only=None) -> None:
         opened: dict = {}
         models = [FreshTrailingModel(self, day, opened) for day in days]
         self._write_all("dws", {
             n: (lambda n=n: _union(getattr(m, n) for m in models)) for n in TRAILING
-        }, days, counts)
+        }, days, counts, only)
 
-    def _reports(self, days, counts: dict) -> None:
+    def _reports(self, days, counts: dict, only=None) -> None:
         opened: dict = {}
         models = [StoredModel(self, day, opened) for day in days]
         for m in models:  # the report threads then share what is open
@@ -298,7 +330,18 @@ class Warehouse:
                 getattr(m, name)
         self._write_all("ads", {
             n: (lambda b=build: _union(b(m) for m in models)) for n, build in RP.REPORTS.items()
-        }, days, counts)
+        }, days, counts, only)
+
+    def write_report_files(self, days) -> None:
+        """Write the stored reports of ``days`` as text for the serving copy."""
+        def write(name):
+            stored = self.read("ads", name)
+            columns = ["dt", *[c for c in stored.columns if c != "dt"]]
+            for day in days:
+                rows = stored.where(f"dt = {day_literal(day)}").select(columns)
+                write_report_text(rows, report_files(self.serving, name, day))
+
+        _in_parallel({n: (lambda n=n: write(n)) for n in RP.REPORTS}, self.parallel)
 
     # ------------------------------------------------------------ runs
 
@@ -333,14 +376,43 @@ class Warehouse:
         self.land_changes(days)
         self.merge_order_state(days)
         self._snapshot_dims(days, counts)
-        counts["dim_customer_zip_daily"] = self.advance_customers(days)
+        counts[CUSTOMERS] = self.advance_customers(days)
         self._facts_daily(days, counts)
         self._daily_summaries(days, counts)
         if reports:
             self._trailing_summaries(days, counts)
             self._reports(days, counts)
+            if self.serving:
+                self.write_report_files(days)
         return self._finish(days, counts)
 
+    def run_tables(self, names, day) -> DataFrame:
+        """Rebuild ``day`` of the named tables only, in layer order, from the stored ones.
+
+        ``names`` is a name as in the manifest of a daily run, several, or
+        ``all``.  Tables that aren't named keep their rows.  The warehouse must
+        have run ``day``, and no later day if the customer history is named.
+        Returns ``table_name, dt, row_count``.
+        """
+        names = [names] if isinstance(names, str) else list(names)
+        wanted = TABLES if "all" in names else list(dict.fromkeys(names))
+        unknown = sorted(set(wanted) - set(TABLES))
+        if unknown:
+            raise ValueError(f"unknown tables: {', '.join(unknown)}")
+        days = [as_date(day)]
+        counts: dict[str, dict] = {}
+        if self.landed or set(wanted) & set(FROM_CHANGES):
+            self.land_changes(days)
+        self._snapshot_dims(days, counts, wanted)
+        if CUSTOMERS in wanted:
+            counts[CUSTOMERS] = self.advance_customers(days)
+        self._facts_daily(days, counts, wanted)
+        self._daily_summaries(days, counts, wanted)
+        self._trailing_summaries(days, counts, wanted)
+        self._reports(days, counts, wanted)
+        rows = [(name, days[0], counts[name][days[0]]) for name in wanted]
+        return self.spark.createDataFrame(rows, "table_name string, dt date, row_count bigint")
+
     def _finish(self, days, counts: dict) -> DataFrame:
         rows = ", ".join(
             f"('{name}', {day_literal(day)}, CAST({n} AS BIGINT))"

@@ -4,7 +4,8 @@ Each table's rows of day ``D`` are written, columns in table order and
 without ``dt``, to ``<root>/<table>/dt=<D>/`` (replacing that folder, which
 is left empty when the table has no rows that day).  Null is written as an
 empty field; re-reading with the declared types therefore turns empty
-strings into null, and money keeps its two decimals.
+strings into null, and money keeps its two decimals.  Tabs and line breaks
+come back as they were.
 """
 
 from __future__ import annotations
@@ -12,14 +13,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from dinehouse import schemas as S
 from dinehouse.common import sql
 from dinehouse.functions import day_literal
-from dinehouse.sinks.tables import counted, rows_of
+from dinehouse.sinks.tables import counted, read_if_present, rows_of
+from dinehouse.sinks.text_lines import lines, typed
 from dinehouse.sources.snapshots import Snapshots
 
-_TSV = {"sep": "\t", "quote": "\u0000", "escape": "\u0000", "header": "false"}
+NULL_TEXT = ""
 
 
 def day_folder(root: str, table: str, day) -> str:
@@ -28,27 +31,19 @@ def day_folder(root: str, table: str, day) -> str:
 
 def land_snapshot(snaps: Snapshots, table: str, day, root: str) -> int:
     """Write ``table``'s rows of ``day`` as gzip TSV; returns the row count."""
-    cols = [f"`{n}`" for n, _ in S.SNAPSHOT_FIELDS[table]]
-    rows, obs = counted(snaps.on(table, day).selectExpr(*cols))
-    (
-        rows.write.mode("overwrite")
-        .options(**_TSV)
-        .options(nullValue="", emptyValue="", compression="gzip")
-        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(day_folder(root, table, day))
-    )
+    rows = snaps.on(table, day).select(*[n for n, _ in S.SNAPSHOT_FIELDS[table]])
+    landed, obs = counted(rows.select(lines(rows, NULL_TEXT)))
+    landed.write.mode("overwrite").option("compression", "gzip").text(day_folder(root, table, day))
     return rows_of(obs)
 
 
-def read_landed_snapshot(spark: SparkSession, table: str, day, root: str) -> DataFrame:
-    """Re-read a landed day with the table's declared types."""
-    return (
-        spark.read.schema(S.snapshot_ddl(table, with_dt=False))
-        .options(**_TSV)
-        .option("nullValue", "")
-        .option("mode", "FAILFAST")
-        .csv(day_folder(root, table, day))
-    )
+def read_landed_snapshot(spark: SparkSession, table: str, day, root: str) -> DataFrame | None:
+    """Re-read a landed day with the table's declared types; None if it has no folder."""
+    landed = read_if_present(spark, day_folder(root, table, day), fmt="text")
+    if landed is None:
+        return None
+    schema = T.StructType.fromDDL(S.snapshot_ddl(table, with_dt=False))
+    return typed(landed, schema, NULL_TEXT)
 
 
 def land_snapshot_day(snaps: Snapshots, day, root: str, spark: SparkSession) -> DataFrame:

@@ -1,34 +1,27 @@
 """Reports as UTF-8 tab-separated text for a serving database's bulk loader.
 
-One line per row, fields separated by tab, null written as ``\\N``.  Array
-columns are flattened by joining their elements with U+0002 (an empty array
-is an empty field, distinct from null).  Reading splits the lines again and
-re-applies the report's types, leaving flattened arrays as text.  Both
-directions are plain column expressions, so they run inside the scan.
+One line per row, null written as ``\\N``; see :mod:`dinehouse.sinks.text_lines`
+for the characters that a text can't hold as they are.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ITEM_SEPARATOR = "\u0002"
-NULL_TEXT = "\\N"
-
+from dinehouse.functions import day_literal
+from dinehouse.sinks.text_lines import fields, lines, typed
 
-def _text(field: T.StructField) -> str:
-    name = f"`{field.name}`"
-    if isinstance(field.dataType, T.ArrayType):
-        value = f"array_join({name}, '{ITEM_SEPARATOR}')"
-    else:
-        value = f"CAST({name} AS STRING)"
-    return f"coalesce({value}, '\\\\N')"
+NULL_TEXT = "\\N"
 
 
 def write_report_text(df: DataFrame, path: str, compression: str | None = None) -> None:
     """Write ``df`` as tab-separated text files in folder ``path`` (replaced)."""
-    line = "concat_ws('\\t', " + ", ".join(_text(f) for f in df.schema.fields) + ") AS value"
-    writer = df.selectExpr(line).write.mode("overwrite")
+    writer = df.select(lines(df, NULL_TEXT)).write.mode("overwrite")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
@@ -48,10 +41,20 @@ def text_schema(df: DataFrame) -> T.StructType:
 
 def read_report_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read exported text back with ``schema`` (as given by :func:`text_schema`)."""
-    lines = spark.read.text(path).selectExpr("split(value, '\\t', -1) AS f")
-    cols = []
-    for i, field in enumerate(schema.fields):
-        raw = f"f[{i}]"
-        value = f"CASE WHEN {raw} = '\\\\N' THEN NULL ELSE {raw} END"
-        cols.append(f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`")
-    return lines.selectExpr(*cols)
+    return typed(spark.read.text(path), schema, NULL_TEXT)
+
+
+def report_files(root: str, name: str, day) -> str:
+    """The folder that holds the text of report `name` for `day`."""
+    return os.path.join(root, name, f"dt={day}")
+
+
+def read_report_files(spark: SparkSession, root: str, names: Iterable[str], day) -> DataFrame:
+    """All rows of a day's report files: ``table_name, dt, fields``."""
+    rows = spark.createDataFrame([], "table_name string, dt date, fields array<string>")
+    for name in names:
+        rows = rows.unionByName(spark.read.text(report_files(root, name, day)).select(
+            F.lit(name).alias("table_name"), F.expr(day_literal(day)).alias("dt"),
+            fields(NULL_TEXT).alias("fields"),
+        ))
+    return rows

@@ -20,6 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dinehouse.sinks.tables import read_if_present
 from dinehouse.sources.feed import RECORD_KEY, parse
 
 
@@ -93,8 +94,14 @@ def start_landing(
 
 
 def read_landed(spark: SparkSession, out: str) -> DataFrame:
-    """The landed records as ``source_table, dt, body`` (committed files only)."""
-    df = spark.read.text(out)
+    """The landed records as ``source_table, dt, body``; none where nothing has landed.
+
+    Only files that the stream has committed count, so what a killed task left
+    behind is never read.
+    """
+    df = read_if_present(spark, out, fmt="text")
+    if df is None or "dt" not in df.columns:
+        return spark.createDataFrame([], "source_table string, dt date, body string")
     return df.selectExpr("source_table", "CAST(dt AS DATE) AS dt", f"{as_received()} AS body")
 
 

@@ -11,9 +11,10 @@ from dinehouse.sinks.text_export import read_report_text, text_schema, write_rep
 from dinehouse.streaming import landing, live
 from dinehouse.streaming.source import file_change_stream
 from dinehouse.sources.feed import landed_bodies
-from dinehouse.sources.inputs import read_feed
+from dinehouse.sinks.snapshot_landing import land_snapshot, read_landed_snapshot
+from dinehouse.sources.inputs import FEED_DDL, read_feed
 
-from helpers import rows_of
+from helpers import empty_snapshots, rows_of
 
 D = dt.date(2024, 2, 8)
 DDL = "dt date, shop_id string, amount decimal(16,2)"
@@ -62,6 +63,28 @@ def test_text_export_round_trip(spark, scratch):
     assert [r.ids.split("\u0002") for r in back if r.name == "aé"] == [["2", "10"]]
 
 
+def test_odd_texts_come_back_unchanged(spark, scratch):
+    texts = ["a\tb", "a\nb\r\nc", "\\N", "\\", "\\\\t", "\\t", "end\\", '"quoted"', " spaces ", "", None, "\\\t\\n", "é\u0001"]
+    df = spark.createDataFrame([(x, [x or "", "\t"], i) for i, x in enumerate(texts)], "t string, a array<string>, n int")
+    path = os.path.join(scratch, "odd")
+    write_report_text(df, path)
+    back = {r.n: (r.t, r.a) for r in read_report_text(spark, path, text_schema(df)).collect()}
+    assert back == {i: (x, f"{x or ''}\u0002\t") for i, x in enumerate(texts)}
+
+    rows = [(str(i), None, None, x, x, "2", None, D) for i, x in enumerate(texts)]
+    snaps = empty_snapshots(spark)
+    snaps._tables["shop_snap"] = spark.createDataFrame(rows, S.snapshot_ddl("shop_snap"))
+    assert land_snapshot(snaps, "shop_snap", D, scratch) == len(rows)
+    back = {r.id: (r.name, r.phone_number) for r in read_landed_snapshot(spark, "shop_snap", D, scratch).collect()}
+    assert back == {str(i): (x or None, x or None) for i, x in enumerate(texts)}
+
+
+def test_an_empty_feed_lands_as_an_empty_table(spark, scratch):
+    spark.createDataFrame([], FEED_DDL).write.parquet(os.path.join(scratch, "change_feed.parquet"))
+    assert jobs.land_change_feed(spark, scratch).schema.simpleString() == "struct<source_table:string,dt:date,body:string>"
+    assert jobs.land_change_feed(spark, scratch).count() == 0
+
+
 def _split_feed(folder, out, parts):
     table = pq.read_table(os.path.join(folder, "change_feed.parquet"))
     step = (table.num_rows + parts - 1) // parts

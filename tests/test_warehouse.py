@@ -5,8 +5,10 @@ import os
 import pytest
 
 from dinehouse import jobs
+from dinehouse import schemas as S
 from dinehouse.plans import reports as RP
 from dinehouse.plans.warehouse import DAILY, TRAILING
+from dinehouse.sinks.text_export import read_report_files
 
 from helpers import rows_of
 
@@ -82,23 +84,54 @@ def test_catch_up_resumes_from_the_first_unfinished_day(warehouse, monkeypatch):
     assert ran == ["2025-04-01", "2025-04-01"] and again.count() == manifest.count()
 
 
-def test_landed_folders_load_into_the_raw_layer(spark, small_folder, warehouse, scratch):
-    from dinehouse.streaming import landing
-    from dinehouse.streaming.source import file_change_stream
-
+def test_landed_day_fills_all_raw_tables(spark, small_folder, warehouse, scratch):
+    out = os.path.join(scratch, "out")
+    root = os.path.join(scratch, "wh")
+    loaded = {r.table_name: r.row_count for r in jobs.load_landed_day(spark, small_folder, DAY, root, out).collect()}
+    inputs = jobs.landed_inputs(spark, small_folder)
+    for table in S.SNAPSHOT_TABLES:
+        assert loaded.pop(table) == inputs.snapshots.on(table, DAY).count()
+    direct = inputs.log.parsed.where(f"dt = DATE'{DAY}'").drop("topic_partition", "topic_offset")
+    assert loaded == {r.source_table: r["count"] for r in direct.groupBy("source_table").count().collect()}
+
+    # What a killed task leaves behind isn't in the stream's log.
+    with open(os.path.join(out, "landed", "source_table=payment", f"dt={DAY}", "part-left.txt"), "w") as left:
+        left.write('{"table": "payment", "type": "insert", "ts": 1743400000, "data": {"id": 1}}\n')
+    wh = jobs.open_warehouse(spark, small_folder, root, landed=f"{out}/landed", landed_snapshots=f"{out}/snapshots")
+    again = wh.load_landed_day(DAY)
+    assert {t: n for t, n in again.items() if t in loaded} == loaded
+    raw = wh.changes.parsed.where(f"dt = DATE'{DAY}'").drop("topic_partition", "topic_offset")
+    assert rows_of(raw.collect()) == rows_of(direct.collect())
+    for table in S.SNAPSHOT_TABLES:
+        assert rows_of(wh.inputs.snapshots.on(table, DAY).collect()) == rows_of(inputs.snapshots.on(table, DAY).collect())
+    assert wh.load_landed_day("2030-01-01") == {}
+    assert rows_of(wh.changes.parsed.where(f"dt = DATE'{DAY}'").drop("topic_partition", "topic_offset").collect()) == rows_of(direct.collect())
+
+
+def test_only_named_tables_are_rebuilt(spark, warehouse):
+    wh, first = warehouse
+    for name in ("shop_trade_stats", "hour_stats"):
+        wh.read("ads", name).where("false").drop("dt").write.mode("overwrite").parquet(
+            os.path.join(wh.path("ads", name), f"dt={DAY}"))
+    with pytest.raises(ValueError, match="no_such_table"):
+        wh.run_tables(["shop_trade_stats", "no_such_table"], DAY)
+    assert stored(wh, "ads", "shop_trade_stats") == []
+    named = ["shop_trade_stats", "shop_order_1d", "pay_suc_fact_daily", "shop_trade_stats"]
+    ran = {r.table_name: r.row_count for r in wh.run_tables(named, DAY).collect()}
+    assert ran == {name: first[name] for name in named}
+    assert stored(wh, "ads", "hour_stats") == []
+    everything = {r.table_name: r.row_count for r in wh.run_tables("all", DAY).collect()}
+    assert everything == first and len(everything) == 54
+
+
+def test_a_run_ends_with_its_reports_as_text(spark, small_folder, warehouse, scratch):
     wh, _ = warehouse
-    out = os.path.join(scratch, "landed")
-    for q in landing.start_landing(file_change_stream(spark, small_folder, "change_feed.parquet"),
-                                   out, os.path.join(scratch, "rej"), os.path.join(scratch, "cp"),
-                                   trigger={"availableNow": True}):
-        q.awaitTermination()
-    before = rows_of(wh.changes.parsed.where(f"dt = DATE'{DAY}'")
-                     .drop("topic_partition", "topic_offset").collect())
-    loaded = wh.load_landed_day(out, DAY)
-    after = rows_of(wh.changes.parsed.where(f"dt = DATE'{DAY}'")
-                    .drop("topic_partition", "topic_offset").collect())
-    assert loaded == len(before) and after == before
-    assert wh.load_landed_day(out, "2030-01-01") == 0
+    served = jobs.open_warehouse(spark, small_folder, wh.root, serving=scratch)
+    served.write_report_files([DAY])
+    got = read_report_files(spark, scratch, RP.REPORTS, DAY)
+    want = jobs.export_report_files(spark, small_folder, DAY)
+    assert rows_of(got.collect()) == rows_of(want.collect())
+    assert {r.table_name for r in got.collect()} > {"shop_trade_stats", "combo_trade_stats"}
 
 
 def test_days_run_together_equal_days_run_one_by_one(spark, small_folder, warehouse):
