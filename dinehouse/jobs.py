@@ -403,6 +403,22 @@ def stream_paid_lines(
     return live.read_paid_lines(spark, out, start, end)
 
 
+def stream_customer_history(spark, folder, day=LAST_DAY, out=None, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """Masked customer versions kept current from the stream (drained once)."""
+    out = out or fresh_dir(spark, "customer-history")
+    stream = file_change_stream(spark, folder, "change_feed.parquet")
+    _drain([live.start_customer_history(stream, out, f"{out}/checkpoint", bootstrap_day, day, {"availableNow": True})])
+    return live.read_customer_history(spark, out)
+
+
+def stream_shop_trailing(spark, folder, day=LAST_DAY, out=None, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """Trailing totals of every shop and day kept current from the stream (drained once)."""
+    out = out or fresh_dir(spark, "shop-trailing")
+    stream = file_change_stream(spark, folder, "change_feed.parquet")
+    _drain([live.start_shop_trailing(stream, out, f"{out}/checkpoint", bootstrap_day, day, {"availableNow": True})])
+    return live.read_shop_trailing(spark, out)
+
+
 # ---------------------------------------------------------- stores, exports
 
 

@@ -192,7 +192,7 @@ def promotion_labels(snaps: Snapshots, start, end) -> DataFrame:
 
 # ---------------------------------------------------------------- customers
 
-_MASKED = [
+MASKED = [
     "id",
     f"{mask_head('phone_number')} AS phone_number",
     f"{mask_tail('username')} AS username",
@@ -213,7 +213,7 @@ def dim_customer_zip_init(log: ChangeLog, bootstrap_day) -> DataFrame:
     changes = _customer_changes(log, [S.BOOTSTRAP_INSERT], bootstrap_day, bootstrap_day)
     last = latest_per_key(changes, ["id"], ["ts", "xid"])
     return last.selectExpr(
-        *_MASKED,
+        *MASKED,
         f"{day_literal(bootstrap_day)} AS start_date",
         f"{day_literal(S.OPEN_END)} AS end_date",
         f"{day_literal(S.OPEN_END)} AS dt",
@@ -237,7 +237,7 @@ def customer_versions(log: ChangeLog, bootstrap_day, day) -> DataFrame:
     if as_date(day) > b:
         changes = _customer_changes(log, None, shift(b, 1), day)
         daily = latest_per_key(changes, ["id", "dt"], ["ts", "xid"])
-        versions = versions.unionByName(daily.selectExpr(*_MASKED, "dt AS start_date"))
+        versions = versions.unionByName(daily.selectExpr(*MASKED, "dt AS start_date"))
     return _with_end_dates(versions)
 
 
@@ -278,4 +278,4 @@ def advance_customer_versions(current: DataFrame, log: ChangeLog, start, end=Non
     )
     changes = _customer_changes(log, None, start, end or start)
     daily = latest_per_key(changes, ["id", "dt"], ["ts", "xid"])
-    return _with_end_dates(base.unionByName(daily.selectExpr(*_MASKED, "dt AS start_date")))
+    return _with_end_dates(base.unionByName(daily.selectExpr(*MASKED, "dt AS start_date")))

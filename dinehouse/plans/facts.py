@@ -203,6 +203,18 @@ def status_fact_daily(
     if require_transition:
         headers = headers.drop("old")
     lines = _lines(log, [S.INSERT, S.BOOTSTRAP_INSERT], shift(start, -k), end)
+    return status_changes_with_lines(headers, lines, event)
+
+
+def status_changes_with_lines(
+    headers: DataFrame, lines: DataFrame, event: StatusEvent, also: str = "true"
+) -> DataFrame:
+    """Updates that carry ``event``'s status, each with its order's lines of the lookback.
+
+    Works on tables and on streams; ``also`` is one more condition between an
+    update ``h`` and a line ``l``.
+    """
+    k = event.lookback_days
     created = local_date("l.create_time")
     select = _select_list(
         event.name,
@@ -215,7 +227,7 @@ def status_fact_daily(
         f"SELECT {select} FROM {{headers}} h JOIN {{lines}} l "
         "ON l.order_info_id = h.id "
         f"AND l.dt BETWEEN date_sub(h.dt, {k}) AND h.dt "
-        f"AND {created} BETWEEN date_sub(h.dt, {k}) AND h.dt",
+        f"AND {created} BETWEEN date_sub(h.dt, {k}) AND h.dt AND {also}",
         headers=headers,
         lines=lines,
     )

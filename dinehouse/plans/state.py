@@ -41,7 +41,7 @@ def state_as_of(log: ChangeLog, table: str, cut_ts: int | None = None) -> DataFr
     return latest.selectExpr(*[f"`{f}`" for f in fields], "ts AS last_ts")
 
 
-def merge_days(log: ChangeLog, table: str, start, end, path: str, staging_root: str) -> None:
+def merge_days(log: ChangeLog, table: str, start, end, path: str) -> None:
     """Merge the changes of event days [start, end] into the stored state table at ``path``.
 
     The table keeps the latest record per id (tombstones included), so
@@ -50,7 +50,7 @@ def merge_days(log: ChangeLog, table: str, start, end, path: str, staging_root:
     fields = [n for n, _ in S.CHANGE_FIELDS[table]]
     changes = log.records(table, types=ROW_TYPES, start=start, end=end, fields=fields)
     changes = changes.where("id IS NOT NULL").select("type", "ts", "xid", *fields)
-    upsert_latest(changes, path, staging_root)
+    upsert_latest(changes, path)
 
 
 def read_state(spark, path: str, table: str) -> DataFrame:

@@ -222,7 +222,7 @@ class Warehouse:
     def merge_order_state(self, days) -> None:
         """Merge the order header changes of ``days`` into the stored order state."""
         ST.merge_days(self.changes, "order_info", days[0], days[-1],
-                      self.path("state", "order_info"), self.staging)
+                      self.path("state", "order_info"))
 
     def order_state(self) -> DataFrame:
         return ST.read_state(self.spark, self.path("state", "order_info"), "order_info")
