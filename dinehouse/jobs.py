@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinehouse import schemas as S
 from dinehouse.common import as_date, shift
+from dinehouse.plans import analyses as AN
 from dinehouse.plans import dimensions as DM
 from dinehouse.plans import facts as FX
 from dinehouse.plans import payments as PY
@@ -229,6 +230,35 @@ def payment_reconciliation(spark, folder, cut_ts=LAST_DAY_END_TS) -> DataFrame:
     )
 
 
+def _day_end(day) -> int:
+    """The last second of a local day as epoch seconds."""
+    return LAST_DAY_END_TS + 86_400 * (as_date(day) - as_date(LAST_DAY)).days
+
+
+def sku_pair_affinity(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """Dish variants ordered together, against chance and existing combo meals."""
+    m = model(spark, folder, day, bootstrap_day)
+    return AN.sku_pair_affinity(m.orders, m.snaps, m.d)
+
+
+def order_progress_stats(spark, folder, day=LAST_DAY) -> DataFrame:
+    """How far the orders of each shop and day had come at the end of ``day``."""
+    log = landed_inputs(spark, folder).log
+    return AN.order_progress_stats(
+        *(ST.state_as_of(log, table, _day_end(day)) for table in ("order_info", "order_status_log"))
+    )
+
+
+def customer_retention_weekly(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """How many customers of each first week order again later."""
+    return AN.customer_retention_weekly(model(spark, folder, day, bootstrap_day).orders, day)
+
+
+def dropped_late_events(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """Payments, refunds and reviews that the daily facts leave out."""
+    return AN.dropped_late_events(landed_inputs(spark, folder).log, bootstrap_day, day)
+
+
 # ---------------------------------------------------------- change records
 
 
