@@ -391,8 +391,9 @@ class Warehouse:
 
         ``names`` is a name as in the manifest of a daily run, several, or
         ``all``.  Tables that aren't named keep their rows.  The warehouse must
-        have run ``day``, and no later day if the customer history is named.
-        Returns ``table_name, dt, row_count``.
+        have run ``day``.  The customer history is replayed up to the last day
+        that has run, as later versions depend on earlier ones.  Returns
+        ``table_name, dt, row_count``.
         """
         names = [names] if isinstance(names, str) else list(names)
         wanted = TABLES if "all" in names else list(dict.fromkeys(names))
@@ -405,7 +406,8 @@ class Warehouse:
             self.land_changes(days)
         self._snapshot_dims(days, counts, wanted)
         if CUSTOMERS in wanted:
-            counts[CUSTOMERS] = self.advance_customers(days)
+            last = max(days[0], *self.finished_days(reports=False))
+            counts[CUSTOMERS] = self.advance_customers(_days(day, last))
         self._facts_daily(days, counts, wanted)
         self._daily_summaries(days, counts, wanted)
         self._trailing_summaries(days, counts, wanted)
