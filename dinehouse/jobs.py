@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from dinehouse import schemas as S
 from dinehouse.common import as_date, shift
 from dinehouse.plans import analyses as AN
+from dinehouse.plans import audits as AU
 from dinehouse.plans import dimensions as DM
 from dinehouse.plans import facts as FX
+from dinehouse.plans import forecast as FC
 from dinehouse.plans import payments as PY
 from dinehouse.plans import reach as RC
 from dinehouse.plans import reports as RP
@@ -41,27 +43,27 @@ from dinehouse.streaming.source import file_change_stream
 
 BOOTSTRAP_DAY = "2025-03-30"
 LAST_DAY = "2025-04-13"
+# A week before the last day, so that a forecast can be held against what happened.
+FORECAST_DAY = "2025-04-06"
 # The last second of 2025-03-30 local time (UTC+8).
 BOOTSTRAP_DAY_END_TS = 1743350399
 # The last second of 2025-04-13 local time.
 LAST_DAY_END_TS = 1744559999
 
 
-_FACT_LAYERS: dict[tuple, Model] = {}
-
-
 def model(spark: SparkSession, folder: str, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY) -> Model:
     """The warehouse model of ``folder`` as of ``day``.
 
-    Its facts are materialised once per process (like the raw layer they
-    are derived from) and shared by every job asking for the same days; the
-    summaries and reports on top are planned afresh for each call.
+    Its facts are materialised once for the inputs (like the raw layer they
+    are derived from) and shared by every job asking for the same days, until
+    an input file changes; the summaries and reports on top are planned afresh
+    for each call.
     """
     inputs = landed_inputs(spark, folder)
-    key = (id(inputs), str(bootstrap_day), str(day))
-    base = _FACT_LAYERS.get(key)
+    key = (str(bootstrap_day), str(day))
+    base = inputs.layers.get(key)
     if base is None:
-        base = _FACT_LAYERS[key] = Model(inputs, bootstrap_day, day)
+        base = inputs.layers[key] = Model(inputs, bootstrap_day, day)
     return Model.sharing_facts(base)
 
 
@@ -259,6 +261,33 @@ def dropped_late_events(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY
     return AN.dropped_late_events(landed_inputs(spark, folder).log, bootstrap_day, day)
 
 
+def sku_portions_1d(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """Portions of each dish variant that a shop's kitchen prepared each day."""
+    m = model(spark, folder, day, bootstrap_day)
+    return AN.sku_portions_1d(m.orders, m.snaps, m.b, m.d)
+
+
+def customer_trade_profile(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """What each customer ordered, paid, got back and reviewed up to ``day``."""
+    return AN.customer_trade_profile(model(spark, folder, day, bootstrap_day))
+
+
+def shop_sales_forecast(spark, folder, day=FORECAST_DAY, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """Sales to expect at each shop in the week after ``day``."""
+    return FC.shop_sales_forecast(model(spark, folder, day, bootstrap_day).shop_order_1d, day)
+
+
+def broken_references(spark, folder, day=LAST_DAY) -> DataFrame:
+    """Ids in the source tables that name no row, as of the end of ``day``."""
+    inputs = landed_inputs(spark, folder)
+    return AU.broken_references(inputs.log, inputs.snapshots, day, _day_end(day))
+
+
+def master_data_changes(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
+    """What changed from day to day in shops, regions, promotions and the menu."""
+    return AU.master_data_changes(landed_inputs(spark, folder).snapshots, bootstrap_day, day)
+
+
 # ---------------------------------------------------------- change records
 
 

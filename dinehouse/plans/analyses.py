@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from dinehouse import schemas as S
 from dinehouse.common import shift, sql
-from dinehouse.functions import day_literal, local_date, local_time
+from dinehouse.functions import day_literal, local_date, local_time, ratio_half_up
+from dinehouse.plans import dimensions as DM
 from dinehouse.plans import facts as FX
+from dinehouse.plans.model import Model
 from dinehouse.sources.feed import ChangeLog
 from dinehouse.sources.snapshots import Snapshots
 
@@ -180,3 +182,92 @@ def dropped_late_events(log: ChangeLog, bootstrap_day, day) -> DataFrame:
                             fields=["id", "create_time", "status", "actual_amount"]),
         kept=kept,
     )
+
+
+def sku_portions_1d(lines: DataFrame, snaps: Snapshots, bootstrap_day, day) -> DataFrame:
+    """Per shop, day and dish variant: portions ordered singly and as part of combo meals.
+
+    A combo holds one portion of each of its members of that day.  A combo that
+    no snapshot has, or without members, gives none.
+    """
+    return sql(
+        f"""
+        WITH ordered AS (
+          SELECT dt, shop_id, product_sku_id, product_group_id, sum(coalesce(sku_num, 0)) AS n
+          FROM {{lines}} WHERE dt <= {day_literal(day)}
+          GROUP BY dt, shop_id, product_sku_id, product_group_id
+        ),
+        portions AS (
+          SELECT dt, shop_id, product_sku_id, n AS single, 0L AS combo
+          FROM ordered WHERE product_sku_id IS NOT NULL
+          UNION ALL
+          SELECT o.dt, o.shop_id, explode(c.product_group_sku_ids), 0L, o.n
+          FROM ordered o JOIN {{combos}} c
+            ON c.dt = greatest(o.dt, {day_literal(bootstrap_day)}) AND c.product_group_id = o.product_group_id
+        )
+        SELECT dt, shop_id, product_sku_id, sum(single) AS single_portions,
+               sum(combo) AS combo_portions, sum(single + combo) AS portions
+        FROM portions GROUP BY dt, shop_id, product_sku_id
+        """,
+        lines=lines,
+        combos=DM.combo_labels(snaps, bootstrap_day, day),
+    )
+
+
+def customer_trade_profile(m: Model) -> DataFrame:
+    """One row per customer: orders, amounts and reviews so far, with masked name and phone.
+
+    Holds everyone with an open version or a line, so also those who never
+    ordered.  Lines are reduced by order before anything distinct is counted.
+    """
+    zero = f"CAST(0 AS {MONEY})"
+    return sql(
+        f"""
+        WITH people AS (
+          SELECT id AS customer_id, phone_number, username FROM {{versions}}
+          WHERE end_date = {day_literal(S.OPEN_END)}
+        ),
+        ordered AS (
+          SELECT customer_id, min(first) AS first_order_date, max(last) AS last_order_date,
+                 count(DISTINCT order_info_id) AS order_count,
+                 count(DISTINCT CASE WHEN reduced THEN order_info_id END) AS order_reduce_count,
+                 count(DISTINCT shop_id) AS shop_count, sum(amount) AS order_amount
+          FROM (
+            SELECT customer_id, order_info_id, shop_id, min(dt) AS first, max(dt) AS last,
+                   max(promotion_id IS NOT NULL) AS reduced, sum(split_actual_amount) AS amount
+            FROM {{orders}} WHERE customer_id IS NOT NULL GROUP BY customer_id, order_info_id, shop_id
+          ) GROUP BY customer_id
+        ),
+        paid AS (
+          SELECT customer_id, sum(split_actual_amount) AS pay_suc_amount
+          FROM {{paid}} WHERE customer_id IS NOT NULL GROUP BY customer_id
+        ),
+        refunded AS (
+          SELECT customer_id, sum(split_actual_amount) AS refund_pay_suc_amount
+          FROM {{refunded}} WHERE customer_id IS NOT NULL GROUP BY customer_id
+        ),
+        reviewed AS (
+          SELECT customer_id, count(order_info_id) AS comment_count,
+                 {ratio_half_up("sum(CAST(rating AS BIGINT))", "count(rating)")} AS avg_rating
+          FROM (
+            SELECT customer_id, order_info_id, max(rating) AS rating
+            FROM {{reviews}} WHERE customer_id IS NOT NULL GROUP BY customer_id, order_info_id
+          ) GROUP BY customer_id
+        )
+        SELECT customer_id, phone_number, username, first_order_date, last_order_date,
+               coalesce(order_count, 0) AS order_count,
+               coalesce(order_reduce_count, 0) AS order_reduce_count,
+               coalesce(shop_count, 0) AS shop_count,
+               CAST(coalesce(order_amount, {zero}) AS {MONEY}) AS order_amount,
+               CAST(coalesce(pay_suc_amount, {zero}) AS {MONEY}) AS pay_suc_amount,
+               CAST(coalesce(refund_pay_suc_amount, {zero}) AS {MONEY}) AS refund_pay_suc_amount,
+               coalesce(comment_count, 0) AS comment_count, avg_rating
+        FROM people FULL JOIN ordered USING (customer_id) FULL JOIN paid USING (customer_id)
+        FULL JOIN refunded USING (customer_id) FULL JOIN reviewed USING (customer_id)
+        """,
+        versions=DM.customer_versions(m.log, m.b, m.d),
+        orders=m.orders,
+        paid=m.paid,
+        refunded=m.refunded,
+        reviews=m.reviews,
+    )

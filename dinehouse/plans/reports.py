@@ -218,7 +218,7 @@ def sku_hour_stats(m: Model) -> DataFrame:
     """Per dish variant and hour of ``D``, labelled from the SKUs of ``D``."""
     return sql(
         f"""
-        SELECT /*+ BROADCAST(l) */ {day_literal(m.d)} AS dt, a.hour, a.product_sku_id,
+        SELECT {day_literal(m.d)} AS dt, a.hour, a.product_sku_id,
                l.product_sku_name, l.product_sku_price,
                a.order_amount, a.order_count, a.order_user_count
         FROM (
@@ -240,7 +240,7 @@ def combo_hour_stats(m: Model) -> DataFrame:
     """Per combo meal and hour of ``D``, labelled from the combos of ``D``."""
     return sql(
         f"""
-        SELECT /*+ BROADCAST(l) */ {day_literal(m.d)} AS dt, a.hour, a.product_group_id,
+        SELECT {day_literal(m.d)} AS dt, a.hour, a.product_group_id,
                l.product_group_name, l.product_group_original_price, l.product_group_price,
                l.product_group_sku_ids, a.order_amount, a.order_count, a.order_user_count
         FROM (
@@ -337,9 +337,14 @@ def _rolled_up(m: Model, group_cols: Sequence[str], user_key: str) -> DataFrame:
     )
     users = sql(
         f"""
-        SELECT /*+ BROADCAST(l) */ f.dt, f.customer_id, l.product_spu_id, l.product_category_id
-        FROM {{orders}} f LEFT JOIN {{labels}} l ON l.product_sku_id = f.product_sku_id
-        WHERE {in_window(m.d, max(WINDOWS), "f.dt")} AND f.product_sku_id IS NOT NULL
+        SELECT f.dt, f.customer_id, l.product_spu_id, l.product_category_id
+        FROM (
+          SELECT product_sku_id, customer_id, max(dt) AS dt
+          FROM {{orders}}
+          WHERE {in_window(m.d, max(WINDOWS))} AND product_sku_id IS NOT NULL AND customer_id IS NOT NULL
+          GROUP BY product_sku_id, customer_id
+        ) f
+        LEFT JOIN {{labels}} l ON l.product_sku_id = f.product_sku_id
         """,
         orders=m.orders,
         labels=dims.sku_labels(m.snaps, m.d, m.d),
@@ -493,7 +498,7 @@ def spu_comment_stats(m: Model) -> DataFrame:
                     [*S.SPU, "comment_count", "good_comment_count"])
     rated = sql(
         """
-        SELECT /*+ BROADCAST(l) */ f.dt, f.order_info_id, f.rating, l.product_spu_id
+        SELECT f.dt, f.order_info_id, f.rating, l.product_spu_id
         FROM {reviews} f LEFT JOIN {labels} l ON l.product_sku_id = f.product_sku_id
         WHERE f.product_sku_id IS NOT NULL
         """,

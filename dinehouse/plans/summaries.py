@@ -3,10 +3,9 @@
 A daily summary aggregates one fact per entity and day, then attaches labels
 from the snapshot of the later of that day and the bootstrap day.
 Aggregating before labelling keeps every label join small: labels meet one
-row per entity and day, never the lines.  The two summaries that need a
-label per line (payments need the promotion's cost share, dish reviews need
-each SKU's dish) join a fixed-size promotion or menu table, which is
-broadcast to the lines.
+row per entity and day, never the lines.  Two summaries need a label before
+they can aggregate: payments the promotion's cost share, dish reviews each
+SKU's dish.  They first reduce the lines by promotion, or by order and SKU.
 
 A trailing summary sums the daily rows of each window grouped by the key and
 all its labels (so a renamed shop gives one row per name), and recounts
@@ -43,15 +42,13 @@ def _daily(
     out_measures: Sequence[str],
     bootstrap_day,
     day,
-    broadcast_labels: bool = False,
 ) -> DataFrame:
     """Aggregate ``facts`` by (dt, key), then label from snapshot day max(dt, B)."""
-    hint = "/*+ BROADCAST(l) */" if broadcast_labels else ""
     label_select = ", ".join(f"l.`{c}`" for c in label_cols if c != key)
     label_select = f", {label_select}" if label_select else ""
     return sql(
         f"""
-        SELECT {hint} a.dt, a.`{key}`{label_select}, {", ".join(f"a.`{m}`" for m in out_measures)}
+        SELECT a.dt, a.`{key}`{label_select}, {", ".join(f"a.`{m}`" for m in out_measures)}
         FROM (
           SELECT dt, `{key}`, {", ".join(measures)}
           FROM {{facts}}
@@ -102,12 +99,16 @@ def shop_pay_suc_1d(paid: DataFrame, snaps: Snapshots, bootstrap_day, day) -> Da
     """
     shared = sql(
         f"""
-        SELECT /*+ BROADCAST(p) */ f.dt, f.shop_id, f.split_actual_amount, f.split_reduce_amount,
+        SELECT f.dt, f.shop_id, f.split_actual_amount, f.split_reduce_amount,
                coalesce(p.company_share, CAST(0 AS {MONEY})) AS share
-        FROM {{paid}} f
+        FROM (
+          SELECT dt, shop_id, promotion_id,
+                 CAST(sum(split_actual_amount) AS {MONEY}) AS split_actual_amount,
+                 CAST(sum(split_reduce_amount) AS {MONEY}) AS split_reduce_amount
+          FROM {{paid}} WHERE dt <= {day_literal(day)} GROUP BY dt, shop_id, promotion_id
+        ) f
         LEFT JOIN {{promos}} p
           ON p.dt = {_label_day(bootstrap_day, "f.dt")} AND p.promotion_id = f.promotion_id
-        WHERE f.dt <= {day_literal(day)}
         """,
         paid=paid,
         promos=dims.promotion_labels(snaps, bootstrap_day, day),
@@ -188,7 +189,6 @@ def promotion_order_1d(orders: DataFrame, snaps: Snapshots, bootstrap_day, day)
         ["total_reduce_amount", "total_activity_order_count", "total_activity_user_count"],
         bootstrap_day,
         day,
-        broadcast_labels=True,
     )
     return out.select(
         "dt", *S.PROMO, "total_reduce_amount", "total_activity_order_count",
@@ -214,7 +214,6 @@ def sku_order_1d(orders: DataFrame, snaps: Snapshots, bootstrap_day, day) -> Dat
         ["order_amount", "order_user_count", "order_reduce_count", "order_reduce_amount"],
         bootstrap_day,
         day,
-        broadcast_labels=True,
     )
     return out.select(
         "dt", *S.SKU, *S.SPU, *S.CATEGORY, "order_amount", "order_user_count",
@@ -238,7 +237,6 @@ def combo_order_1d(orders: DataFrame, snaps: Snapshots, bootstrap_day, day) -> D
         ["order_amount", "order_user_count", "order_reduce_amount"],
         bootstrap_day,
         day,
-        broadcast_labels=True,
     )
     return out.select("dt", *S.COMBO, "order_amount", "order_user_count", "order_reduce_amount")
 
@@ -253,14 +251,17 @@ def spu_comment_1d(reviews: DataFrame, snaps: Snapshots, bootstrap_day, day) ->
         f"""
         SELECT dt, product_spu_id, product_spu_description, product_spu_name,
                count(DISTINCT order_info_id) AS comment_count,
-               count(DISTINCT CASE WHEN rating = 5 THEN order_info_id END) AS good_comment_count
+               count(DISTINCT CASE WHEN good THEN order_info_id END) AS good_comment_count
         FROM (
-          SELECT /*+ BROADCAST(l) */ f.dt, f.order_info_id, f.rating,
+          SELECT f.dt, f.order_info_id, f.good,
                  l.product_spu_id, l.product_spu_description, l.product_spu_name
-          FROM {{reviews}} f
+          FROM (
+            SELECT dt, order_info_id, product_sku_id, max(rating = 5) AS good
+            FROM {{reviews}} WHERE dt <= {day_literal(day)} AND product_sku_id IS NOT NULL
+            GROUP BY dt, order_info_id, product_sku_id
+          ) f
           LEFT JOIN {{labels}} l
             ON l.dt = {_label_day(bootstrap_day, "f.dt")} AND l.product_sku_id = f.product_sku_id
-          WHERE f.dt <= {day_literal(day)} AND f.product_sku_id IS NOT NULL
         )
         GROUP BY dt, product_spu_id, product_spu_description, product_spu_name
         """,
@@ -285,7 +286,6 @@ def combo_comment_1d(reviews: DataFrame, snaps: Snapshots, bootstrap_day, day) -
         ["comment_count", "good_comment_count", "total_comment_rating"],
         bootstrap_day,
         day,
-        broadcast_labels=True,
     )
     return out.select(
         "dt", *S.COMBO, "comment_count", "good_comment_count", "total_comment_rating"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +19,15 @@ FEED_DDL = (
 
 @dataclass
 class Inputs:
-    """The raw feed, its landed change log and the snapshot tables."""
+    """The raw feed, its landed change log and the snapshot tables.
+
+    ``layers`` keeps what was materialised from them, so that it goes when they do.
+    """
 
     feed: DataFrame
     log: ChangeLog
     snapshots: Snapshots
+    layers: dict = field(default_factory=dict)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, ddl: str | None = None) -> DataFrame:

@@ -24,6 +24,8 @@ import hashlib
 import pytest
 
 from dinehouse import schemas as S
+from dinehouse.plans import analyses as AN
+from dinehouse.plans import audits as AU
 from dinehouse.plans import dimensions as DM
 from dinehouse.plans import facts as FX
 from dinehouse.plans.model import Model
@@ -63,6 +65,10 @@ def chain_feed() -> Feed:
         f.add("order_info", "update", when, row | {"status": status, "update_time": when, "rating": rating},
               old={"status": 1})
 
+    for id_, name in ((7, "Ann"), (8, "Bo"), (10, "Cy")):
+        f.add("customer", "bootstrap-insert", copied,
+              {"id": id_, "create_time": copied, "update_time": copied, "phone_number": "1380000", "username": name})
+
     order(3, "2024-01-25 12:00:00", "2", "7", [("12", None, "8.00")], "0.00", "8.00", None, 5, 3)
     order(2, "2024-02-05 12:00:00", "2", "8", [(None, "20", "20.00")] * 2, "10.00", "30.00", "9", 6)
     order(1, "2024-02-06 10:00:00", "1", "7", [("10", None, "20.00"), ("11", None, "10.00")],
@@ -475,3 +481,63 @@ REPORT_ROWS = {
 @pytest.mark.parametrize("name", REPORT_ROWS)
 def test_report(chain, name):
     check(REPORTS[name](chain), *REPORT_ROWS[name])
+
+
+def test_portions(chain):
+    """Combo 20 brings one portion each of 10 and 12."""
+    check(AN.sku_portions_1d(chain.orders, chain.snaps, B, D),
+          "dt shop_id product_sku_id single_portions combo_portions portions", """
+        2024-01-25 2 12 1 0 1
+        2024-02-05 2 10 0 2 2
+        2024-02-05 2 12 0 2 2
+        2024-02-06 1 10 1 0 1
+        2024-02-06 1 11 1 0 1
+        2024-02-08 3 11 1 0 1
+        2024-02-09 - 99 1 0 1
+        2024-02-09 1 10 1 1 2
+        2024-02-09 1 11 1 0 1
+        2024-02-09 1 12 0 1 1
+        2024-02-09 2 10 0 2 2
+        2024-02-09 2 12 0 2 2""")
+
+
+def test_customer_profiles(chain):
+    """Customer 9 has no version, customer 10 no order."""
+    check(AN.customer_trade_profile(chain),
+          "customer_id phone_number username first_order_date last_order_date order_count order_reduce_count"
+          " shop_count order_amount pay_suc_amount refund_pay_suc_amount comment_count avg_rating", """
+        7 138* n* 2024-01-25 2024-02-09 3 2 2 62.00 62.00 0.00 3 4.00
+        8 138* o* 2024-02-05 2024-02-05 1 1 1 30.00 30.00 30.00 0 -
+        9 - - 2024-02-08 2024-02-09 2 1 2 48.00 48.00 12.00 1 5.00
+        10 138* y* - - 0 0 0 0.00 0.00 0.00 0 -""")
+
+
+def test_broken_references(chain):
+    """Order 7 has no header; its line and the log name what the other tables lack."""
+    check(AU.broken_references(chain.log, chain.snaps, D, 2_000_000_000),
+          "table_name column_name missing_id row_count", """
+        order_info customer_id 9 2
+        order_detail customer_id 9 3
+        order_detail order_info_id 7 1
+        order_detail product_sku_id 99 1
+        order_info promotion_id 9 2
+        shop_snap region_id 99999 1""")
+
+
+def test_master_data_changes(spark, chain):
+    changed = AU.master_data_changes(chain.snaps, B, D)
+    columns = "dt table_name id change column_name old_value new_value"
+    renamed = """
+        2024-02-09 shop_snap 1 changed name North NorthGate
+        2024-02-09 sku_snap 10 changed price 8.00 9.00"""
+    check(changed, columns, renamed)
+    tables = dict(chain.snaps._tables)
+    tables["combo_sku_snap"] = tables["combo_sku_snap"].where(f"dt < '{D}' OR product_sku_id = '10'")
+    # Promotion 1 is away for a day; dish 6 comes on the last day and has no description before or after.
+    tables["promotion_snap"] = tables["promotion_snap"].where("dt <> '2024-02-08'")
+    tables["dish_snap"] = tables["dish_snap"].where(f"id <> '6' OR dt = '{D}'")
+    check(AU.master_data_changes(Snapshots(tables), B, D), columns, renamed + """
+        2024-02-09 combo_snap 20 changed product_sku_ids 10,12 10
+        2024-02-08 promotion_snap 1 removed - - -
+        2024-02-09 promotion_snap 1 added - - -
+        2024-02-09 dish_snap 6 added - - -""")
