@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from dinehouse.llm.text import WORD
 
-#: A line of prose ends with one of these, perhaps inside quotes or brackets.
-SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*\s*$"""
+#: A line of prose ends with one of these, perhaps inside quotes or brackets: Latin, Greek
+#: and Cyrillic, Armenian, Arabic and Urdu, Indic, Burmese, Ethiopic, Khmer, Chinese and Japanese.
+ENDS = ".!?:;…" "։" "؟؛۔" "।॥" "၊။" "፡።፧" "។៕" "。！？｡"
+#: Scripts that write no mark at a sentence's end: their letters, vowel signs and digits may end a line.
+UNMARKED = r"\p{IsThai}\p{IsLao}\p{IsTibetan}"
+SENTENCE_END = rf"""[{ENDS}{UNMARKED}]["'”’»」』)\]]*\s*$"""
 #: Symbols that prose has few of: markup signs and repeated exclamation marks.
 NOISE = r"[#*$%&|<>]+|[!?]{2,}"
 #: Phrases of page furniture.
@@ -23,14 +27,16 @@ MOST_LOST = 0.3
 def clean_lines(docs: DataFrame) -> DataFrame:
     """Measures every document and removes its lines that fail a rule.
 
-    A line fails without a sentence's end, with noise in more than a tenth as
+    A line fails without a sentence's end in its script (Thai, Lao and Tibetan have
+    none), with noise in more than a tenth as
     many places as it has words, as navigation (three or more items between
     bars), or as boilerplate of at most 30 words.  Returns ``doc_id, n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept``, the
     cleaned ``text`` and ``lost``, the share of characters in removed lines.  A
     document fails the base rules with under 50 words or with over half of them
     in repeated three-word windows; it is kept if it passes them and loses at
-    most `MOST_LOST`.  A null text counts as empty.
+    most `MOST_LOST`.  A null text counts as empty; a repeated row is judged like any other,
+    and an empty table gives an empty result.
     """
     parts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", "text",

@@ -6,6 +6,8 @@ All texts here are made up.
 import hashlib
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -185,6 +187,39 @@ def test_mix_of_sources_that_tie(spark):
         assert [round(r.target, 6) for r in found] == want
 
 
+def test_clean_text_of_other_scripts_is_kept(spark):
+    """Made-up lines of ten words each, without a full stop in the Latin sense."""
+    ends = {"हिन्दी": "।", "عربي": "؟", "اردو": "۔", "ไทย": "", "ລາວ": "", "አማርኛ": "።", "中文": "。", "Latin": "."}
+    rows = []
+    for n, (word, end) in enumerate(ends.items()):
+        rows.append((n, "\n".join(" ".join(f"{word[:1]}{i}{j}{word}" for j in range(10)) + end for i in range(6))))
+        rows.append((n + 100, rows[-1][1].replace("\n", "\n| a | b | c |\n" * 9)))
+    rows.append((8, rows[-2][1].replace(".", "")))
+    found = {r.doc_id: r for r in clean_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {n for n, r in found.items() if r.kept} == set(range(8))
+    assert all(found[n].text == found[n + 100].text == rows[2 * n][1] for n in range(8))
+
+
+def test_quality_measures_match_plain_counting(spark):
+    """Against a count in plain Python, on made-up texts from a few words."""
+    draw = random.Random(5)
+    rows = [(n, "".join(draw.choice(["a", "b", "c#", "é", "$", "x"]) + draw.choice([" ", " ", "\n", "\t", "\u00a0"])
+                        for _ in range(draw.choice([0, 1, 2, 3, 20, 90])))) for n in range(60)]
+
+    def plain(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        often = Counter(windows)
+        repeated = len({i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(3)})
+        return (len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"),
+                len(lines) - len(set(lines)), repeated, len(words) < 50 or 100 * repeated > 50 * len(words))
+
+    found = clean_lines(spark.createDataFrame(rows, "doc_id long, text string")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == {n: plain(text) for n, text in rows}
+
+
 def test_quality_measures(docs, none):
     found = {(r.doc_id, r.n_words): r for r in clean_lines(docs).collect()}
     assert found[1, 90].kept and found[5, 0].base_failed and not found[10, 3].kept
