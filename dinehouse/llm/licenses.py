@@ -1,14 +1,14 @@
 """Finds license notices by how much a known one helps to compress a text.
 
 A text that repeats a notice compresses to almost nothing with that notice as a
-dictionary, whatever its line breaks.  The templates that save something are
-then compared with the text word by word, which confirms or rejects them.
+dictionary, whatever its line breaks.  The templates are ranked by the bytes
+that they save and compared with the text word by word in that order; the first
+one whose wording the text has is the notice.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -91,8 +91,6 @@ SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AN
 TELLING = re.compile(r"\d|^(apache|mit|gnu|general|lesser|library|affero|bsd|isc|mozilla|eclipse|boost"
                      r"|creative|sharealike|noncommercial|noderivatives|cc|by|nc|sa|nd)$")
 WORDS = re.compile(r"[^\W_]+(?:\.\d+)*")
-#: So many characters before a cue are searched for the beginning of a notice.
-BEFORE = 400
 LEAST_SHARED = 0.85
 
 
@@ -100,14 +98,15 @@ def license_notices(docs: DataFrame) -> DataFrame:
     """One row for each notice found in the whole texts of `docs`.
 
     Returns ``doc_id, license, first, last`` (characters, from 0, `last` not
-    included), ``saved``, the share of bytes that the template saves, and
-    ``differences``: the words that the text lacks (``-word``) or adds
-    (``+word``).  Null texts and texts without a notice give no row.
+    included), ``saved``, the compressed bytes that the template saves (null for a
+    tag, which names its license itself), and ``differences``: the words that the
+    text lacks (``-word``) or adds (``+word``).  Null texts, texts without a
+    notice and empty tables give no row; repeated rows repeat their notices.
     """
     notice = T.StructType([
         T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("license", T.StringType()),
         T.StructField("first", T.LongType()), T.StructField("last", T.LongType()),
-        T.StructField("saved", T.DoubleType()), T.StructField("differences", T.ArrayType(T.StringType())),
+        T.StructField("saved", T.LongType()), T.StructField("differences", T.ArrayType(T.StringType())),
     ])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,14 +116,14 @@ def license_notices(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(rows[0], pa.int64())), pa.array(rows[1], pa.string()),
                  pa.array(rows[2], pa.int64()), pa.array(rows[3], pa.int64()),
-                 pa.array(rows[4], pa.float64()), pa.array(rows[5], pa.list_(pa.string()))],
+                 pa.array(rows[4], pa.int64()), pa.array(rows[5], pa.list_(pa.string()))],
                 notice.names,
             )
 
     return docs.where(F.col("text").rlike(CUE)).select("doc_id", "text").mapInArrow(scan, notice)
 
 
-def notices(text: str) -> list[tuple[str, int, int, float, list[str]]]:
+def notices(text: str) -> list[tuple[str, int, int, int | None, list[str]]]:
     """License, first and last character, saving and differences of each notice."""
     found, done = [], 0
     for cue in re.finditer(CUE, text):
@@ -132,7 +131,7 @@ def notices(text: str) -> list[tuple[str, int, int, float, list[str]]]:
             continue
         tag = SPDX.match(text, max(0, cue.start() - len("SPDX-")))
         if tag:
-            match = (tag[1], tag.start(), tag.end(), saving(tag[0], *compressors_of(tag[0])), [])
+            match = (tag[1], tag.start(), tag.end(), None, [])
         else:
             match = best_template(text, done, cue.start())
         if match:
@@ -141,46 +140,55 @@ def notices(text: str) -> list[tuple[str, int, int, float, list[str]]]:
     return found
 
 
-def best_template(text: str, done: int, cue: int) -> tuple[str, int, int, float, list[str]] | None:
-    """The template whose wording the text has around the cue at `cue`, if any.
+def best_template(text: str, done: int, cue: int) -> tuple[str, int, int, int, list[str]] | None:
+    """The template that saves most of those whose wording the text has around the cue at `cue`.
 
     A template is compared from as many words before the cue as it has before
     its own, whatever line they stand on, but not from before `done`.
     """
-    earlier = [w.start() for w in WORDS.finditer(text, max(done, cue - BEFORE), cue)]
-    likely = []
+    earlier = words_before(text, done, cue)
+    ranked = []
     for name, wanted, lead, plain, primed in compressors():
         start = [*earlier, cue][-1 - min(lead, len(earlier))]
         there = list(islice(WORDS.finditer(text, start), len(wanted) + len(wanted) // 8 + 2))
-        likely.append((saving(text[start : there[-1].end()], plain, primed), name, wanted, there))
-    confirmed = []
-    for saved, name, wanted, there in likely:
+        ranked.append((saving(text[start : there[-1].end()], plain, primed), name, wanted, there))
+    ranked.sort(key=lambda r: -r[0])
+    for saved, name, wanted, there in ranked:
+        if saved <= 0:
+            break
         given = [w[0].lower() for w in there]
-        if saved <= 0 or (Counter(wanted) & Counter(given)).total() < LEAST_SHARED * len(wanted):
-            continue
         same = [b for b in SequenceMatcher(None, wanted, given, autojunk=False).get_matching_blocks() if b.size]
-        if not same:
+        if not same or there[same[0].b].start() > cue:  # another notice, which has a cue of its own
             continue
         first, last = same[0].b, same[-1].b + same[-1].size
-        if there[first].start() > cue:  # another notice, which has a cue of its own
-            continue
         kept = {i for b in same for i in range(b.a, b.a + b.size)}
         used = {i for b in same for i in range(b.b, b.b + b.size)}
         lacks = [w for i, w in enumerate(wanted) if i not in kept]
         adds = [given[i] for i in range(first, last) if i not in used]
         if len(kept) >= LEAST_SHARED * (len(wanted) + len(adds)) and not any(map(TELLING.search, lacks + adds)):
-            confirmed.append((len(kept), saved, (
-                name, there[first].start(), there[last - 1].end(), saved,
-                [f"-{w}" for w in lacks] + [f"+{w}" for w in adds],
-            )))
-    return max(confirmed, key=lambda c: c[:2])[2] if confirmed else None
-
-
-def saving(block: str, plain: zstandard.ZstdCompressor, primed: zstandard.ZstdCompressor) -> float:
-    """The share of a block's compressed bytes that a known wording saves."""
+            return (name, there[first].start(), there[last - 1].end(), saved,
+                    [f"-{w}" for w in lacks] + [f"+{w}" for w in adds])
+    return None
+
+
+def words_before(text: str, done: int, cue: int) -> list[int]:
+    """Where the last words before a cue begin: at least as many as any template has there."""
+    most = max(lead for _, _, lead, _, _ in compressors())
+    reach = 200
+    while True:
+        start = max(done, cue - reach)
+        found = [w.start() for w in WORDS.finditer(text, start, cue)]
+        if start == done:
+            return found
+        if len(found) > most:
+            return found[1:]  # the first one may be cut
+        reach *= 2
+
+
+def saving(block: str, plain: zstandard.ZstdCompressor, primed: zstandard.ZstdCompressor) -> int:
+    """By how many bytes a known wording shortens a compressed block."""
     data = block.encode("utf-8", "replace")
-    before = len(plain.compress(data))
-    return (before - len(primed.compress(data))) / before
+    return len(plain.compress(data)) - len(primed.compress(data))
 
 
 def compressors_of(wording: str) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]:
