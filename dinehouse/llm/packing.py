@@ -4,7 +4,7 @@ Documents become pieces no longer than a sequence.  The pieces are dealt out
 evenly to groups of a bounded size; each group is packed on its own, first by
 best fit, then by a local search that moves and swaps pieces between underfull
 sequences as long as the sum of squared fills rises, which drains the emptiest
-sequences until they vanish.  A group wastes at most about one sequence.
+sequences until they vanish.  The emptiest sequence of a group goes on into the next one.
 
 Where the documents have an order, a group is a stretch of it, and sequences are
 numbered along it: packing moves a piece only within its stretch.
@@ -18,7 +18,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +28,10 @@ from dinehouse.session import stored
 
 #: Rows of one outgoing batch, which bounds the memory of a Python worker.
 BATCH = 2_000
-#: An order is kept in at least so many stretches, if each has enough pieces to fill sequences well.
-STRETCHES, STRETCH_ROWS = 50, 200
+#: Pieces that are packed together: more fill sequences better, fewer keep to an order more closely.
+GROUP_ROWS, STRETCH_ROWS = 5_000, 300
+#: A task packs group after group; large tables get tasks of so many rows.
+TASK_ROWS = 200_000
 
 
 def token_pieces(
@@ -80,7 +81,7 @@ def token_pieces(
 
 
 def pack(
-    pieces: DataFrame, capacity: int, group_rows: int = 5_000, order: Sequence[str] = ()
+    pieces: DataFrame, capacity: int, group_rows: int | None = None, order: Sequence[str] = ()
 ) -> DataFrame:
     """Places each piece in a sequence: adds ``sequence_id`` and ``offset``.
 
@@ -92,9 +93,9 @@ def pack(
     """
     kept = stored(pieces.drop("sequence_id", "offset"), "pieces")
     count = kept.count()
-    groups = max(1, -(-count // group_rows))
-    if order:
-        groups = max(groups, min(STRETCHES, count // STRETCH_ROWS))
+    group_rows = group_rows or (STRETCH_ROWS if order else GROUP_ROWS)
+    spread = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(1, min(-(-count // group_rows), max(spread, -(-count // TASK_ROWS))))
     schema = T.StructType([
         *kept.schema.fields,
         T.StructField("sequence_id", T.LongType()),
@@ -102,30 +103,57 @@ def pack(
     ])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group = [b for b in batches if b.num_rows]
-        if not group:
-            return
-        table = pa.Table.from_batches(group)
-        lengths = table["length"].to_numpy()
-        sequence = pack_lengths(lengths, capacity)
-        if order:
-            sequence = numbered_along(sequence, pc.sort_indices(table, [(c, "ascending") for c in order]).to_numpy())
-        by_sequence = np.argsort(sequence, kind="stable")
-        filled = np.cumsum(lengths[by_sequence]) - lengths[by_sequence]
-        ranked = sequence[by_sequence]
-        first = np.searchsorted(ranked, ranked)  # each row's first one of its sequence
-        number = (TaskContext.get().partitionId() << 32) + ranked
-        for at in range(0, len(by_sequence), BATCH):
-            part = slice(at, at + BATCH)
-            rows = table.take(pa.array(by_sequence[part])).append_column(
-                "sequence_id", pa.array(number[part], pa.int64())
-            ).append_column("offset", pa.array(filled[part] - filled[first[part]], pa.int64()))
-            yield from rows.combine_chunks().to_batches()
-
-    dealt = kept.repartitionByRange(groups, *order) if order else kept.repartition(groups)
+        number = TaskContext.get().partitionId() << 40
+        groups = groups_of(batches, group_rows)
+        table = next(groups, None)
+        while table:
+            following = next(groups, None)
+            lengths = table["length"].to_numpy()
+            sequence = pack_lengths(lengths, capacity)
+            if order:
+                sequence = numbered_along(sequence)
+            by_sequence = np.argsort(sequence, kind="stable")
+            if following:  # the emptiest sequence is filled up with the next group
+                open_one = np.bincount(sequence, lengths).argmin()
+                left = sequence[by_sequence] == open_one
+                following = pa.concat_tables([table.take(pa.array(by_sequence[left])), following])
+                by_sequence = by_sequence[~left]
+            filled = np.cumsum(lengths[by_sequence]) - lengths[by_sequence]
+            ranked = sequence[by_sequence]
+            first = np.searchsorted(ranked, ranked)  # each row's first one of its sequence
+            for at in range(0, len(by_sequence), BATCH):
+                part = slice(at, at + BATCH)
+                rows = table.take(pa.array(by_sequence[part])).append_column(
+                    "sequence_id", pa.array(number + ranked[part], pa.int64())
+                ).append_column("offset", pa.array(filled[part] - filled[first[part]], pa.int64()))
+                yield from rows.combine_chunks().to_batches()
+            number += int(sequence.max()) + 1
+            table = following
+
+    if order:
+        dealt = kept.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    else:
+        dealt = kept.repartition(tasks)
     return dealt.mapInArrow(place, schema)
 
 
+def groups_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of a task, in order, in groups of nearly equal size, about `size` each."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        while rows >= 2 * size:  # what stays is never a small remnant
+            table = pa.Table.from_batches(held)
+            yield table.slice(0, size)
+            held, rows = table.slice(size).to_batches(), rows - size
+    if rows:
+        table = pa.Table.from_batches(held)
+        half = -(-rows // max(1, round(rows / size)))
+        for at in range(0, rows, half):
+            yield table.slice(at, half)
+
+
 def packed_documents(
     docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, order: str | None = None
 ) -> DataFrame:
@@ -137,11 +165,9 @@ def packed_documents(
     return pack(pieces, capacity, order=[order, "doc_id", "piece"] if order else [])
 
 
-def numbered_along(sequence: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """New numbers for the sequences, by the mean place of their pieces in `rows`."""
-    place = np.empty(len(rows), np.int64)
-    place[rows] = np.arange(len(rows))
-    mean = np.bincount(sequence, place) / np.bincount(sequence)
+def numbered_along(sequence: np.ndarray) -> np.ndarray:
+    """New numbers for the sequences, by the mean place of their pieces."""
+    mean = np.bincount(sequence, np.arange(len(sequence))) / np.bincount(sequence)
     number = np.empty(len(mean), np.int64)
     number[np.argsort(mean, kind="stable")] = np.arange(len(mean))
     return number[sequence]
@@ -200,9 +226,12 @@ def drain(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
                 reach = size + capacity - fill[place]
                 reach[place == giver] = 0
                 reach[fill[place] == 0] = 0
-                sets = [(k,) for k in members[giver]]
-                if len(members[giver]) <= 32:
-                    sets += combinations(members[giver], 2)
+                # Pieces of one length are alike, so two of each will do.
+                alike: dict[int, list[int]] = {}
+                for k in members[giver]:
+                    alike.setdefault(int(size[k]), []).append(k)
+                some = [k for same in alike.values() for k in same[:2]]
+                sets = [*combinations(some, 2), *((k,) for k in some)]
                 for out in {sum(int(size[k]) for k in s): s for s in sets}.items():
                     more = out[0] - size
                     rise = np.where(
