@@ -15,6 +15,7 @@ import pytest
 from corpus_pipeline import known_language, mixed_by_source, one_of_each_group, packed
 from dinehouse.llm.chat import conversation_digests
 from dinehouse.llm.languages import label_languages, learn_languages
+from dinehouse.llm import licenses, top_k
 from dinehouse.llm.licenses import license_notices, notices
 from dinehouse.llm.line_dedup import drop_recurring_lines
 from dinehouse.llm.mixing import mixing_plan, source_targets, training_order
@@ -180,6 +181,20 @@ def test_mix_meets_targets_and_limits(spark, docs, none):
     assert training_order(none).count() == 0
 
 
+def test_mix_of_uneven_documents_meets_targets(spark):
+    """Few documents of very different sizes, also equal rows; a limit of three times for each."""
+    draw = random.Random(5)
+    rows = [(i, " ".join(["w"] * int(5 * 1.5 ** draw.uniform(0, 14))), f"s{i % 4}") for i in range(160)]
+    rows += [rows[3]] * 3 + [(900, "", "s1"), (901, None, "s2")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {}
+    for r in mixing_plan(table).collect():
+        assert len(r.positions) <= 3 and all(0 <= p < 1 for p in r.positions)
+        taken[r.source_size, r.target] = taken.get((r.source_size, r.target), 0) + r.size * len(r.positions)
+    assert len(taken) == 4
+    assert all(abs(have - want) <= 0.005 * want for (_, want), have in taken.items())
+
+
 def test_mix_of_sources_that_tie(spark):
     for sizes, want in (([100, 200], [100, 200]), ([100] * 6, [50, 100, 150] * 2)):
         table = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
@@ -244,6 +259,17 @@ def test_license_notices(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "Apache-2.0"), (5, "CC-BY-NC-4.0"), (5, "MIT")]
 
 
+def test_what_compresses_best_is_the_notice(monkeypatch):
+    text = ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance"
+            " with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0")
+    (name, first, last, saved, differences), = notices(text)
+    assert (name, first, last, differences) == ("Apache-2.0", 0, len(text), []) and saved > 100
+    padded = text.replace("Licensed under", "Licensed " + "* " * 3000 + "under")
+    assert [n[1:3] for n in notices(padded)] == [(0, len(padded))]
+    monkeypatch.setattr(licenses, "saving", lambda *_: 1)
+    assert notices(text)[0][2] < len(text)
+
+
 def test_standard_notices_across_line_breaks():
     gnu = ("# This program is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {}Public"
            " License\n# as published by the Free Software Foundation; either version {}\n# of the License, or (at your"
@@ -262,7 +288,9 @@ def test_standard_notices_across_line_breaks():
     assert notices("Your driving license and free software, with permission to use the car.") == []
 
 
-def test_exact_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [8192, 40])
+def test_exact_top_k_equals_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(top_k, "BLOCK_ROWS", block_rows)
     draw = np.random.default_rng(3)
     rows = [(int(i), [int(x) for x in draw.integers(-99, 99, 8)], i % 10 == 0) for i in range(300)]
     rows += [rows[0], rows[7], (999, None, True), (998, [1, None], True), (997, [], True), (996, [5], False)]
