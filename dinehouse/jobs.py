@@ -330,9 +330,8 @@ def bootstrap_change_events(spark, folder, cut_ts=BOOTSTRAP_DAY_END_TS, out=None
 
 
 def shop_reach_approx(spark, folder, day=LAST_DAY, bootstrap_day=BOOTSTRAP_DAY) -> DataFrame:
-    """Approximate 30-day distinct customers per shop, from daily sketches."""
-    m = model(spark, folder, day, bootstrap_day)
-    return RC.shop_reach(RC.daily_customer_sketches(m.orders), day)
+    """Approximate 30-day distinct customers per shop, from stored daily sketches."""
+    return RC.shop_reach(model(spark, folder, day, bootstrap_day).customer_sketches, day)
 
 
 # -------------------------------------------------------- stored warehouse

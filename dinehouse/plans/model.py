@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from dinehouse.common import as_date
 from dinehouse.plans import facts as FX
+from dinehouse.plans import reach as RC
 from dinehouse.plans import summaries as SM
 from dinehouse.session import fresh_dir
 from dinehouse.sources.inputs import Inputs
@@ -115,6 +116,13 @@ class Model:
             return self._facts_from.reviews
         return self._keep(FX.status_lines(self.log, FX.COMMENT, self.b, self.d), "fact-reviews")
 
+    @cached_property
+    def customer_sketches(self) -> DataFrame:
+        """One stored sketch of the customers of each shop and day."""
+        if self._facts_from is not None:
+            return self._facts_from.customer_sketches
+        return self._keep(RC.daily_customer_sketches(self.orders), "customer-sketches")
+
     @cached_property
     def orders_of_day(self) -> DataFrame:
         """The daily order fact of D alone (what hourly reports read)."""

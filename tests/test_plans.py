@@ -56,3 +56,9 @@ def test_reach_estimate_is_within_five_percent(spark, small_folder):
     assert set(approx) == set(exact)
     for shop, n in exact.items():
         assert abs(approx[shop] - n) <= 0.05 * n
+
+
+def test_reach_refresh_reads_stored_sketches_only(spark, small_folder):
+    jobs.shop_reach_approx(spark, small_folder).collect()
+    files = jobs.shop_reach_approx(spark, small_folder).inputFiles()
+    assert files and all("/customer-sketches-" in f for f in files)
