@@ -1,6 +1,6 @@
 import datetime as dt
 
-from dinehouse.sources.feed import ChangeLog, landed_bodies, rejects
+from dinehouse.sources.feed import ChangeLog, by_record, landed_bodies, rejects
 
 from helpers import Feed, line
 
@@ -40,6 +40,14 @@ def test_rejects_carry_the_first_reason(spark):
                                    "no_ts", "no_ts"]
 
 
+def test_bodies_are_not_sorted_as_they_are_read(spark, small_folder):
+    from dinehouse.sources.inputs import read_feed
+
+    plan = by_record(read_feed(spark, small_folder))._jdf.queryExecution().executedPlan().toString()
+    compared, read = plan.split("Exchange")
+    assert "Aggregate" in compared and "Aggregate" not in read and "Sort" not in read
+
+
 def test_every_record_is_landed_or_rejected_never_both(spark, odd_folder):
     from dinehouse.sources.inputs import read_feed
     from dinehouse.sources.feed import parse
