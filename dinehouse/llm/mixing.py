@@ -162,6 +162,28 @@ def training_order(docs: DataFrame, position: str | None = None, **how) -> DataF
     )
 
 
+def with_places(plan: DataFrame) -> DataFrame:
+    """Adds to a `mixing_plan` the ``places`` of each document in the training order, from 0.
+
+    All copies are sorted by position, a short stretch of time in each task, and
+    numbered on from the copies of the stretches before.
+    """
+    rows = stored(plan.withColumn("row", F.monotonically_increasing_id()), "plan")
+    copies = rows.select("row", "row_key", F.explode("positions").alias("position"))
+    stretches = max(1, -(-copies.count() // BUCKET_ROWS))
+    copies = copies.withColumn("stretch", F.floor(F.col("position") * stretches))
+    earlier = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    starts = copies.groupBy(F.col("stretch").alias("s")).count().select(
+        "s", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start")
+    )
+    within = F.row_number().over(Window.partitionBy("stretch").orderBy("position", "row_key", "row")) - 1
+    places = copies.withColumn("within", within).join(starts, F.col("stretch") == F.col("s")).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.col("start") + F.col("within"))).alias("places")
+    )
+    none = F.array().cast("array<long>")
+    return rows.join(places, "row", "left").select(*plan.columns, F.coalesce("places", none).alias("places"))
+
+
 def source_targets(sources: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
     """Adds each source's ``target`` and its ``turn`` in code point order.
 

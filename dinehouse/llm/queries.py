@@ -12,7 +12,7 @@ from dinehouse.llm.languages import label_languages, learn_languages
 from dinehouse.llm.line_dedup import drop_recurring_lines
 from dinehouse.llm.lexical_search import ranked_documents
 from dinehouse.llm.licenses import license_notices
-from dinehouse.llm.mixing import mixing_plan
+from dinehouse.llm.mixing import mixing_plan, with_places
 from dinehouse.llm.near_duplicates import near_duplicates
 from dinehouse.llm.packing import pack, token_pieces
 from dinehouse.llm.quality import clean_lines
@@ -41,12 +41,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix by source weight takes, and when it first does."""
-    plan = mixing_plan(table(spark, folder, "documents"))
-    return plan.select(
+    """How many words of each document a mix by source weight takes, and its places in the training order."""
+    mix = with_places(mixing_plan(table(spark, folder, "documents")))
+    return mix.select(
         "doc_id", "size", "source_size", "target",
-        (F.col("size") * F.size("positions")).alias("taken"),
-        F.array_min("positions").alias("first_position"),
+        (F.col("size") * F.size("places")).alias("taken"),
+        F.array_min("positions").alias("first_position"), "places",
     )
 
 

@@ -18,7 +18,7 @@ from dinehouse.llm.languages import label_languages, learn_languages
 from dinehouse.llm import licenses, top_k
 from dinehouse.llm.licenses import license_notices, notices
 from dinehouse.llm.line_dedup import drop_recurring_lines
-from dinehouse.llm.mixing import mixing_plan, source_targets, training_order
+from dinehouse.llm.mixing import mixing_plan, source_targets, training_order, with_places
 from dinehouse.llm.near_duplicates import distinct_documents, near_duplicates
 from dinehouse.llm.packing import best_fit, pack_lengths, packed_documents
 from dinehouse.llm.quality import clean_lines
@@ -195,6 +195,18 @@ def test_mix_of_uneven_documents_meets_targets(spark):
     assert all(abs(have - want) <= 0.005 * want for (_, want), have in taken.items())
 
 
+def test_places_are_those_of_the_training_order(spark, none, monkeypatch):
+    monkeypatch.setattr("dinehouse.llm.mixing.BUCKET_ROWS", 50)
+    table = spark.createDataFrame(
+        [(i, prose(i, 5 + i % 30) if i % 9 else None, f"s{i % 4}") for i in range(400)], "doc_id long, text string, source string"
+    )
+    rows = with_places(mixing_plan(table)).collect()
+    assert len(rows) == 400 and all(len(r.places) == len(r.positions) for r in rows)
+    found = sorted((place, r.doc_id) for r in rows for place in r.places)
+    assert found == list(enumerate(r.doc_id for r in training_order(table).collect()))
+    assert with_places(mixing_plan(none)).count() == 0
+
+
 def test_mix_of_sources_that_tie(spark):
     for sizes, want in (([100, 200], [100, 200]), ([100] * 6, [50, 100, 150] * 2)):
         table = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
