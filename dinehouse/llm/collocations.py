@@ -1,19 +1,19 @@
 """Mines phrases whose words occur together far more often than by chance.
 
 A phrase can't be frequent unless every part of it is.  So frequent words are
-found first, then the pairs of such words, then the longer windows made of such
-pairs only.  What is seen often enough this way becomes a candidate.
-
-Candidates are counted with double-array tries, one for each language.  All
-positions of many texts advance through a trie together, one word at a time;
-the states that end a phrase are tallied, and the tallies of all tasks added up.
-Filters and tries have a fixed largest size: a full filter lets more through,
-and more candidates make more tries, each with a pass of its own.
+found first, then the pairs of such words.  From each word on, a text is then cut
+into the run of up to five words made of such pairs only.  Equal runs are added up,
+and those that begin alike meet in one task.
+
+There, what begins often enough a run becomes a candidate, and double-array tries
+count the candidates: many runs advance through a trie together, one word at a time,
+and the states that end a phrase are tallied.  Each trie holds the phrases of some
+runs only, so a run is looked up once, however many candidates there are.  Filters
+have a fixed size: a full one lets more through.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,6 +31,7 @@ LEAST = 100
 #: Bytes of text that are split at once; a longer text is split whole.
 CHUNK = 4 << 20
 FILTER_BITS = 1 << 26
+#: Runs whose phrases share a trie, about.
 TRIE_PHRASES = 200_000
 UNKNOWN = "und"
 #: A to Z in lower case, tabs as spaces, and a line break for all that ends a piece.
@@ -56,13 +57,11 @@ def collocations(docs: DataFrame, least: int = LEAST, first: int = 2000, percent
     words = stored(summed(texts.mapInArrow(word_counts, COUNTS), least, "phrase is null"), "words")
     frequent = words.where("phrase is not null")
     known = bit_filter(frequent, F.xxhash64("lang", "phrase"))
-    pairs = stored(summed(windows(texts, known, 2, 2), least), "pairs")
+    pairs = stored(summed(frequent_pairs(texts, known), least), "pairs")
     parts = F.split("phrase", " ")
     one, two = (F.xxhash64("lang", parts[k]) for k in (0, 1))
     joined = bit_filter(pairs, F.shiftleft(one, 1).bitwiseXOR(two))
-    longer = summed(windows(texts, joined, 3, LONGEST), least)
-    candidates = stored(pairs.unionByName(longer).select("lang", "phrase"), "candidates")
-    phrases = stored(counted(texts, candidates).where(F.col("n") >= least), "phrases")
+    phrases = stored(counted(runs_of_pairs(texts, joined), least), "phrases")
     return ranked(phrases, frequent, words.where("phrase is null"), first, percent)
 
 
@@ -138,38 +137,51 @@ def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(5)] >> (at & np.uint64(31)).astype(np.uint32) & 1).astype(bool)
 
 
-def windows(texts: DataFrame, bits: np.ndarray, shortest: int, longest: int) -> DataFrame:
-    """Partial counts of all windows of words, each within a piece, that a filter lets through.
+def joined_words(phrases: pa.Array, words: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(phrases, words, pa.scalar(b" ", pa.large_binary()))
 
-    The filter knows words where `shortest` is 2, and pairs of words otherwise.
-    """
+
+def frequent_pairs(texts: DataFrame, bits: np.ndarray) -> DataFrame:
+    """Partial counts of all pairs of words, each within a piece, whose words a filter knows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, words in by_language(batch):
+                codes, size = words.codes, len(words.vocabulary)
+                known = passes(bits, words.hashes(lang))[codes]
+                at = np.flatnonzero((words.piece[1:] == words.piece[:-1]) & known[1:] & known[:-1])
+                each, n = np.unique(codes[at] * size + codes[at + 1], return_counts=True)
+                first, second = (words.vocabulary.take(pa.array(k)) for k in np.divmod(each, max(size, 1)))
+                yield count_rows(lang, joined_words(first, second), n)
+
+    return texts.mapInArrow(count, COUNTS)
+
+
+def runs_of_pairs(texts: DataFrame, bits: np.ndarray) -> DataFrame:
+    """Partial counts of the runs that start at each word: as long as a filter knows each pair
+    in them, within a piece, and of two to five words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, words in by_language(batch):
                 codes, size = words.codes, len(words.vocabulary)
                 hashes = words.hashes(lang)
-                joined = words.piece[1:] == words.piece[:-1]
-                if shortest == 2:
-                    known = passes(bits, hashes)[codes]
-                    joined &= known[1:] & known[:-1]
-                else:
-                    joined &= passes(bits, hashes[codes[:-1]] << np.uint64(1) ^ hashes[codes[1:]])
-                at = np.arange(len(codes))
-                key, phrases = codes, words.vocabulary
-                for length in range(2, longest + 1):
-                    more = at + length - 1 < len(codes)
-                    more[more] = joined[at[more] + length - 2]
-                    at, key = at[more], key[more]
-                    each, key, n = np.unique(
-                        key * size + codes[at + length - 1], return_inverse=True, return_counts=True
+                joined = np.zeros(len(codes) + LONGEST, bool)
+                joined[: max(len(codes) - 1, 0)] = (words.piece[1:] == words.piece[:-1]) & passes(
+                    bits, hashes[codes[:-1]] << np.uint64(1) ^ hashes[codes[1:]]
+                )
+                at = np.flatnonzero(joined)
+                key, phrases = codes[at], words.vocabulary
+                for length in range(2, LONGEST + 1):
+                    each, key = np.unique(key * size + codes[at + length - 1], return_inverse=True)
+                    phrases = joined_words(
+                        phrases.take(pa.array(each // max(size, 1))), words.vocabulary.take(pa.array(each % max(size, 1)))
                     )
-                    phrases = pc.binary_join_element_wise(
-                        phrases.take(pa.array(each // size)), words.vocabulary.take(pa.array(each % size)),
-                        pa.scalar(b" ", pa.large_binary()),
-                    )
-                    if length >= shortest:
-                        yield count_rows(lang, phrases, n)
+                    more = joined[at + length - 1] if length < LONGEST else np.zeros(len(at), bool)
+                    n = np.bincount(key[~more], minlength=len(phrases))
+                    ended = np.flatnonzero(n)
+                    yield count_rows(lang, phrases.take(pa.array(ended)), n[ended])
+                    at, key = at[more], key[more]
 
     return texts.mapInArrow(count, COUNTS)
 
@@ -235,55 +247,94 @@ class DoubleArrayTrie:
         self.base = np.zeros(len(check), np.int64)
         self.base[list(base)] = list(base.values())
 
-    def tally(self, words: Words) -> np.ndarray:
-        """How often each phrase occurs."""
+    def tally(self, words: Words, times: np.ndarray | None = None) -> np.ndarray:
+        """How often each phrase occurs.
+
+        With `times`, a number for each piece, only what begins a piece counts, that many times.
+        """
         letters = [self.words.get(w, 0) for w in words.vocabulary.to_pylist()]
         letter = np.array(letters, np.int64)[words.codes]
         seen = np.zeros(len(self.check), np.int64)
-        at = np.flatnonzero(letter)
+        counts = letter > 0
+        if times is not None:
+            begins = np.diff(words.piece, prepend=-1) > 0
+            counts &= begins
+            times = times[np.cumsum(begins)[counts] - 1]
+        at = np.flatnonzero(counts)
         state = np.zeros(len(at), np.int64)
         for depth in range(LONGEST):
             there = at + depth < len(letter)
             there[there] = words.piece[at[there] + depth] == words.piece[at[there]]
             there[there] = letter[at[there] + depth] > 0
             at, state = at[there], state[there]
+            times = None if times is None else times[there]
             after = self.base[state] + letter[at + depth]
             leads = self.check[after] == state
             at, state = at[leads], after[leads]
-            seen += np.bincount(state, minlength=len(seen))
+            times = None if times is None else times[leads]
+            np.add.at(seen, state, 1 if times is None else times)
         return seen[self.ends]
 
 
-def counted(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The candidates with the number of their occurrences, ``lang, phrase, n``."""
-    shards = -(-candidates.count() // TRIE_PHRASES)
-    found = texts.sparkSession.createDataFrame([], COUNTS)
-    for shard in range(shards):
-        part = candidates.where(F.pmod(F.xxhash64("phrase", "lang"), F.lit(shards)) == shard).toArrow()
-        phrases = defaultdict(list)
-        for lang, phrase in zip(part["lang"].to_pylist(), part["phrase"].to_pylist()):
-            phrases[lang].append(phrase.encode())
-        found = found.unionByName(texts.mapInArrow(
-            tallies({lang: DoubleArrayTrie(each) for lang, each in phrases.items()}), COUNTS
-        ))
-    return summed(found, 1)
+def counted(runs: DataFrame, least: int) -> DataFrame:
+    """The phrases that occur `least` times, ``lang, phrase, n``, from partial counts of runs.
+
+    An occurrence begins the run that starts at its first word.
+    """
+    pair, three = (F.substring_index("phrase", " ", k) for k in (2, 3))
+    dealt = runs.repartition("lang", pair).groupBy("lang", pair.alias("pair"), three.alias("three"), "phrase")
+    rows = dealt.agg(F.sum("n").alias("n")).sortWithinPartitions("lang", "pair", "three")
+    return summed(rows.mapInArrow(tallies(least, TRIE_PHRASES), COUNTS), least)
 
 
-def tallies(tries: dict[str, DoubleArrayTrie]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """What a task adds to the count of each phrase."""
+def tallies(least: int, in_a_trie: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts phrases in sorted runs, some runs at a time.
+
+    Runs with the same three first words stay together.  So only pairs can be
+    counted in several parts, and these are candidates however often they occur.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = {lang: np.zeros(len(trie.phrases), np.int64) for lang, trie in tries.items()}
+        held = []
         for batch in batches:
-            for lang, words in by_language(batch):
-                if lang in tries:
-                    total[lang] += tries[lang].tally(words)
-        for lang, n in total.items():
-            yield count_rows(lang, pa.array(tries[lang].phrases, pa.binary()), n)
+            held.append(batch)
+            if sum(map(len, held)) >= in_a_trie:
+                runs = pa.Table.from_batches(held)
+                last = pc.and_(*(pc.equal(runs[c], runs[c][-1]) for c in ("lang", "three")))
+                yield from tallied(runs.filter(pc.invert(last)), least)
+                held = runs.filter(last).to_batches()
+        if held:
+            yield from tallied(pa.Table.from_batches(held), least)
 
     return count
 
 
+def tallied(runs: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
+    for lang in pc.unique(runs["lang"]).to_pylist():
+        each = runs.filter(pc.equal(runs["lang"], lang))
+        words, times = Words(each["phrase"]), each["n"].to_numpy()
+        trie = DoubleArrayTrie(candidates(words, times, least))
+        yield count_rows(lang, pa.array(trie.phrases, pa.binary()), trie.tally(words, times))
+
+
+def candidates(words: Words, times: np.ndarray, least: int) -> list[bytes]:
+    """The pairs that begin a run, and the longer phrases that do so `least` times."""
+    at = np.flatnonzero(np.diff(words.piece, prepend=-1))
+    key, phrases, size = words.codes[at], words.vocabulary, len(words.vocabulary)
+    found = []
+    for length in range(2, LONGEST + 1):
+        there = at + length - 1 < len(words.codes)
+        there[there] = words.piece[at[there] + length - 1] == words.piece[at[there]]
+        at, key, times = at[there], key[there], times[there]
+        each, key = np.unique(key * size + words.codes[at + length - 1], return_inverse=True)
+        often = np.bincount(key, times, len(each)) >= (least if length > 2 else 0)
+        phrases = joined_words(phrases.take(pa.array(each // size)), words.vocabulary.take(pa.array(each % size)))
+        found += phrases.filter(pa.array(often)).to_pylist()
+        # What begins with a rare phrase is rare too.
+        at, times, key = at[often[key]], times[often[key]], key[often[key]]
+    return found
+
+
 def ranked(phrases: DataFrame, words: DataFrame, totals: DataFrame, first: int, percent: int) -> DataFrame:
     """Scores phrases by their counts and keeps the `first` of each language."""
     return sql(

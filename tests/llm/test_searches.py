@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dinehouse.llm import collocations as phrases
 from dinehouse.llm.collocations import DoubleArrayTrie, Words, collocations
@@ -85,6 +86,25 @@ def test_collocations_equal_brute_force(spark, texts, monkeypatch, in_a_trie):
     assert collocations(docs.where("false")).count() == 0
 
 
+def test_texts_are_read_equally_often_for_any_number_of_candidates(spark, texts, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(text):
+        reads.add(1)
+        return text
+
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    docs = docs.withColumn("text", read.asNondeterministic()("text"))
+    seen = []
+    for in_a_trie in (200_000, 40):
+        monkeypatch.setattr(phrases, "TRIE_PHRASES", in_a_trie)
+        before = reads.value
+        assert collocations(docs, 30, 50).count() > 40
+        seen.append(reads.value - before)
+    assert seen[0] == seen[1] > 0
+
+
 def test_trie_counts_overlapping_phrases():
     import pyarrow as pa
 
