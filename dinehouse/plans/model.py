@@ -17,7 +17,7 @@ from dinehouse.common import as_date
 from dinehouse.plans import facts as FX
 from dinehouse.plans import reach as RC
 from dinehouse.plans import summaries as SM
-from dinehouse.session import fresh_dir
+from dinehouse.session import fresh_dir, write_by_partition
 from dinehouse.sources.inputs import Inputs
 
 # Each daily summary and the fact it aggregates.
@@ -73,7 +73,7 @@ class Model:
         spark = df.sparkSession
         path = fresh_dir(spark, name)
         # Rebalancing by day merges small days into few files and splits big ones.
-        df.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(path)
+        write_by_partition(df.hint("rebalance", "dt"), path, "dt")
         return spark.read.schema(df.schema).option("basePath", path).parquet(path)
 
     @classmethod

@@ -16,7 +16,7 @@ import re
 from pyspark.sql import SparkSession
 
 from dinehouse import schemas as S
-from dinehouse.session import fresh_dir, work_root
+from dinehouse.session import fresh_dir, work_root, write_by_partition
 from dinehouse.sources.feed import ChangeLog
 from dinehouse.sources.inputs import Inputs, read_feed, read_snapshots
 
@@ -35,8 +35,7 @@ def write_raw_layer(log: ChangeLog, path: str) -> None:
     The rebalance hint lets adaptive execution split a heavy day (the
     bootstrap copy) across tasks and merge light ones into few files.
     """
-    df = log.parsed.hint("rebalance", "source_table", "dt")
-    df.write.mode("overwrite").partitionBy("source_table", "dt").parquet(path)
+    write_by_partition(log.parsed.hint("rebalance", "source_table", "dt"), path, "source_table", "dt")
 
 
 def read_raw_layer(spark: SparkSession, path: str) -> ChangeLog:

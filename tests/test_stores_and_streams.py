@@ -1,11 +1,15 @@
 import datetime as dt
+import glob
 import os
 import shutil
+import time
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from dinehouse import jobs, schemas as S
+from dinehouse.session import write_by_partition
 from dinehouse.sinks import report_store as RS
 from dinehouse.sinks.text_export import read_report_text, text_schema, write_report_text
 from dinehouse.streaming import landing, live
@@ -179,3 +183,24 @@ def test_bootstrap_stream_frames_each_tables_rows(spark, small_folder, scratch):
     for table in S.CHANGE_TABLES:
         types = [r.type for r in rows if r.source_table == table]
         assert types == [S.BOOTSTRAP_START, *[S.BOOTSTRAP_INSERT] * (len(types) - 2), S.BOOTSTRAP_COMPLETE]
+
+
+def test_partitions_are_written_while_rows_still_come(spark, tmp_path):
+    """Rows held back for sorting would spill when a task's share outgrows its memory."""
+    out = str(tmp_path / "out")
+
+    def rows(batches):
+        for batch in batches:
+            yield batch
+        for _ in range(100):
+            open_files = glob.glob(f"{out}/**/p=*/*.parquet", recursive=True)
+            if len(open_files) == 3:
+                break
+            time.sleep(0.1)
+        yield pa.RecordBatch.from_pydict({"id": [-1], "p": [len(open_files)]}, schema=batch.schema)
+
+    df = spark.range(0, 100_000, 1, 1).selectExpr("id", "id % 3 AS p").mapInArrow(rows, "id long, p long")
+    write_by_partition(df, out, "p")
+    written = spark.read.parquet(out)
+    assert written.count() == 100_001 and written.where("id >= 0 AND p <> id % 3").count() == 0
+    assert written.where("id = -1").first().p == 3
