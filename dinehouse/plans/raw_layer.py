@@ -39,7 +39,9 @@ def write_raw_layer(log: ChangeLog, path: str) -> None:
 
 
 def read_raw_layer(spark: SparkSession, path: str) -> ChangeLog:
-    return ChangeLog.from_parsed(spark.read.schema(RAW_LAYER_DDL).parquet(path))
+    log = ChangeLog.from_parsed(spark.read.schema(RAW_LAYER_DDL).parquet(path))
+    log.stored = True
+    return log
 
 
 def _files(spark: SparkSession, folder: str) -> tuple[str, str]:

@@ -40,6 +40,7 @@ from dinehouse.plans.raw_layer import RAW_LAYER_DDL
 from dinehouse.schemas import SNAPSHOT_TABLES, snapshot_ddl
 from dinehouse.sinks.snapshot_landing import read_landed_snapshot
 from dinehouse.sinks.tables import (
+    copy_days,
     overwrite_days,
     overwrite_partition,
     overwrite_touched,
@@ -160,7 +161,8 @@ class Warehouse:
         records = self.inputs.log.parsed.where(
             f"dt BETWEEN {day_literal(days[0])} AND {day_literal(days[-1])}"
         )
-        return overwrite_days(records, self.path("ods", "changes"), days, within=["source_table"])
+        write = copy_days if self.inputs.log.stored else overwrite_days
+        return write(records, self.path("ods", "changes"), days, within=["source_table"])
 
     def load_landed_day(self, day) -> dict[str, int]:
         """Load what was landed for ``day`` into the raw tables; returns their row counts.

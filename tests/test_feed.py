@@ -1,6 +1,6 @@
 import datetime as dt
 
-from dinehouse.sources.feed import ChangeLog, by_record, landed_bodies, rejects
+from dinehouse.sources.feed import ChangeLog, by_record, landed_bodies, reject_reason, rejects
 
 from helpers import Feed, line
 
@@ -89,6 +89,12 @@ def test_only_whole_json_objects_are_landed_whatever_is_read(spark):
     assert rejects(feed).where("reason = 'not_json'").count() == len(f.rows) - 2
 
 
+def test_accepted_bodies_are_not_typed_whole():
+    """The type of a whole body costs more than parsing it; only rejects need it."""
+    accepted, rejected = reject_reason().split("THEN NULL")
+    assert "'$[0]'" not in accepted and "'$[0]'" in rejected
+
+
 def test_previous_values_keep_the_text_of_money(spark):
     f = Feed()
     f.add("order_detail", "update", "2024-02-08 10:00:00", line(1, 9, "13.00", "2024-02-08 10:00:00"),

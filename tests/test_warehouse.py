@@ -6,6 +6,7 @@ import pytest
 
 from dinehouse import jobs
 from dinehouse import schemas as S
+from dinehouse.common import shift
 from dinehouse.plans import reports as RP
 from dinehouse.plans.warehouse import DAILY, TRAILING
 from dinehouse.sinks.text_export import read_report_files
@@ -148,3 +149,22 @@ def test_days_run_together_equal_days_run_one_by_one(spark, small_folder, wareho
     for layer, name in [*tables, ("dim", "dim_customer_zip"), ("dwd", "pay_suc_fact")]:
         assert rows_of(together.read(layer, name).collect()) == rows_of(wh.read(layer, name).collect()), name
     assert rows_of(together.order_state().collect()) == rows_of(wh.order_state().collect())
+
+
+def test_stored_changes_are_copied_without_a_shuffle(spark, small_folder, scratch):
+    wh = jobs.open_warehouse(spark, small_folder, root=scratch)
+    days = [wh.b, shift(wh.b, 1)]
+    context = spark.sparkContext
+    context.setJobGroup("copy", "copy stored changes")
+    try:
+        counts = wh.land_changes(days)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs_run = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("copy")]
+    assert sum(len(j.stageIds) for j in jobs_run) == 1
+    for day in days:
+        want = wh.inputs.log.parsed.where(f"dt = DATE'{day}'")
+        got = wh.changes.parsed.where(f"dt = DATE'{day}'")
+        assert counts[day] == got.count() == want.count() > 0
+        assert rows_of(got.drop("old").collect()) == rows_of(want.drop("old").collect())
