@@ -29,7 +29,10 @@ SCRIPTS = [
 ]
 GROUPS = 1 << 16
 SWITCH = 12.0
-CHUNK = 2_000
+#: Texts are labelled so many at a time, or fewer that hold about so many bytes.
+CHUNK, CHUNK_BYTES = 2_000, 8 << 20
+#: Letters are looked up for so many words at a time; each takes a few hundred bytes meanwhile.
+WORDS = 10_000
 #: About so many documents of each language are learned from, evenly over all of them.
 SAMPLE_ROWS = 2_000
 
@@ -94,12 +97,15 @@ def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lang
                 by_language.setdefault(lang, []).extend(text.lower().split())
             for lang, words in by_language.items():
                 if words:
-                    groups, scripts, _ = letter_groups(words)
-                    found = np.concatenate([groups.ravel(), GROUPS + scripts])
-                    which, n = np.unique(found, return_counts=True)
+                    seen = np.zeros(GROUPS + len(SCRIPTS) + 1, np.int64)
+                    for at in range(0, len(words), WORDS):
+                        groups, scripts, _ = letter_groups(words[at : at + WORDS])
+                        seen[:GROUPS] += np.bincount(groups.ravel(), minlength=GROUPS)
+                        seen[GROUPS:] += np.bincount(scripts, minlength=len(SCRIPTS) + 1)
+                    which = np.flatnonzero(seen)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(which), pa.string()), pa.array(which, pa.int64()),
-                         pa.array(n, pa.int64())], ["lang", "part", "n"],
+                         pa.array(seen[which], pa.int64())], ["lang", "part", "n"],
                     )
 
     counts = (
@@ -121,6 +127,11 @@ def word_scores(words: list[str], model: LanguageModel) -> tuple[np.ndarray, np.
 
     The best language has score 0; so have all where none uses the script.
     """
+    parts = [_word_scores(words[at : at + WORDS], model) for at in range(0, len(words), WORDS)]
+    return np.concatenate([scores for scores, _ in parts]), np.concatenate([known for _, known in parts])
+
+
+def _word_scores(words: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     groups, scripts, starts = letter_groups(words)
     letters = (model.scores[groups[0]] + model.scores[groups[1]] + model.scores[groups[2]]) / 3
     scores = np.add.reduceat(letters, starts)
@@ -173,8 +184,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, CHUNK):
-                part = batch.slice(at, CHUNK)
+            for part in chunks(batch):
                 langs, shares, spans = label_texts(part["text"], part["lettered"], model)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["text_key"], pa.array(langs, pa.string()),
@@ -199,6 +209,17 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ).mapInArrow(label, schema)
 
 
+def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in order, in parts of bounded size; a longer text is alone or last in its part."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        full = np.searchsorted(ends, (ends[at - 1] if at else 0) + CHUNK_BYTES) + 1
+        end = min(at + CHUNK, int(full), batch.num_rows)
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def label_texts(texts: pa.Array, lettered: pa.Array, model: LanguageModel) -> tuple[list, list, list]:
     """Language, its share and the spans of each text."""
     if not model.languages:

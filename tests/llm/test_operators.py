@@ -7,15 +7,17 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import known_language, mixed_by_source, one_of_each_group, packed
 from dinehouse.llm.chat import conversation_digests
 from dinehouse.llm.languages import label_languages, learn_languages
-from dinehouse.llm import licenses, top_k
+from dinehouse.llm import languages, licenses, top_k
 from dinehouse.llm.licenses import license_notices, notices
 from dinehouse.llm.line_dedup import drop_recurring_lines
 from dinehouse.llm.mixing import mixing_plan, source_targets, training_order, with_places
@@ -343,6 +345,29 @@ def test_every_labelled_language_is_learned(spark):
     assert learn_languages(table).languages == ["aa", "ru"]
 
 
+def test_language_labels_take_bounded_memory():
+    width = len(languages.SCRIPTS) + 1
+    scores = np.arange(languages.GROUPS * 4, dtype=np.float32).reshape(-1, 4) % 7
+    model = languages.LanguageModel([*"abcd"], scores, np.ones((width, 4), bool))
+    words = [f"word{i}" for i in range(100_000)]
+    tracemalloc.start()
+    found, _ = languages.word_scores(words, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+    for i in (0, languages.WORDS - 1, languages.WORDS, 99_999):
+        assert (found[i] == languages.word_scores([words[i]], model)[0]).all()
+
+
+def test_texts_are_labelled_in_parts_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(languages, "CHUNK", 3)
+    monkeypatch.setattr(languages, "CHUNK_BYTES", 10)
+    batch = pa.RecordBatch.from_pydict({"text": ["a", "", "b", "c", "d" * 30, "e", "f" * 9, "g"]})
+    parts = [part["text"].to_pylist() for part in languages.chunks(batch)]
+    assert parts == [["a", "", "b"], ["c", "d" * 30], ["e", "f" * 9], ["g"]]
+    assert list(languages.chunks(batch.slice(0, 0))) == []
+
+
 def test_token_counts_are_remembered(docs, none, scratch):
     encoder = load_encoder(BYTE_FILE)
     cache = f"{scratch}/counts"
